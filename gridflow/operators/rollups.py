@@ -67,3 +67,44 @@ def multi_role_rollup(df: DataFrame, group_keys: Sequence[str], roles: Sequence[
     """One row per (group keys, player) across all roles; one scan, one shuffle."""
     entries = role_entries(df, group_keys, roles, player_alias)
     return entries.groupBy(*group_keys, player_alias).agg(*role_aggregates(roles))
+
+
+# ---------------------------------------------------------------------------
+# Mergeable partials, for rollups maintained batch by batch
+# ---------------------------------------------------------------------------
+
+
+def role_partials(df: DataFrame, group_keys: Sequence[str], roles: Sequence[Role],
+                  player_alias: str) -> DataFrame:
+    """Per (group keys, player): role entry counts and, per metric, sum and count.
+
+    Partials of disjoint row sets add up; ``finish_partials`` turns their sum into
+    the same values ``multi_role_rollup`` gives over the union of the rows.
+    """
+    entries = role_entries(df, group_keys, roles, player_alias)
+    aggs = []
+    for r in roles:
+        aggs.append(F.count_if(F.col(_ROLE) == F.lit(r.name)).alias(f"__held_{r.name}"))
+        for out in list(r.sums) + list(r.means):
+            aggs += [F.sum(out).alias(f"{out}__sum"), F.count(out).alias(f"{out}__n")]
+    return entries.groupBy(*group_keys, player_alias).agg(*aggs)
+
+
+def finish_partials(partials: DataFrame, keys: Sequence[str], roles: Sequence[Role]) -> DataFrame:
+    """Add up partials per key and finish sums (0 if the role was held) and means."""
+    merged = []
+    for r in roles:
+        merged.append(F.sum(f"__held_{r.name}").alias(f"__held_{r.name}"))
+        for out in list(r.sums) + list(r.means):
+            merged += [F.sum(f"{out}__sum").alias(f"{out}__sum"),
+                       F.sum(f"{out}__n").alias(f"{out}__n")]
+    totals = partials.groupBy(*keys).agg(*merged)
+    cols = []
+    for r in roles:
+        held = F.col(f"__held_{r.name}") > 0
+        for out in r.sums:
+            cols.append(F.when(held, F.coalesce(F.col(f"{out}__sum"), F.lit(0.0))).alias(out))
+        for out in r.means:
+            cols.append(F.when(F.col(f"{out}__n") > 0,
+                               F.col(f"{out}__sum") / F.col(f"{out}__n")).alias(out))
+    return totals.select(*keys, *cols)

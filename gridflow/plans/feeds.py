@@ -630,3 +630,55 @@ def feed_output(spark: SparkSession, root: str, name: str,
 def unvalidated_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The feed's rows as built, before the gate and without dedupe."""
     return visible(build_feed(spark, root, name))
+
+
+# Output columns of each feed, in stored order of the feed's own rows.
+OUTPUT_COLUMNS = {
+    "team_game_schedule": SCHEDULE_COLUMNS,
+    "player_game_play_roles": PLAY_ROLE_OUTPUT,
+    "player_game_formations": FORMATION_OUTPUT,
+    "player_game_snap_counts": SNAP_OUTPUT,
+    "player_week_roster_status": ROSTER_OUTPUT,
+    "player_dimension": PLAYER_INFO_OUTPUT,
+    "player_id_bridge": BRIDGE_OUTPUT,
+}
+
+
+def output_columns(name: str) -> list[str]:
+    """The columns a feed emits, in order."""
+    if name in OUTPUT_COLUMNS:
+        return list(OUTPUT_COLUMNS[name])
+    return list(_PASS_THROUGH_COLUMNS[name])
+
+
+# Feeds that pass upstream columns through: the columns the landed tables carry.
+_PASS_THROUGH_COLUMNS = {
+    "player_game_box_scores": [
+        "gsis_id", "season", "week", "season_type", "team", "opponent_team", "game_id",
+        "completions", "attempts", "passing_yards", "passing_tds", "passing_interceptions",
+        "sacks_suffered", "passing_air_yards", "passing_yards_after_catch", "passing_first_downs",
+        "passing_epa", "passing_cpoe", "pacr", "carries", "rushing_yards", "rushing_tds",
+        "rushing_fumbles", "rushing_fumbles_lost", "rushing_first_downs", "rushing_epa",
+        "receptions", "targets", "receiving_yards", "receiving_tds", "receiving_fumbles",
+        "receiving_fumbles_lost", "receiving_air_yards", "receiving_first_downs", "receiving_epa",
+        "racr", "target_share", "air_yards_share", "wopr", "def_tackles_with_assist",
+        "def_tackle_assists", "def_tackles_for_loss", "def_qb_hits", "def_interceptions",
+        "def_pass_defended", "def_sacks", "loaded_at", "total_tds"],
+    "team_game_box_scores": [
+        "team", "season", "week", "season_type", "opponent_team", "game_id", "completions",
+        "attempts", "passing_interceptions", "sacks_suffered", "sack_yards_lost", "sack_fumbles",
+        "sack_fumbles_lost", "passing_air_yards", "passing_yards_after_catch",
+        "passing_first_downs", "passing_2pt_conversions", "passing_epa", "passing_cpoe", "carries",
+        "rushing_first_downs", "rushing_2pt_conversions", "rushing_epa", "receiving_epa",
+        "def_tackles_solo", "def_sacks", "def_sack_yards", "def_interceptions", "def_tds",
+        "penalties", "penalty_yards", "timeouts", "fg_made", "fg_att", "fg_missed", "fg_long",
+        "fg_pct", "pat_made", "pat_att", "pat_pct", "gwfg_att", "gwfg_distance"],
+    "player_week_tracking": [
+        "gsis_id", "season_type", "team", "season", "week"]
+        + [f"{prefix}_{raw}" for _, prefix, spec in TRACKING_PARTS
+           for raw, alias in spec[len(_TRACKING_KEY_SPEC):]],
+    "player_game_advanced_stats": [
+        "game_id", "pfr_game_id", "game_type", "team", "opponent", "pfr_player_id",
+        "pfr_player_name", "season", "week"]
+        + [out for _, _, spec in ADVANCED_PARTS for _, out in spec],
+}

@@ -93,3 +93,94 @@ def weekly_refresh(spark: SparkSession, root: str, warehouse: str, season: int,
 def stored_feed(spark: SparkSession, warehouse: str, name: str, columns: Sequence[str]) -> DataFrame:
     """A feed's stored table read back with the feed's own columns."""
     return read_table(spark, warehouse, FEEDS[name].table).select(*columns)
+
+
+# ---------------------------------------------------------------------------
+# One stored feed at a time: load into a fresh warehouse and read it back
+# ---------------------------------------------------------------------------
+
+
+def load_and_read(spark: SparkSession, root: str, name: str, warehouse: str | None = None,
+                  seasons: Sequence[int] | None = None) -> DataFrame:
+    """Backfill one feed into ``warehouse`` (a fresh folder by default); return its stored rows.
+
+    A failing gate raises here, before anything is written.
+    """
+    from gridflow.plans.feeds import output_columns
+    from gridflow.session import fresh_dir
+
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    create_tables(spark, warehouse, [FEEDS[name].table])
+    load_feed(spark, root, warehouse, name, seasons)
+    return stored_feed(spark, warehouse, name, output_columns(name))
+
+
+def team_game_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "team_game_schedule")
+
+
+def player_game_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_game_box_scores")
+
+
+def team_game_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "team_game_box_scores")
+
+
+def player_game_play_roles(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_game_play_roles")
+
+
+def player_game_formations(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_game_formations")
+
+
+def player_game_snap_counts(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_game_snap_counts")
+
+
+def player_week_roster_status(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_week_roster_status")
+
+
+def player_week_tracking(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_week_tracking")
+
+
+def player_game_advanced_stats(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_game_advanced_stats")
+
+
+def player_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_dimension")
+
+
+def player_id_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return load_and_read(spark, root, "player_id_bridge")
+
+
+def backfill_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill every feed into a fresh warehouse; the per-feed report."""
+    from gridflow.session import fresh_dir
+
+    return backfill(spark, root, fresh_dir(spark, "warehouse"))
+
+
+def latest_period(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The latest (season, week) delivered in the player box scores."""
+    from gridflow.sources.raw import read_raw
+
+    row = read_raw(spark, root, "player_games") \
+        .where(F.col("season").isNotNull() & F.col("week").isNotNull()) \
+        .agg(F.max(F.struct("season", "week")).alias("p")).first()["p"]
+    return int(row["season"]), int(row["week"])
+
+
+def weekly_refresh_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill, then refresh the latest delivered week on top; the refresh report."""
+    from gridflow.session import fresh_dir
+
+    warehouse = fresh_dir(spark, "warehouse")
+    season, week = latest_period(spark, root)
+    backfill(spark, root, warehouse)
+    return weekly_refresh(spark, root, warehouse, season, week)

@@ -22,14 +22,22 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "gridflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``driver_memory`` only matters for local sessions, where the driver JVM also
+    runs every task.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -47,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder, so that lost executors can be replaced transparently.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -89,8 +99,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder; returns the folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/checkpoints"
+    sc.setCheckpointDir(path)
+    return path

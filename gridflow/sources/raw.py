@@ -33,6 +33,24 @@ def read_raw(spark: SparkSession, root: str, table: str,
     return df
 
 
+def stream_raw(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming scan of a landed table: a folder of Parquet files, or one file.
+
+    New files dropped into the folder arrive as new micro-batches. A single-file
+    table is streamed from its parent folder, filtered to that file name.
+    """
+    from gridflow.session import is_dir
+
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent or ".")
+
+
 def read_raw_tables(spark: SparkSession, root: str,
                     tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
     return {t: read_raw(spark, root, t) for t in tables}

@@ -334,3 +334,70 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
     staged = spark.read.schema(_physical_schema(table)).parquet(staging)
     _write(staged, path, table, "overwrite")
     remove_own_dir(spark, staging)
+
+
+# ---------------------------------------------------------------------------
+# Latest-wins keyed tables of any schema
+# ---------------------------------------------------------------------------
+
+
+def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: Sequence[str],
+                  order: str, partition: Column | None = None) -> None:
+    """Merge ``batch`` into the table at ``path`` so each key keeps its newest row.
+
+    The batch may hold several rows per key; the one with the greatest ``order``
+    wins (exact copies collapse; a hash of the row breaks remaining ties). A
+    stored row is replaced only by a strictly newer row, so re-applying the same
+    or older deliveries changes nothing, in any order. With ``partition`` only
+    the partitions the batch touches are read and rewritten.
+    """
+    from gridflow.operators.dedupe import keep_latest
+
+    latest = keep_latest(batch, key, [F.col(order).desc_nulls_last()])
+    if partition is not None:
+        latest = latest.withColumn(PARTITION, partition)
+    columns = latest.columns
+    if not path_exists(spark, path):
+        writer = latest.write.mode("errorifexists")
+        if partition is not None:
+            writer = writer.partitionBy(PARTITION)
+        staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+        writer.parquet(staging)
+        staged = spark.read.parquet(staging)
+        out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if partition is not None:
+            out = out.partitionBy(PARTITION)
+        out.parquet(path)
+        remove_own_dir(spark, staging)
+        return
+    current = spark.read.schema(latest.schema).parquet(path)
+    if partition is not None:
+        touched = [r[0] for r in latest.select(PARTITION).distinct().collect()]
+        if not touched:
+            return
+        cond = F.col(PARTITION).isin([t for t in touched if t is not None])
+        if any(t is None for t in touched):
+            cond = cond | F.col(PARTITION).isNull()
+        current = current.where(cond)
+    tag = "__src"
+    both = current.withColumn(tag, F.lit(0)).unionByName(latest.withColumn(tag, F.lit(1)))
+    # Stored row first on equal order values, so only a strictly newer delivery replaces it.
+    merged = keep_latest(both, list(key) + ([PARTITION] if partition is not None else []),
+                         [F.col(order).desc_nulls_last(), F.col(tag).asc()], tiebreak=True)
+    merged = merged.select(*columns)
+    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    writer = merged.write.mode("errorifexists")
+    if partition is not None:
+        writer = writer.partitionBy(PARTITION)
+    writer.parquet(staging)
+    staged = spark.read.schema(latest.schema).parquet(staging)
+    out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition is not None:
+        out = out.partitionBy(PARTITION)
+    out.parquet(path)
+    remove_own_dir(spark, staging)
+
+
+def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    return df.drop(PARTITION) if PARTITION in df.columns else df
