@@ -682,3 +682,180 @@ _PASS_THROUGH_COLUMNS = {
         "pfr_player_name", "season", "week"]
         + [out for _, _, spec in ADVANCED_PARTS for _, out in spec],
 }
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names).
+# Written in the plain shape of the transforms (separate role aggregates joined
+# back together, a union of home and away rows), independent of the Spark plans.
+# ---------------------------------------------------------------------------
+
+TEAM_GAME_SCHEDULE_SQL = """
+WITH s AS (
+  SELECT * REPLACE (
+    CASE WHEN isnan(spread_line) THEN NULL ELSE spread_line END AS spread_line,
+    CASE WHEN isnan(total_line) THEN NULL ELSE total_line END AS total_line,
+    CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp,
+    CASE WHEN isnan(wind) THEN NULL ELSE wind END AS wind,
+    CASE WHEN regexp_full_match(gameday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(gameday, '%Y-%m-%d') AS DATE) END AS gameday)
+  FROM schedules)
+SELECT game_id, home_team AS team, away_team AS opponent_team, home_score AS team_score,
+       away_score AS opp_score, home_rest AS rest_days, home_coach AS team_coach,
+       spread_line AS spread_from_team, home_moneyline AS team_moneyline, CAST(1 AS BIGINT) AS is_home,
+       season, week, game_type, gameday, gametime, location, roof, surface, stadium, result, total,
+       spread_line, total_line, temp, wind, div_game, away_moneyline, home_moneyline
+FROM s
+UNION ALL
+SELECT game_id, away_team, home_team, away_score, home_score, away_rest, away_coach,
+       spread_line, away_moneyline, CAST(0 AS BIGINT),
+       season, week, game_type, gameday, gametime, location, roof, surface, stadium, result, total,
+       spread_line, total_line, temp, wind, div_game, away_moneyline, home_moneyline
+FROM s
+"""
+
+PLAYER_GAME_BOX_SCORES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT player_id AS gsis_id, season, week, season_type, team, opponent_team, game_id,
+    completions, attempts, passing_yards, passing_tds, passing_interceptions, sacks_suffered,
+    passing_air_yards, passing_yards_after_catch, passing_first_downs,
+    CASE WHEN isnan(passing_epa) THEN NULL ELSE passing_epa END AS passing_epa,
+    CASE WHEN isnan(passing_cpoe) THEN NULL ELSE passing_cpoe END AS passing_cpoe,
+    CASE WHEN isnan(pacr) THEN NULL ELSE pacr END AS pacr,
+    carries, rushing_yards, rushing_tds, rushing_fumbles, rushing_fumbles_lost,
+    rushing_first_downs, CASE WHEN isnan(rushing_epa) THEN NULL ELSE rushing_epa END AS rushing_epa,
+    receptions, targets, receiving_yards, receiving_tds, receiving_fumbles,
+    receiving_fumbles_lost, receiving_air_yards, receiving_first_downs,
+    CASE WHEN isnan(receiving_epa) THEN NULL ELSE receiving_epa END AS receiving_epa,
+    CASE WHEN isnan(racr) THEN NULL ELSE racr END AS racr,
+    CASE WHEN isnan(target_share) THEN NULL ELSE target_share END AS target_share,
+    CASE WHEN isnan(air_yards_share) THEN NULL ELSE air_yards_share END AS air_yards_share,
+    CASE WHEN isnan(wopr) THEN NULL ELSE wopr END AS wopr,
+    def_tackles_with_assist, def_tackle_assists, def_tackles_for_loss, def_qb_hits,
+    def_interceptions, def_pass_defended,
+    CASE WHEN isnan(def_sacks) THEN NULL ELSE def_sacks END AS def_sacks, loaded_at,
+    CAST(coalesce(passing_tds, 0) + coalesce(rushing_tds, 0) + coalesce(receiving_tds, 0) AS BIGINT)
+      AS total_tds,
+    row_number() OVER (PARTITION BY player_id, game_id ORDER BY loaded_at DESC) AS rn
+  FROM player_games
+  WHERE position_group IN ('QB', 'RB', 'WR', 'TE', 'DL', 'LB', 'DB'))
+WHERE rn = 1
+"""
+
+PLAYER_GAME_PLAY_ROLES_SQL = """
+WITH p AS (
+  SELECT game_id, posteam AS team, passer_player_id, rusher_player_id, receiver_player_id,
+    pass_attempt, rush_attempt, pass_length,
+    CASE WHEN isnan(qb_dropback) THEN NULL ELSE qb_dropback END AS qb_dropback,
+    CASE WHEN isnan(qb_scramble) THEN NULL ELSE qb_scramble END AS qb_scramble,
+    CASE WHEN isnan(sack) THEN NULL ELSE sack END AS sack,
+    CASE WHEN isnan(air_yards) THEN NULL ELSE air_yards END AS air_yards,
+    CASE WHEN isnan(yards_after_catch) THEN NULL ELSE yards_after_catch END AS yards_after_catch,
+    CASE WHEN isnan(epa) THEN NULL ELSE epa END AS epa,
+    CASE WHEN isnan(qb_epa) THEN NULL ELSE qb_epa END AS qb_epa,
+    CASE WHEN isnan(air_epa) THEN NULL ELSE air_epa END AS air_epa,
+    CASE WHEN isnan(yac_epa) THEN NULL ELSE yac_epa END AS yac_epa,
+    CASE WHEN isnan(xyac_epa) THEN NULL ELSE xyac_epa END AS xyac_epa,
+    CASE WHEN isnan(cp) THEN NULL ELSE cp END AS cp,
+    CASE WHEN isnan(cpoe) THEN NULL ELSE cpoe END AS cpoe,
+    CASE WHEN isnan(xpass) THEN NULL ELSE xpass END AS xpass,
+    CASE WHEN isnan(pass_oe) THEN NULL ELSE pass_oe END AS pass_oe,
+    CASE WHEN isnan(first_down_pass) THEN NULL ELSE first_down_pass END AS first_down_pass,
+    CASE WHEN isnan(first_down_rush) THEN NULL ELSE first_down_rush END AS first_down_rush,
+    CASE WHEN isnan(tackled_for_loss) THEN NULL ELSE tackled_for_loss END AS tackled_for_loss,
+    CASE WHEN isnan(no_huddle) THEN NULL ELSE no_huddle END AS no_huddle,
+    CASE WHEN isnan(shotgun) THEN NULL ELSE shotgun END AS shotgun,
+    CASE WHEN isnan(yardline_100) THEN NULL ELSE yardline_100 END AS yardline_100,
+    CASE WHEN isnan(xyac_mean_yardage) THEN NULL ELSE xyac_mean_yardage END AS xyac_mean_yardage
+  FROM plays WHERE game_id IS NOT NULL AND posteam IS NOT NULL),
+passers AS (
+  SELECT game_id, passer_player_id AS gsis_id, team,
+    coalesce(sum(qb_dropback), 0) AS pbp_dropbacks, coalesce(sum(qb_scramble), 0) AS pbp_scrambles,
+    coalesce(sum(sack), 0) AS pbp_sacks, coalesce(sum(air_yards), 0) AS pbp_air_yards_thrown,
+    coalesce(sum(yards_after_catch), 0) AS pbp_yac, coalesce(sum(epa), 0) AS pbp_pass_epa_total,
+    coalesce(sum(qb_epa), 0) AS pbp_qb_epa_total, coalesce(sum(air_epa), 0) AS pbp_air_epa,
+    coalesce(sum(yac_epa), 0) AS pbp_yac_epa, avg(cpoe) AS pbp_cpoe_mean, avg(cp) AS pbp_cp_mean,
+    coalesce(sum(xyac_epa), 0) AS pbp_xyac_epa, avg(xpass) AS pbp_xpass_mean,
+    avg(pass_oe) AS pbp_pass_oe_mean, coalesce(sum(first_down_pass), 0) AS pbp_first_down_pass,
+    sum(CASE WHEN yardline_100 <= 20 THEN 1.0 ELSE 0.0 END) AS pbp_rz_dropbacks,
+    coalesce(sum(no_huddle), 0) AS pbp_nohuddle_snaps, coalesce(sum(shotgun), 0) AS pbp_shotgun_snaps
+  FROM p WHERE pass_attempt = 1 AND passer_player_id IS NOT NULL GROUP BY ALL),
+rushers AS (
+  SELECT game_id, rusher_player_id AS gsis_id, team,
+    coalesce(sum(epa), 0) AS pbp_rush_epa_total, coalesce(sum(xyac_epa), 0) AS pbp_xyac_rush_epa,
+    coalesce(sum(first_down_rush), 0) AS pbp_rush_first_downs,
+    coalesce(sum(tackled_for_loss), 0) AS pbp_tfl,
+    sum(CASE WHEN yardline_100 <= 20 THEN 1.0 ELSE 0.0 END) AS pbp_rz_carries,
+    sum(CASE WHEN yardline_100 <= 5 THEN 1.0 ELSE 0.0 END) AS pbp_goal_line_carries
+  FROM p WHERE rush_attempt = 1 AND rusher_player_id IS NOT NULL GROUP BY ALL),
+receivers AS (
+  SELECT game_id, receiver_player_id AS gsis_id, team,
+    coalesce(sum(air_yards), 0) AS pbp_rec_air_yards, coalesce(sum(yards_after_catch), 0) AS pbp_rec_yac,
+    coalesce(sum(epa), 0) AS pbp_rec_epa_total, coalesce(sum(air_epa), 0) AS pbp_rec_air_epa,
+    coalesce(sum(yac_epa), 0) AS pbp_rec_yac_epa, coalesce(sum(first_down_pass), 0) AS pbp_rec_first_downs,
+    sum(CASE WHEN yardline_100 <= 20 THEN 1.0 ELSE 0.0 END) AS pbp_rz_targets,
+    sum(CASE WHEN pass_length = 'deep' OR air_yards >= 15 THEN 1.0 ELSE 0.0 END) AS pbp_deep_targets,
+    avg(xyac_mean_yardage) AS pbp_xyac_rec_mean
+  FROM p WHERE pass_attempt = 1 AND receiver_player_id IS NOT NULL GROUP BY ALL)
+SELECT game_id, gsis_id, team, pbp_dropbacks, pbp_scrambles, pbp_sacks, pbp_air_yards_thrown,
+  pbp_yac, pbp_pass_epa_total, pbp_qb_epa_total, pbp_air_epa, pbp_yac_epa, pbp_cpoe_mean,
+  pbp_cp_mean, pbp_xyac_epa, pbp_xpass_mean, pbp_pass_oe_mean, pbp_first_down_pass,
+  pbp_rz_dropbacks, pbp_nohuddle_snaps, pbp_shotgun_snaps, pbp_rush_epa_total, pbp_xyac_rush_epa,
+  pbp_rush_first_downs, pbp_tfl, pbp_rz_carries, pbp_goal_line_carries, pbp_rec_air_yards,
+  pbp_rec_yac, pbp_rec_epa_total, pbp_rec_air_epa, pbp_rec_yac_epa, pbp_rec_first_downs,
+  pbp_rz_targets, pbp_deep_targets, pbp_xyac_rec_mean
+FROM passers FULL JOIN rushers USING (game_id, gsis_id, team)
+             FULL JOIN receivers USING (game_id, gsis_id, team)
+"""
+
+PLAYER_GAME_FORMATIONS_SQL = """
+WITH tokens AS (
+  SELECT nflverse_game_id AS game_id, possession_team AS team, play_id,
+    CASE WHEN offense_formation = 'SHOTGUN' THEN 1.0 ELSE 0.0 END AS shotgun,
+    CASE WHEN offense_formation = 'UNDER CENTER' THEN 1.0 ELSE 0.0 END AS under_center,
+    CASE WHEN offense_formation = 'EMPTY' THEN 1.0 ELSE 0.0 END AS empty_back,
+    CAST(was_pressure AS DOUBLE) AS pressure,
+    CASE WHEN regexp_full_match(time_to_throw, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+         THEN CAST(trim(time_to_throw) AS DOUBLE) END AS ttt,
+    CASE WHEN regexp_full_match(defenders_in_box, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+         THEN CAST(trim(defenders_in_box) AS DOUBLE) END AS dib,
+    regexp_replace(unnest(string_split(offense_players, ';')), '^[\\s\\pZ\\x{85}\\x{1C}-\\x{1F}]+|[\\s\\pZ\\x{85}\\x{1C}-\\x{1F}]+$', '', 'g') AS gsis_id
+  FROM participation WHERE offense_players IS NOT NULL)
+SELECT game_id, gsis_id, team, count(play_id) AS form_off_snaps, avg(shotgun) AS form_shotgun_pct,
+  avg(under_center) AS form_under_center_pct, avg(empty_back) AS form_empty_back_pct,
+  avg(pressure) AS form_pressure_rate, avg(ttt) AS form_avg_time_to_throw,
+  avg(dib) AS form_avg_defenders_box
+FROM tokens
+WHERE starts_with(gsis_id, '00-') AND game_id IS NOT NULL AND team IS NOT NULL
+GROUP BY game_id, gsis_id, team
+"""
+
+PLAYER_GAME_SNAP_COUNTS_SQL = """
+SELECT game_id, game_type, pfr_player_id, team, season, week,
+  CASE WHEN isnan(offense_snaps) THEN NULL ELSE offense_snaps END AS offense_snaps,
+  CASE WHEN isnan(offense_pct) THEN NULL ELSE offense_pct END AS offense_pct,
+  CASE WHEN isnan(defense_snaps) THEN NULL ELSE defense_snaps END AS defense_snaps,
+  CASE WHEN isnan(defense_pct) THEN NULL ELSE defense_pct END AS defense_pct,
+  CASE WHEN isnan(st_snaps) THEN NULL ELSE st_snaps END AS st_snaps,
+  CASE WHEN isnan(st_pct) THEN NULL ELSE st_pct END AS st_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY pfr_player_id, game_id ORDER BY loaded_at DESC) AS rn
+      FROM snaps)
+WHERE rn = 1
+"""
+
+PLAYER_DIMENSION_SQL = """
+SELECT gsis_id, display_name AS pi_display_name, position_group AS pi_position_group, ngs_position,
+  pff_position, rookie_season, years_of_experience,
+  CASE WHEN isnan(height) THEN NULL ELSE height END AS height,
+  CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight,
+  CASE WHEN isnan(draft_round) THEN NULL ELSE draft_round END AS draft_round,
+  CASE WHEN isnan(draft_pick) THEN NULL ELSE draft_pick END AS draft_pick
+FROM players
+"""
+
+PLAYER_ID_BRIDGE_SQL = """
+SELECT pfr_id AS pfr_player_id, gsis_id, sportradar_id, espn_id, sleeper_id, yahoo_id, mfl_id
+FROM (SELECT *, row_number() OVER (PARTITION BY pfr_id ORDER BY db_season DESC NULLS LAST) AS rn
+      FROM player_ids WHERE gsis_id IS NOT NULL AND pfr_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -24,7 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.exprs import null_if_nan, season_from_game_id, strict_iso_date, strip_ws
-from gridflow.plans.feeds import feed_output
+from gridflow.plans.feeds import (
+    PLAYER_GAME_BOX_SCORES_SQL, PLAYER_GAME_PLAY_ROLES_SQL, PLAYER_GAME_SNAP_COUNTS_SQL,
+    PLAYER_ID_BRIDGE_SQL, TEAM_GAME_SCHEDULE_SQL, feed_output,
+)
 from gridflow.sources.raw import read_raw
 
 
@@ -550,3 +553,205 @@ def player_id_components(spark: SparkSession, root: str) -> DataFrame:
     ids = read_raw(spark, root, "player_ids").select("pfr_id", "gsis_id")
     edges = ids.where(F.col("pfr_id").isNotNull() & F.col("gsis_id").isNotNull())
     return id_components(edges, ids, "pfr_id", "gsis_id", "pfr", "gsis")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names)
+# ---------------------------------------------------------------------------
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+WITH box AS ({PLAYER_GAME_BOX_SCORES_SQL})
+SELECT gsis_id, season, season_type, count(*) AS games,
+  CAST(sum(completions) AS BIGINT) AS completions, CAST(sum(attempts) AS BIGINT) AS attempts,
+  CAST(sum(passing_yards) AS BIGINT) AS passing_yards, CAST(sum(passing_tds) AS BIGINT) AS passing_tds,
+  CAST(sum(carries) AS BIGINT) AS carries, CAST(sum(rushing_yards) AS BIGINT) AS rushing_yards,
+  CAST(sum(targets) AS BIGINT) AS targets, CAST(sum(receptions) AS BIGINT) AS receptions,
+  CAST(sum(receiving_yards) AS BIGINT) AS receiving_yards, CAST(sum(total_tds) AS BIGINT) AS total_tds
+FROM box GROUP BY gsis_id, season, season_type
+"""
+
+PASSER_EPA_LEADERS_SQL = f"""
+WITH roles AS ({PLAYER_GAME_PLAY_ROLES_SQL}),
+per_season AS (
+  SELECT CAST(split_part(game_id, '_', 1) AS BIGINT) AS season, gsis_id,
+    sum(pbp_pass_epa_total) AS pass_epa, sum(pbp_dropbacks) AS dropbacks, count(*) AS games
+  FROM roles WHERE pbp_dropbacks IS NOT NULL GROUP BY 1, 2)
+SELECT season, rank, gsis_id, pass_epa, dropbacks, games FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season ORDER BY pass_epa DESC NULLS LAST, gsis_id)
+    AS BIGINT) AS rank FROM per_season)
+WHERE rank <= 10
+"""
+
+RED_ZONE_USAGE_SHARE_SQL = f"""
+WITH roles AS ({PLAYER_GAME_PLAY_ROLES_SQL}),
+per_player AS (
+  SELECT team, CAST(split_part(game_id, '_', 1) AS BIGINT) AS season, gsis_id,
+    coalesce(sum(pbp_rz_carries), 0) + coalesce(sum(pbp_rz_targets), 0) AS rz_opportunities
+  FROM roles GROUP BY 1, 2, 3),
+totals AS (SELECT team, season, sum(rz_opportunities) AS team_total FROM per_player GROUP BY 1, 2)
+SELECT p.team, p.season, p.gsis_id, p.rz_opportunities, t.team_total,
+  CASE WHEN t.team_total <> 0 THEN p.rz_opportunities / t.team_total END AS share
+FROM per_player p JOIN totals t USING (team, season)
+WHERE p.rz_opportunities > 0
+"""
+
+TEAM_SEASON_RECORDS_SQL = f"""
+WITH s AS ({TEAM_GAME_SCHEDULE_SQL})
+SELECT team, season, count(*) AS games,
+  count(*) FILTER (WHERE team_score > opp_score) AS wins,
+  count(*) FILTER (WHERE team_score < opp_score) AS losses,
+  count(*) FILTER (WHERE team_score = opp_score) AS ties,
+  CAST(sum(team_score) AS BIGINT) AS points_for, CAST(sum(opp_score) AS BIGINT) AS points_against,
+  count(*) FILTER (WHERE is_home = 1) AS home_games
+FROM s WHERE team_score IS NOT NULL AND opp_score IS NOT NULL
+GROUP BY team, season
+"""
+
+SPREAD_RESULTS_SQL = """
+WITH g AS (
+  SELECT season, home_team, away_team, home_score - away_score AS margin, spread_line
+  FROM schedules
+  WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND spread_line IS NOT NULL
+    AND NOT isnan(spread_line)),
+sides AS (
+  SELECT home_team AS team, season, margin > spread_line AS covered, margin = spread_line AS push FROM g
+  UNION ALL
+  SELECT away_team, season, margin < spread_line, margin = spread_line FROM g)
+SELECT team, season, count(*) AS games, count(*) FILTER (WHERE covered) AS covers,
+  count(*) FILTER (WHERE push) AS pushes,
+  count(*) - count(*) FILTER (WHERE covered) - count(*) FILTER (WHERE push) AS fails,
+  CASE WHEN count(*) - count(*) FILTER (WHERE push) <> 0
+       THEN count(*) FILTER (WHERE covered) / (count(*) - count(*) FILTER (WHERE push)) END AS cover_rate
+FROM sides GROUP BY team, season
+"""
+
+SCHEDULE_DATE_FAILURES_SQL = """
+SELECT game_id, season, week, gameday FROM schedules
+WHERE gameday IS NULL OR NOT regexp_full_match(gameday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(gameday, '%Y-%m-%d') IS NULL
+"""
+
+FORMATION_TENDENCIES_SQL = """
+WITH j AS (
+  SELECT p.possession_team AS team, s.season, p.offense_formation AS formation
+  FROM participation p JOIN schedules s ON p.nflverse_game_id = s.game_id),
+c AS (SELECT team, season, formation, count(*) AS plays FROM j GROUP BY ALL)
+SELECT team, season, formation, plays, plays / sum(plays) OVER (PARTITION BY team, season) AS share
+FROM c
+"""
+
+TEAM_GAME_OFFENSE_SUMMARY_SQL = """
+WITH o AS (
+  SELECT game_id, posteam AS team, pass_attempt, CASE WHEN isnan(epa) THEN NULL ELSE epa END AS epa
+  FROM plays
+  WHERE game_id IS NOT NULL AND posteam IS NOT NULL AND (pass_attempt = 1 OR rush_attempt = 1))
+SELECT game_id, team, count(*) AS plays, count(*) FILTER (WHERE pass_attempt = 1) AS pass_plays,
+  count(*) FILTER (WHERE pass_attempt = 1) / count(*) AS pass_rate,
+  coalesce(sum(epa), 0) AS epa_total,
+  CASE WHEN count(epa) > 0 THEN coalesce(sum(epa), 0) / count(epa) END AS epa_per_play
+FROM o GROUP BY game_id, team
+"""
+
+FIELD_GOAL_DISTANCE_PROFILE_SQL = """
+WITH k AS (
+  SELECT team, season, trim(unnest(string_split(fg_made_list, ';'))) AS token
+  FROM (SELECT DISTINCT * FROM team_games) WHERE fg_made_list IS NOT NULL),
+d AS (SELECT team, season, CAST(token AS BIGINT) AS distance FROM k
+      WHERE regexp_full_match(token, '[+-]?[0-9]+'))
+SELECT team, season,
+  CASE WHEN distance < 20 THEN '0-19' WHEN distance < 30 THEN '20-29' WHEN distance < 40 THEN '30-39'
+       WHEN distance < 50 THEN '40-49' ELSE '50+' END AS band,
+  count(*) AS made, max(distance) AS longest
+FROM d GROUP BY ALL
+"""
+
+SNAP_SHARE_CHANGES_SQL = f"""
+WITH s AS ({PLAYER_GAME_SNAP_COUNTS_SQL}),
+prev AS (
+  SELECT a.pfr_player_id, a.game_id, max(b.week) AS prev_week
+  FROM s a LEFT JOIN s b ON a.pfr_player_id = b.pfr_player_id AND a.season = b.season
+    AND b.week < a.week
+  GROUP BY a.pfr_player_id, a.game_id)
+SELECT a.pfr_player_id, a.game_id, a.season, a.week, a.offense_pct, p.prev_week,
+  (SELECT max(b.offense_pct) FROM s b WHERE b.pfr_player_id = a.pfr_player_id
+     AND b.season = a.season AND b.week = p.prev_week) AS prev_offense_pct,
+  a.offense_pct - (SELECT max(b.offense_pct) FROM s b WHERE b.pfr_player_id = a.pfr_player_id
+     AND b.season = a.season AND b.week = p.prev_week) AS change
+FROM s a JOIN prev p USING (pfr_player_id, game_id)
+"""
+
+REPEATED_PLAY_DELIVERIES_SQL = """
+WITH per_game AS (SELECT game_id, count(*) AS rows, count(DISTINCT plays) AS distinct_rows
+                  FROM plays GROUP BY game_id),
+ids AS (SELECT game_id, count(*) FILTER (WHERE n > 1) AS repeated_play_ids
+        FROM (SELECT game_id, play_id, count(*) AS n FROM plays GROUP BY 1, 2) GROUP BY game_id)
+SELECT game_id, rows, rows - distinct_rows AS repeated_rows, repeated_play_ids
+FROM per_game JOIN ids USING (game_id)
+WHERE rows - distinct_rows > 0 OR repeated_play_ids > 0
+"""
+
+ADVANCED_STATS_NAME_CONFLICTS_SQL = """
+SELECT pfr_player_id, game_id, list_sort(list_distinct(list(pfr_player_name))) AS names,
+  list_sort(list_distinct(list(stat_type))) AS stat_types
+FROM pfr_weekly WHERE pfr_player_id IS NOT NULL AND game_id IS NOT NULL
+GROUP BY pfr_player_id, game_id
+HAVING count(DISTINCT pfr_player_name) > 1
+"""
+
+ATTEMPTS_RECONCILIATION_SQL = f"""
+WITH box AS (SELECT gsis_id, game_id, attempts FROM ({PLAYER_GAME_BOX_SCORES_SQL})),
+pl AS (SELECT passer_player_id AS gsis_id, game_id, count(*) AS play_attempts FROM plays
+       WHERE pass_attempt = 1 AND coalesce(qb_scramble = 1, false) = false
+         AND passer_player_id IS NOT NULL
+       GROUP BY 1, 2),
+j AS (SELECT gsis_id, game_id, box.attempts AS box_attempts, coalesce(pl.play_attempts, 0) AS play_attempts
+      FROM box FULL JOIN pl USING (gsis_id, game_id))
+SELECT gsis_id, game_id, box_attempts, CAST(play_attempts AS BIGINT) AS play_attempts,
+  CAST(coalesce(box_attempts, 0) - play_attempts AS BIGINT) AS diff
+FROM j WHERE coalesce(box_attempts, 0) <> play_attempts
+  AND (coalesce(box_attempts, 0) > 0 OR play_attempts > 0)
+"""
+
+ON_FIELD_PLAYER_ROWS_SQL = """
+WITH t AS (
+  SELECT nflverse_game_id, play_id, string_split(offense_players, ';') AS toks
+  FROM participation WHERE offense_players IS NOT NULL),
+u AS (SELECT nflverse_game_id, play_id, CAST(i AS BIGINT) AS position, toks[i] AS token
+      FROM t, range(1, len(toks) + 1) r(i))
+SELECT nflverse_game_id, play_id, position, token,
+  regexp_replace(token, '^[\\s\\pZ\\x{85}\\x{1C}-\\x{1F}]+|[\\s\\pZ\\x{85}\\x{1C}-\\x{1F}]+$', '', 'g') AS gsis_id,
+  starts_with(regexp_replace(token, '^[\\s\\pZ\\x{85}\\x{1C}-\\x{1F}]+|[\\s\\pZ\\x{85}\\x{1C}-\\x{1F}]+$', '', 'g'), '00-') AS valid
+FROM u
+"""
+
+SNAPS_WITH_GSIS_SQL = f"""
+WITH s AS ({PLAYER_GAME_SNAP_COUNTS_SQL}), b AS ({PLAYER_ID_BRIDGE_SQL})
+SELECT s.*, b.gsis_id FROM s JOIN b USING (pfr_player_id)
+"""
+
+PLAYER_TEAM_CHANGES_SQL = f"""
+WITH box AS ({PLAYER_GAME_BOX_SCORES_SQL})
+SELECT gsis_id, season, list_sort(list_distinct(list(team))) AS teams, min(week) AS first_week,
+  max(week) AS last_week
+FROM box GROUP BY gsis_id, season HAVING count(DISTINCT team) > 1
+"""
+
+FEED_LATEST_WEEK_SQL = """
+WITH p AS (
+  SELECT 'schedules' AS table_name, season, week FROM schedules
+  UNION ALL SELECT 'plays', season, week FROM plays
+  UNION ALL SELECT 'player_games', season, week FROM player_games
+  UNION ALL SELECT 'team_games', season, week FROM team_games
+  UNION ALL SELECT 'snaps', season, week FROM snaps
+  UNION ALL SELECT 'roster_weeks', season, week FROM roster_weeks
+  UNION ALL SELECT 'ngs_weekly', season, week FROM ngs_weekly
+  UNION ALL SELECT 'pfr_weekly', season, week FROM pfr_weekly),
+v AS (SELECT * FROM p WHERE season IS NOT NULL AND week IS NOT NULL),
+ls AS (SELECT table_name, max(season) AS latest_season FROM v GROUP BY 1),
+lw AS (SELECT v.table_name, ls.latest_season, max(v.week) AS latest_week
+       FROM v JOIN ls ON v.table_name = ls.table_name AND v.season = ls.latest_season GROUP BY 1, 2)
+SELECT lw.table_name, lw.latest_season, lw.latest_week,
+  (SELECT count(*) FROM v WHERE v.table_name = lw.table_name AND v.season = lw.latest_season
+     AND v.week = lw.latest_week) AS rows
+FROM lw
+"""
