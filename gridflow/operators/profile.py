@@ -97,27 +97,44 @@ def numeric_ranges(table: str, df: DataFrame) -> DataFrame:
     return out.select(F.lit(table).alias("table_name"), "*")
 
 
-def numeric_summary(table: str, df: DataFrame) -> DataFrame:
-    """n, mean, sample std, min, interpolated median, max per integer/float column, to 3 decimals."""
+def numeric_columns(table: str, df: DataFrame) -> DataFrame:
+    """``(table_name, column_name)`` of every integer/float column."""
+    names = [f.name for f in _fields(df) if isinstance(f.dataType, NUMERIC_TYPES)]
+    return _all_columns(table, names, df)
+
+
+def numeric_values(table: str, df: DataFrame) -> DataFrame:
+    """``(table_name, column_name, value)`` for every present integer/float value."""
     fields = [f for f in _fields(df) if isinstance(f.dataType, NUMERIC_TYPES)]
-    schema = ("table_name string, column_name string, n bigint, mean double, std double, "
-              "min double, median double, max double")
     if not fields:
-        return df.sparkSession.createDataFrame([], schema)
-    row = df.agg(*[F.struct(
-        F.count(as_number(f)).alias("n"), F.avg(as_number(f)).alias("mean"),
-        F.stddev_samp(as_number(f)).alias("std"), F.min(as_number(f)).alias("min"),
-        F.max(as_number(f)).alias("max")).alias(f"c{i}") for i, f in enumerate(fields)])
-    moments = _unpivot_one_row(row, [f.name for f in fields], ["n", "mean", "std", "min", "max"])
-    long = long_numbers(df, fields)
-    medians = exact_median(long, ["column_name"], "value")
-    joined = moments.join(medians, "column_name", "left")
-    return joined.select(F.lit(table).alias("table_name"), "column_name",
-                         F.col("n").cast("long").alias("n"), _round3("mean"),
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, value double")
+    return long_numbers(df, fields).select(F.lit(table).alias("table_name"), "column_name", "value")
+
+
+def summarize(columns: DataFrame, values: DataFrame) -> DataFrame:
+    """n, mean, sample std, min, exact median and max per column, rounded half-even to 3 decimals.
+
+    Moments come from one grouped aggregate over the unpivoted values (narrow,
+    map-side combined); medians from the ranked selection over the same values.
+    """
+    keys = ["table_name", "column_name"]
+    moments = values.groupBy(*keys).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max"))
+    medians = exact_median(values, keys, "value")
+    joined = columns.join(moments, keys, "left").join(medians, keys, "left")
+    return joined.select(*keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), _round3("mean"),
                          F.when(F.col("n") >= 2, F.bround("std", 3)).alias("std"),
                          _round3("min"), _round3("median"), _round3("max"))
 
 
+def numeric_summary(table: str, df: DataFrame) -> DataFrame:
+    """n, mean, sample std, min, interpolated median, max per integer/float column, to 3 decimals."""
+    return summarize(numeric_columns(table, df), numeric_values(table, df))
+
+
 def _round3(c: str) -> Column:
     return F.bround(F.col(c), 3).alias(c)
 

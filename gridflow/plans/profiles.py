@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from gridflow.operators.dedupe import surplus_counts
 from gridflow.operators.profile import (
     NUMERIC_TYPES, approx_distinct, approx_quantiles, distinct_counts, null_band, null_fractions,
-    null_rates, numeric_ranges, numeric_summary, present_value, top_values, type_label, value_counts,
+    null_rates, numeric_columns, numeric_ranges, numeric_values, present_value, summarize,
+    top_values, type_label, value_counts,
 )
 from gridflow.plans.feeds import FEED_ORDER, FEEDS, check_feed_names, unvalidated_output
 from gridflow.session import fresh_dir, list_dir
@@ -58,7 +59,9 @@ def numeric_column_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_column_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _per_raw_table(spark, root, numeric_summary)
+    """Moments per table in one pass each; medians for all tables in one ranked selection."""
+    return summarize(_per_raw_table(spark, root, numeric_columns),
+                     _per_raw_table(spark, root, numeric_values))
 
 
 def top_value_report(spark: SparkSession, root: str) -> DataFrame:
