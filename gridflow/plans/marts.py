@@ -468,10 +468,14 @@ def player_game_profile(spark: SparkSession, root: str) -> DataFrame:
 def late_corrections(player_games: DataFrame) -> DataFrame:
     """Player-games delivered more than once with differing values.
 
-    Exact copies are collapsed first (a grouping on every column), so the
-    per-key step sees each distinct version once with its copy count.
+    Only keys delivered more than once are compared as whole rows: the key
+    counts shuffle two columns, and the grouping on every column (which
+    collapses exact copies) sees just the repeated keys' rows.
     """
-    versions = player_games.groupBy(*player_games.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = player_games.groupBy("player_id", "game_id").agg(F.count(F.lit(1)).alias("__n"))
+    repeated = per_key.where(F.col("__n") > 1).select("player_id", "game_id")
+    candidates = player_games.join(repeated, ["player_id", "game_id"], "left_semi")
+    versions = candidates.groupBy(*player_games.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = versions.groupBy("player_id", "game_id").agg(
         F.sum("__copies").cast("long").alias("deliveries"),
         F.count(F.lit(1)).alias("distinct_versions"),
