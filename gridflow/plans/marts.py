@@ -242,19 +242,22 @@ def on_field_player_rows(spark: SparkSession, root: str) -> DataFrame:
 def snap_changes(snaps: DataFrame) -> DataFrame:
     """Offensive snap share against the player's previous week in the same season.
 
-    The previous row is the latest earlier week (a range frame, so several rows in
-    one week never see each other as "previous").
+    Rows are first reduced to one per player-week (the week's largest share), so
+    the window runs over at most one row per week of a player-season, however
+    many rows a player has; the previous week is then joined back to every row.
+    Rows of the same week never see each other as "previous".
     """
-    w = Window.partitionBy("pfr_player_id", "season").orderBy("week") \
-        .rangeBetween(Window.unboundedPreceding, -1)
-    prev = F.max(F.struct(F.col("week"), F.col("offense_pct"))).over(w)
-    out = snaps.select("pfr_player_id", "game_id", "season", "week", "offense_pct",
-                       prev.alias("__prev"))
+    weekly = snaps.groupBy("pfr_player_id", "season", "week").agg(
+        F.max("offense_pct").alias("__week_pct"))
+    w = Window.partitionBy("pfr_player_id", "season").orderBy("week")
+    prev = weekly.select("pfr_player_id", "season", "week",
+                         F.lag("week").over(w).alias("prev_week"),
+                         F.lag("__week_pct").over(w).alias("prev_offense_pct"))
+    out = snaps.select("pfr_player_id", "game_id", "season", "week", "offense_pct") \
+        .join(prev, ["pfr_player_id", "season", "week"], "left")
     return out.select(
-        "pfr_player_id", "game_id", "season", "week", "offense_pct",
-        F.col("__prev.week").alias("prev_week"),
-        F.col("__prev.offense_pct").alias("prev_offense_pct"),
-        (F.col("offense_pct") - F.col("__prev.offense_pct")).alias("change"))
+        "pfr_player_id", "game_id", "season", "week", "offense_pct", "prev_week",
+        "prev_offense_pct", (F.col("offense_pct") - F.col("prev_offense_pct")).alias("change"))
 
 
 def snap_share_changes(spark: SparkSession, root: str) -> DataFrame:
