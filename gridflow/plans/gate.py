@@ -37,6 +37,7 @@ class GateResult:
     findings: list[Finding]
     rows_before: int | None = None
     built: DataFrame | None = None  # persisted pre-dedupe rows; call release() when done
+    rows_after: int | None = None   # rows after dedupe: distinct keys
 
     @property
     def passed(self) -> bool:
@@ -98,7 +99,7 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
                 findings.append(Finding(name, "range_skipped", rule.column, None, "warning"))
             elif n:
                 findings.append(Finding(name, "range", rule.column, n, "warning"))
-    return GateResult(name, clean, findings, stats.rows, built)
+    return GateResult(name, clean, findings, stats.rows, built, stats.rows - stats.surplus)
 
 
 def null_period_rows(df: DataFrame) -> dict[str, int]:
@@ -173,8 +174,7 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
         result = run_gate(spark, root, name, raise_on_error=False)
         findings += result.findings
         if result.passed:
-            n = result.clean.count()
-            findings.append(Finding(name, "verdict", None, n, "pass"))
+            findings.append(Finding(name, "verdict", None, result.rows_after, "pass"))
         else:
             findings.append(Finding(name, "verdict", None, None, "fail"))
         result.release()

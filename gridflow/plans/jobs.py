@@ -36,7 +36,9 @@ def load_feed(spark: SparkSession, root: str, warehouse: str, name: str,
         rows = result.clean
         if week is not None and "week" in rows.columns:
             rows = rows.where(F.col("week") == int(week))
-        n = rows.count()
+            n = rows.count()
+        else:
+            n = result.rows_after
         if n:
             upsert(spark, warehouse, feed.table, rows, feed.key)
         return n

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridflow.functions.exprs import season_from_game_id
-from gridflow.session import path_exists, remove_own_dir
+from gridflow.session import list_dir, path_exists, remove_own_dir
 
 PARTITION = "_season"
 
@@ -316,6 +316,8 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
     else:
         key_with_part = key
     current = read_table(spark, warehouse, table, with_partition=True)
+    stored = [n for n in list_dir(spark, path) if not n.startswith(("_", "."))
+              or n.startswith(f"{PARTITION}=")]
     if part is not None:
         # Only the partitions the batch touches are read, merged and rewritten.
         # The distinct partition values are seasons: a handful of rows.
@@ -326,9 +328,22 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
         if any(t is None for t in touched):
             cond = cond | F.col(PARTITION).isNull()
         current = current.where(cond)
-    elif batch.isEmpty():
-        return
-    merged = merge_rows(current, batch, key_with_part, columns)
+        folders = {f"{PARTITION}={'__HIVE_DEFAULT_PARTITION__' if t is None else t}"
+                   for t in touched}
+        nothing_stored = not folders & set(stored)
+    else:
+        if batch.isEmpty():
+            return
+        nothing_stored = not stored
+    if nothing_stored:
+        # No stored row can match: write the batch as it is, without a merge shuffle.
+        supplied = set(batch.columns)
+        merged = batch.select(*[F.col(f"`{c}`") if c in supplied
+                                else F.lit(None).cast(t).alias(c)
+                                for c, t in ((f.name, f.dataType)
+                                             for f in _physical_schema(table).fields)])
+    else:
+        merged = merge_rows(current, batch, key_with_part, columns)
     staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
     _write(merged, staging, table, "errorifexists")
     staged = spark.read.schema(_physical_schema(table)).parquet(staging)
