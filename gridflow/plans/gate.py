@@ -8,8 +8,9 @@ For one feed the gate runs, in order:
 4. keep one row per key;
 5. values outside each range rule, after dedupe (warnings; rows are kept).
 
-Steps 2 and 3 share one grouped aggregation whose result is a single row, and
-step 5 is one more ``agg``; only counts reach the Spark driver. A feed with an
+Steps 2, 3 and 5 share one grouped aggregation whose result is a single row
+(step 5 reads, per key, the row step 4 keeps); only counts reach the Spark
+driver. A feed with an
 error finding raises ``GateError`` before anything is written.
 """
 
@@ -73,7 +74,8 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
         guard = null_period_rows(feed.period_guard(raw))
 
     built = feed.build(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = key_and_null_stats(built, feed.key, feed.required)
+    rules = [(r.column, r.lo, r.hi) for r in feed.ranges]
+    stats = key_and_null_stats(built, feed.key, feed.required, rules, feed.order)
     missing_out = missing_columns(built, feed.required)
     findings += [Finding(name, "missing_column", c, None, "error") for c in missing_out]
     nulls = dict(stats.nulls)
@@ -92,9 +94,8 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
 
     clean = visible(keep_latest(built, feed.key, feed.dedupe_order()))
     if feed.ranges:
-        outcome = range_violations(clean, [(r.column, r.lo, r.hi) for r in feed.ranges])
         for rule in feed.ranges:
-            n = outcome[rule.column]
+            n = stats.ranges[rule.column]
             if n is None:
                 findings.append(Finding(name, "range_skipped", rule.column, None, "warning"))
             elif n:

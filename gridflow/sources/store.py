@@ -318,7 +318,11 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
     current = read_table(spark, warehouse, table, with_partition=True)
     stored = [n for n in list_dir(spark, path) if not n.startswith(("_", "."))
               or n.startswith(f"{PARTITION}=")]
-    if part is not None:
+    if part is not None and not stored:
+        # A table with no stored partition: nothing can match, and there is no
+        # need to find the touched seasons first.
+        nothing_stored = True
+    elif part is not None:
         # Only the partitions the batch touches are read, merged and rewritten.
         # The distinct partition values are seasons: a handful of rows.
         touched = [r[0] for r in batch.select(PARTITION).distinct().collect()]
@@ -334,16 +338,21 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
     else:
         if batch.isEmpty():
             return
-        nothing_stored = not stored
+        # A created but never loaded table holds one empty schema file.
+        nothing_stored = not stored or current.isEmpty()
     if nothing_stored:
-        # No stored row can match: write the batch as it is, without a merge shuffle.
+        # No stored row can match: write the batch as it is, without a merge
+        # shuffle and straight into the table. The write reads nothing from the
+        # table, and dynamic partition overwrite replaces only the (empty)
+        # partitions the batch touches, committing them when the job succeeds.
         supplied = set(batch.columns)
-        merged = batch.select(*[F.col(f"`{c}`") if c in supplied
+        padded = batch.select(*[F.col(f"`{c}`") if c in supplied
                                 else F.lit(None).cast(t).alias(c)
                                 for c, t in ((f.name, f.dataType)
                                              for f in _physical_schema(table).fields)])
-    else:
-        merged = merge_rows(current, batch, key_with_part, columns)
+        _write(padded, path, table, "overwrite")
+        return
+    merged = merge_rows(current, batch, key_with_part, columns)
     staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
     _write(merged, staging, table, "errorifexists")
     staged = spark.read.schema(_physical_schema(table)).parquet(staging)
