@@ -82,23 +82,32 @@ def role_partials(df: DataFrame, group_keys: Sequence[str], roles: Sequence[Role
     the same values ``multi_role_rollup`` gives over the union of the rows.
     """
     entries = role_entries(df, group_keys, roles, player_alias)
+    return entries.groupBy(*group_keys, player_alias).agg(*role_partial_aggregates(roles))
+
+
+def role_partial_aggregates(roles: Sequence[Role]) -> list[Column]:
+    """Aggregates over role entries giving mergeable partials: entry counts, sums, counts."""
     aggs = []
     for r in roles:
         aggs.append(F.count_if(F.col(_ROLE) == F.lit(r.name)).alias(f"__held_{r.name}"))
         for out in list(r.sums) + list(r.means):
             aggs += [F.sum(out).alias(f"{out}__sum"), F.count(out).alias(f"{out}__n")]
-    return entries.groupBy(*group_keys, player_alias).agg(*aggs)
+    return aggs
 
 
-def finish_partials(partials: DataFrame, keys: Sequence[str], roles: Sequence[Role]) -> DataFrame:
-    """Add up partials per key and finish sums (0 if the role was held) and means."""
+def partial_aggregates(roles: Sequence[Role]) -> list[Column]:
+    """Aggregates that add partials (or partial-shaped rows) up into totals."""
     merged = []
     for r in roles:
         merged.append(F.sum(f"__held_{r.name}").alias(f"__held_{r.name}"))
         for out in list(r.sums) + list(r.means):
             merged += [F.sum(f"{out}__sum").alias(f"{out}__sum"),
                        F.sum(f"{out}__n").alias(f"{out}__n")]
-    totals = partials.groupBy(*keys).agg(*merged)
+    return merged
+
+
+def finish_totals(totals: DataFrame, keys: Sequence[str], roles: Sequence[Role]) -> DataFrame:
+    """Finish totals that are already one row per key: sums (0 if held) and means."""
     cols = []
     for r in roles:
         held = F.col(f"__held_{r.name}") > 0
@@ -108,3 +117,9 @@ def finish_partials(partials: DataFrame, keys: Sequence[str], roles: Sequence[Ro
             cols.append(F.when(F.col(f"{out}__n") > 0,
                                F.col(f"{out}__sum") / F.col(f"{out}__n")).alias(out))
     return totals.select(*keys, *cols)
+
+
+def finish_partials(partials: DataFrame, keys: Sequence[str], roles: Sequence[Role]) -> DataFrame:
+    """Add up partials per key and finish sums (0 if the role was held) and means."""
+    totals = partials.groupBy(*keys).agg(*partial_aggregates(roles))
+    return finish_totals(totals, keys, roles)

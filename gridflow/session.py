@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on: ANSI semantics (casts fail loudly), UTC wall
 # clock, AQE for runtime coalescing and skew splitting, and dynamic partition
-# overwrite so an upsert replaces only the seasons it touched.
+# overwrite so an upsert replaces only the seasons it touched. Streaming state
+# lives in RocksDB, off the JVM heap, since a maintained rollup holds one state
+# row per key it has ever seen.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

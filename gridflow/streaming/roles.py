@@ -1,12 +1,23 @@
 """The player-game role rollup, maintained continuously as plays arrive.
 
-Each micro-batch of plays is reduced to mergeable partials (role entry counts,
-and per metric a sum and a count) and written under its batch id, partitioned
-by season. Because a batch id always names the same input files (Spark records
-them before the batch runs), rewriting a batch after a restart replaces its
-partials with identical ones: nothing is counted twice. The maintained table
-then gets, for the keys the batch touched, totals recomputed from all partials
-of the touched seasons, upserted with the batch id as version.
+Plays are expanded to role entries and grouped by (game, team, player) in a
+stateful streaming aggregation. Spark's state store keeps, per key, the running
+mergeable partials (role entry counts, and per metric a sum and a count), so a
+micro-batch costs work in proportion to its own plays, never a re-read of what
+came before. In ``update`` mode each batch emits only the keys it changed, with
+their running totals; those are finished into rollup rows and upserted into the
+maintained table latest-wins on the batch id.
+
+Restarts are exact: the state of batch ``n`` is rebuilt from the committed state
+of batch ``n - 1`` and the same input files, so a replayed batch emits the same
+totals under the same batch id, and the upsert (which replaces a row only with a
+strictly newer version) leaves the table as a single run would.
+
+State grows with the number of (game, team, player) keys, like the table itself.
+For large state set ``spark.sql.streaming.stateStore.providerClass`` to the
+RocksDB provider (the session defaults do), and fix
+``spark.sql.shuffle.partitions`` before the first run: a query keeps the number
+of state partitions it started with.
 """
 
 from __future__ import annotations
@@ -15,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.exprs import nan_to_null, season_from_game_id
-from gridflow.operators.rollups import finish_partials, role_partials
+from gridflow.operators.rollups import finish_totals, role_entries, role_partial_aggregates
 from gridflow.plans.feeds import PLAY_INPUTS, PLAY_ROLE_OUTPUT, play_roles, receiver_role
 from gridflow.sources.raw import stream_raw
-from gridflow.sources.store import PARTITION, read_latest_table, upsert_latest
+from gridflow.sources.store import read_latest_table, upsert_latest
 
 KEYS = ["game_id", "team", "gsis_id"]
 
@@ -27,18 +38,25 @@ def _roles(has_pass_length: bool):
     return play_roles() + [receiver_role(has_pass_length)]
 
 
-def play_partials(plays: DataFrame) -> DataFrame:
+def running_partials(plays: DataFrame) -> DataFrame:
+    """Per (game, team, player): role entry counts and per-metric sums and counts.
+
+    On a streaming ``plays`` this is a stateful aggregation; on a batch frame it
+    gives the same totals in one pass.
+    """
     has_pass_length = "pass_length" in plays.columns
     cols = PLAY_INPUTS + (["pass_length"] if has_pass_length else [])
     df = nan_to_null(plays.select(*cols)) \
         .where(F.col("game_id").isNotNull() & F.col("posteam").isNotNull()) \
         .withColumnRenamed("posteam", "team")
-    return role_partials(df, ["game_id", "team"], _roles(has_pass_length), "gsis_id")
+    roles = _roles(has_pass_length)
+    entries = role_entries(df, ["game_id", "team"], roles, "gsis_id")
+    return entries.groupBy(*KEYS).agg(*role_partial_aggregates(roles))
 
 
-def finish(partials: DataFrame) -> DataFrame:
-    """Rollup rows (one per game, player and team) from any set of partials."""
-    return finish_partials(partials, KEYS, _roles(True)).select(*PLAY_ROLE_OUTPUT)
+def finish(totals: DataFrame) -> DataFrame:
+    """Rollup rows from running totals that are one row per (game, team, player)."""
+    return finish_totals(totals, KEYS, _roles(True)).select(*PLAY_ROLE_OUTPUT)
 
 
 def maintain_play_roles(spark: SparkSession, plays_path: str, state_dir: str,
@@ -46,30 +64,15 @@ def maintain_play_roles(spark: SparkSession, plays_path: str, state_dir: str,
                         max_files_per_trigger: int | None = None):
     """Start (or resume) the stream; with ``available_now`` it stops once caught up."""
     stream = stream_raw(spark, plays_path, max_files_per_trigger)
-    deltas = f"{state_dir}/deltas"
     table = f"{state_dir}/table"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        partials = play_partials(batch).withColumn(PARTITION, season_from_game_id("game_id"))
-        partials.write.mode("overwrite").partitionBy(PARTITION) \
-            .parquet(f"{deltas}/batch={batch_id}")
-        written = spark.read.parquet(f"{deltas}/batch={batch_id}")
-        touched_keys = written.select(*KEYS, PARTITION).distinct()
-        seasons = [r[0] for r in written.select(PARTITION).distinct().collect()]
-        if not seasons:
-            return
-        everything = spark.read.parquet(deltas)
-        in_seasons = everything.where(F.col(PARTITION).isin([s for s in seasons if s is not None])
-                                      | (F.col(PARTITION).isNull() if None in seasons
-                                         else F.lit(False)))
-        relevant = in_seasons.join(touched_keys, KEYS + [PARTITION], "left_semi")
-        refreshed = finish(relevant).withColumn("__version", F.lit(batch_id).cast("long"))
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        refreshed = finish(changed).withColumn("__version", F.lit(batch_id).cast("long"))
         upsert_latest(spark, table, refreshed, KEYS, "__version",
                       partition=season_from_game_id("game_id"))
 
-    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    query = running_partials(stream).writeStream.outputMode("update") \
+        .foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     query = query.trigger(availableNow=True) if available_now else query
     return query.start()
 
@@ -88,4 +91,3 @@ def streaming_play_roles(spark: SparkSession, root: str, state_dir: str | None =
     q = maintain_play_roles(spark, raw_path(root, "plays"), state_dir, f"{state_dir}/_checkpoint")
     q.awaitTermination()
     return maintained_play_roles(spark, state_dir)
-
