@@ -65,6 +65,32 @@ def player_team_changes(spark: SparkSession, root: str) -> DataFrame:
     return team_changes(feed_output(spark, root, "player_game_box_scores"))
 
 
+FORM_GAMES = 4
+FORM_COUNTS = ["passing_yards", "rushing_yards", "receiving_yards", "total_tds"]
+
+
+def rolling_form(box: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+    """Per player-game: averages of the player's previous ``games`` games in the season.
+
+    Games are ordered by week, then game id. Only earlier games count, so the
+    features of a game never include the game itself (no leakage for models
+    trained on them). ``form_games`` is how many earlier games fall in the
+    window (0 to ``games``); an average over no present value is null. The
+    window partitions by player and season, which bounds a partition at one
+    player's season of games however large the table grows.
+    """
+    prior = Window.partitionBy("gsis_id", "season").orderBy("week", "game_id") \
+        .rowsBetween(-games, -1)
+    return box.select(
+        "gsis_id", "season", "week", "game_id", "team",
+        F.count(F.lit(1)).over(prior).alias("form_games"),
+        *[F.avg(c).over(prior).alias(f"form_{c}") for c in FORM_COUNTS])
+
+
+def player_rolling_form(spark: SparkSession, root: str) -> DataFrame:
+    return rolling_form(feed_output(spark, root, "player_game_box_scores"))
+
+
 # ---------------------------------------------------------------------------
 # Play-role marts
 # ---------------------------------------------------------------------------
@@ -743,6 +769,19 @@ SELECT gsis_id, season, list_sort(list_distinct(list(team))) AS teams, min(week)
 FROM box GROUP BY gsis_id, season HAVING count(DISTINCT team) > 1
 """
 
+PLAYER_ROLLING_FORM_SQL = f"""
+WITH box AS ({PLAYER_GAME_BOX_SCORES_SQL})
+SELECT gsis_id, season, week, game_id, team,
+  count(*) OVER w AS form_games,
+  avg(passing_yards) OVER w AS form_passing_yards,
+  avg(rushing_yards) OVER w AS form_rushing_yards,
+  avg(receiving_yards) OVER w AS form_receiving_yards,
+  avg(total_tds) OVER w AS form_total_tds
+FROM box
+WINDOW w AS (PARTITION BY gsis_id, season ORDER BY week, game_id
+             ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+"""
+
 FEED_LATEST_WEEK_SQL = """
 WITH p AS (
   SELECT 'schedules' AS table_name, season, week FROM schedules

@@ -125,3 +125,25 @@ def test_form_features_ignore_the_game_itself(spark):
     assert form["g1"]["form_games"] == 0 and form["g1"]["form_points_for"] is None
     assert form["g2"]["form_points_for"] == 30.0
     assert form["g3"]["form_points_for"] == 15.0 and form["g3"]["form_won"] == 0.5
+
+
+def test_player_rolling_form_uses_previous_four_games_only(spark):
+    from gridflow.plans import marts
+
+    rows = [("p1", 2024, w, f"2024_{w:02d}_A_B", "A", w * 10, 0, 0, 1) for w in range(1, 7)]
+    rows[2] = ("p1", 2024, 3, "2024_03_A_B", "A", None, 0, 0, None)  # a game with missing counts
+    rows += [("p1", 2025, 1, "2025_01_A_B", "A", 500, 0, 0, 3),     # a new season starts empty
+             ("p2", 2024, 2, "2024_02_A_B", "B", 7, 8, 9, 0)]
+    box = spark.createDataFrame(
+        rows, "gsis_id string, season bigint, week bigint, game_id string, team string, "
+              "passing_yards bigint, rushing_yards bigint, receiving_yards bigint, total_tds bigint")
+    got = {(r["gsis_id"], r["game_id"]): r for r in marts.rolling_form(box).collect()}
+    first = got[("p1", "2024_01_A_B")]
+    assert first["form_games"] == 0 and first["form_passing_yards"] is None
+    assert got[("p1", "2024_04_A_B")]["form_passing_yards"] == 15.0   # 10, 20 and a null
+    assert got[("p1", "2024_04_A_B")]["form_games"] == 3
+    sixth = got[("p1", "2024_06_A_B")]                                 # weeks 2-5 only
+    assert sixth["form_games"] == 4 and sixth["form_passing_yards"] == (20 + 40 + 50) / 3
+    assert sixth["form_total_tds"] == 1.0
+    assert got[("p1", "2025_01_A_B")]["form_games"] == 0
+    assert got[("p2", "2024_02_A_B")]["form_games"] == 0

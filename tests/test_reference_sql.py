@@ -35,6 +35,7 @@ CASES = {
     "on_field_player_rows": (marts.on_field_player_rows, marts.ON_FIELD_PLAYER_ROWS_SQL),
     "snaps_with_gsis": (marts.snaps_with_gsis, marts.SNAPS_WITH_GSIS_SQL),
     "player_team_changes": (marts.player_team_changes, marts.PLAYER_TEAM_CHANGES_SQL),
+    "player_rolling_form": (marts.player_rolling_form, marts.PLAYER_ROLLING_FORM_SQL),
     "feed_latest_week": (profiles.feed_latest_week, marts.FEED_LATEST_WEEK_SQL),
 }
 
