@@ -20,6 +20,8 @@ Scale notes, shared by the marts:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ FORM_GAMES = 4
 FORM_COUNTS = ["passing_yards", "rushing_yards", "receiving_yards", "total_tds"]
 
 
-def rolling_form(box: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+def rolling_form(box: DataFrame, games: int = FORM_GAMES,
+                 carry: Sequence[Column | str] = ()) -> DataFrame:
     """Per player-game: averages of the player's previous ``games`` games in the season.
 
     Games are ordered by week, then game id. Only earlier games count, so the
@@ -77,14 +80,15 @@ def rolling_form(box: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     trained on them). ``form_games`` is how many earlier games fall in the
     window (0 to ``games``); an average over no present value is null. The
     window partitions by player and season, which bounds a partition at one
-    player's season of games however large the table grows.
+    player's season of games however large the table grows. ``carry`` adds
+    columns or expressions of the game itself to each row.
     """
     prior = Window.partitionBy("gsis_id", "season").orderBy("week", "game_id") \
         .rowsBetween(-games, -1)
     return box.select(
         "gsis_id", "season", "week", "game_id", "team",
         F.count(F.lit(1)).over(prior).alias("form_games"),
-        *[F.avg(c).over(prior).alias(f"form_{c}") for c in FORM_COUNTS])
+        *[F.avg(c).over(prior).alias(f"form_{c}") for c in FORM_COUNTS], *carry)
 
 
 def player_rolling_form(spark: SparkSession, root: str) -> DataFrame:

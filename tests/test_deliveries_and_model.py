@@ -1,4 +1,4 @@
-"""JSON records, batched delivery with retries, correction replay and the outcome model."""
+"""JSON records, batched delivery with retries, correction replay, rolling form and the models."""
 
 import json
 import math
@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from gridflow.plans import deliveries, model
@@ -147,3 +148,40 @@ def test_player_rolling_form_uses_previous_four_games_only(spark):
     assert sixth["form_total_tds"] == 1.0
     assert got[("p1", "2025_01_A_B")]["form_games"] == 0
     assert got[("p2", "2024_02_A_B")]["form_games"] == 0
+
+
+@pytest.fixture(scope="module")
+def player_features(spark, data_root):
+    from gridflow.plans import player_models
+    from gridflow.plans.feeds import feed_output
+
+    box = feed_output(spark, f"{data_root}/sf0.01", "player_game_box_scores")
+    return player_models.player_game_features(box).cache()
+
+
+def _held_out_errors(scored, actual, predicted):
+    train_mean = scored.where((F.col("split") == "train") & F.col(actual).isNotNull()) \
+        .agg(F.avg(actual)).first()[0]
+    test = scored.where((F.col("split") == "test") & F.col(actual).isNotNull())
+    row = test.agg(F.avg((F.col(actual) - F.col(predicted)) ** 2).alias("model"),
+                   F.avg((F.col(actual) - F.lit(train_mean)) ** 2).alias("mean"),
+                   F.count(F.lit(1)).alias("n")).first()
+    return row["model"], row["mean"], row["n"]
+
+
+def test_yardage_baseline_beats_the_training_mean_on_held_out_season(player_features):
+    from gridflow.plans import player_models
+
+    scored = player_models.fit_yardage(player_features)
+    assert scored.count() == player_features.count()  # every player-game is scored
+    model_mse, mean_mse, n = _held_out_errors(scored, "scrimmage_yards", "predicted_yards")
+    assert n > 0 and model_mse < 0.9 * mean_mse
+
+
+def test_touchdown_baseline_is_positive_and_beats_the_training_mean(player_features):
+    from gridflow.plans import player_models
+
+    scored = player_models.fit_touchdowns(player_features)
+    assert scored.where(F.col("expected_touchdowns") <= 0).count() == 0
+    model_mse, mean_mse, n = _held_out_errors(scored, "touchdowns", "expected_touchdowns")
+    assert n > 0 and model_mse < mean_mse
