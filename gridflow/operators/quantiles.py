@@ -14,7 +14,9 @@ Here instead:
 4. a running count inside each slice (a window bounded by the slice) locates
    the rows holding the wanted ranks.
 
-Only the small per-slice count table is joined back (broadcast).
+The per-slice count table (partitions x groups rows) and the per-group target
+ranks are joined back by broadcast only after counting them under
+``BROADCAST_ROWS``; past that they are joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +30,20 @@ from gridflow.session import ensure_checkpoint_dir
 
 _PID = "__pid"
 
+# Largest small table (rows) joined by broadcast; a row here is a few numbers.
+BROADCAST_ROWS = 2_000_000
+
+
+def _sized_join(big: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join that broadcasts ``small`` only when its counted size is under the limit.
+
+    ``small`` is checkpointed first, so the count and the join read the same rows
+    and the count costs one pass over an already small table.
+    """
+    small = small.checkpoint(eager=True)
+    side = F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
+    return big.join(side, list(on), "inner")
+
 
 def ranked_slices(values: DataFrame, groups: Sequence[str], value: str,
                   partitions: int | None = None) -> DataFrame:
@@ -46,7 +62,7 @@ def ranked_slices(values: DataFrame, groups: Sequence[str], value: str,
         .select(_PID, *groups, "__offset")
     running = Window.partitionBy(_PID, *groups).orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(offsets), [_PID, *groups], "inner") \
+    return _sized_join(ranged, offsets, [_PID, *groups]) \
         .withColumn("cum", F.col("__offset") + F.sum("cnt").over(running)) \
         .drop("__offset")
 
@@ -59,7 +75,7 @@ def exact_median(values: DataFrame, groups: Sequence[str], value: str,
     lo_rank = F.floor((F.col("__n") - 1) / 2) + 1
     hi_rank = F.ceil((F.col("__n") - 1) / 2) + 1
     targets = totals.select(*groups, lo_rank.alias("__lo"), hi_rank.alias("__hi"))
-    hit = slices.join(F.broadcast(targets), list(groups), "inner")
+    hit = _sized_join(slices, targets, groups)
     start = F.col("cum") - F.col("cnt")
     covers_lo = (start < F.col("__lo")) & (F.col("__lo") <= F.col("cum"))
     covers_hi = (start < F.col("__hi")) & (F.col("__hi") <= F.col("cum"))
