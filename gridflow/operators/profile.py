@@ -112,18 +112,19 @@ def numeric_values(table: str, df: DataFrame) -> DataFrame:
     return long_numbers(df, fields).select(F.lit(table).alias("table_name"), "column_name", "value")
 
 
-def summarize(columns: DataFrame, values: DataFrame) -> DataFrame:
+def summarize(columns: DataFrame, values: DataFrame, max_groups: int | None = None) -> DataFrame:
     """n, mean, sample std, min, exact median and max per column, rounded half-even to 3 decimals.
 
     Moments come from one grouped aggregate over the unpivoted values (narrow,
     map-side combined); medians from the ranked selection over the same values.
+    ``max_groups`` bounds the number of (table, column) pairs, when known.
     """
     keys = ["table_name", "column_name"]
     moments = values.groupBy(*keys).agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    medians = exact_median(values, keys, "value")
+    medians = exact_median(values, keys, "value", max_groups=max_groups)
     joined = columns.join(moments, keys, "left").join(medians, keys, "left")
     return joined.select(*keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), _round3("mean"),
                          F.when(F.col("n") >= 2, F.bround("std", 3)).alias("std"),
@@ -132,7 +133,12 @@ def summarize(columns: DataFrame, values: DataFrame) -> DataFrame:
 
 def numeric_summary(table: str, df: DataFrame) -> DataFrame:
     """n, mean, sample std, min, interpolated median, max per integer/float column, to 3 decimals."""
-    return summarize(numeric_columns(table, df), numeric_values(table, df))
+    return summarize(numeric_columns(table, df), numeric_values(table, df),
+                     len(_numeric_fields(df)))
+
+
+def _numeric_fields(df: DataFrame) -> list[T.StructField]:
+    return [f for f in _fields(df) if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
 def _round3(c: str) -> Column:

@@ -15,8 +15,10 @@ Here instead:
    the rows holding the wanted ranks.
 
 The per-slice count table (partitions x groups rows) and the per-group target
-ranks are joined back by broadcast only after counting them under
-``BROADCAST_ROWS``; past that they are joined with a shuffle.
+ranks are joined back by broadcast only under ``BROADCAST_ROWS``: a caller that
+knows how many groups there can be passes ``max_groups`` and the bound is
+checked without a job; otherwise the tables are counted first. Past the limit
+they are joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -34,19 +36,23 @@ _PID = "__pid"
 BROADCAST_ROWS = 2_000_000
 
 
-def _sized_join(big: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join that broadcasts ``small`` only when its counted size is under the limit.
+def _sized_join(big: DataFrame, small: DataFrame, on: Sequence[str],
+                bound: int | None = None) -> DataFrame:
+    """Inner join that broadcasts ``small`` only when its size is known to be under the limit.
 
-    ``small`` is checkpointed first, so the count and the join read the same rows
-    and the count costs one pass over an already small table.
+    ``bound`` is a proven upper bound on the rows of ``small``. Without one,
+    ``small`` is checkpointed and counted, so the count and the join read the
+    same rows and the count costs one pass over an already small table.
     """
-    small = small.checkpoint(eager=True)
-    side = F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
+    if bound is None:
+        small = small.checkpoint(eager=True)
+        bound = small.count()
+    side = F.broadcast(small) if bound <= BROADCAST_ROWS else small
     return big.join(side, list(on), "inner")
 
 
 def ranked_slices(values: DataFrame, groups: Sequence[str], value: str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, max_groups: int | None = None) -> DataFrame:
     """``(pid, groups, value, cnt, cum)`` with ``cum`` the 1-based rank of the value's last copy."""
     spark = values.sparkSession
     ensure_checkpoint_dir(spark)
@@ -62,20 +68,24 @@ def ranked_slices(values: DataFrame, groups: Sequence[str], value: str,
         .select(_PID, *groups, "__offset")
     running = Window.partitionBy(_PID, *groups).orderBy(value) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _sized_join(ranged, offsets, [_PID, *groups]) \
+    bound = None if max_groups is None else n_parts * max_groups
+    return _sized_join(ranged, offsets, [_PID, *groups], bound) \
         .withColumn("cum", F.col("__offset") + F.sum("cnt").over(running)) \
         .drop("__offset")
 
 
 def exact_median(values: DataFrame, groups: Sequence[str], value: str,
-                 partitions: int | None = None) -> DataFrame:
-    """Per group: the interpolated median of ``value`` (NULLs skipped); groups with no value are absent."""
-    slices = ranked_slices(values, groups, value, partitions)
+                 partitions: int | None = None, max_groups: int | None = None) -> DataFrame:
+    """Per group: the interpolated median of ``value`` (NULLs skipped); groups with no value are absent.
+
+    ``max_groups``, when given, must bound the number of groups in ``values``.
+    """
+    slices = ranked_slices(values, groups, value, partitions, max_groups)
     totals = slices.groupBy(*groups).agg(F.max("cum").alias("__n"))
     lo_rank = F.floor((F.col("__n") - 1) / 2) + 1
     hi_rank = F.ceil((F.col("__n") - 1) / 2) + 1
     targets = totals.select(*groups, lo_rank.alias("__lo"), hi_rank.alias("__hi"))
-    hit = _sized_join(slices, targets, groups)
+    hit = _sized_join(slices, targets, groups, max_groups)
     start = F.col("cum") - F.col("cnt")
     covers_lo = (start < F.col("__lo")) & (F.col("__lo") <= F.col("cum"))
     covers_hi = (start < F.col("__hi")) & (F.col("__hi") <= F.col("cum"))

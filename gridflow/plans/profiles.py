@@ -60,8 +60,12 @@ def numeric_column_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def numeric_column_summary(spark: SparkSession, root: str) -> DataFrame:
     """Moments per table in one pass each; medians for all tables in one ranked selection."""
-    return summarize(_per_raw_table(spark, root, numeric_columns),
-                     _per_raw_table(spark, root, numeric_values))
+    tables = {t: read_raw(spark, root, t) for t in RAW_TABLES}
+    # Every value belongs to one numeric column; the schemas bound the groups.
+    n_columns = sum(1 for df in tables.values() for f in df.schema.fields
+                    if isinstance(f.dataType, NUMERIC_TYPES))
+    return summarize(_union([numeric_columns(t, df) for t, df in tables.items()]),
+                     _union([numeric_values(t, df) for t, df in tables.items()]), n_columns)
 
 
 def top_value_report(spark: SparkSession, root: str) -> DataFrame:
