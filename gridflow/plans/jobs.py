@@ -40,7 +40,7 @@ def load_feed(spark: SparkSession, root: str, warehouse: str, name: str,
         else:
             n = result.rows_after
         if n:
-            upsert(spark, warehouse, feed.table, rows, feed.key)
+            upsert(spark, warehouse, feed.table, rows, feed.key, feed.sort)
         return n
     finally:
         result.release()

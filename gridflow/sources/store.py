@@ -299,10 +299,13 @@ def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
 
 
 def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
-           key: Sequence[str] | None = None) -> None:
+           key: Sequence[str] | None = None, sort: Sequence[str] = ()) -> None:
     """Keyed upsert of ``batch`` into the stored table; an empty batch is a no-op.
 
-    The batch must be unique on the key (the quality gate guarantees it).
+    The batch must be unique on the key (the quality gate guarantees it). With
+    ``sort`` each written file is ordered by those columns (ascending, nulls
+    last): a sort inside each task, no shuffle, which also narrows the Parquet
+    row-group statistics that later filters on those columns skip by.
     """
     key = tuple(key or TABLE_KEYS[table])
     create_table(spark, warehouse, table)
@@ -350,16 +353,22 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
                                 else F.lit(None).cast(t).alias(c)
                                 for c, t in ((f.name, f.dataType)
                                              for f in _physical_schema(table).fields)])
-        _write(padded, path, table, "overwrite")
+        _write(_ordered(padded, sort), path, table, "overwrite")
         return
     merged = merge_rows(current, batch, key_with_part, columns)
     staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-    _write(merged, staging, table, "errorifexists")
+    _write(_ordered(merged, sort), staging, table, "errorifexists")
     staged = spark.read.schema(_physical_schema(table)).parquet(staging)
     _write(staged, path, table, "overwrite")
     remove_own_dir(spark, staging)
 
 
+def _ordered(df: DataFrame, sort: Sequence[str]) -> DataFrame:
+    if not sort:
+        return df
+    return df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in sort])
+
+
 # ---------------------------------------------------------------------------
 # Latest-wins keyed tables of any schema
 # ---------------------------------------------------------------------------
