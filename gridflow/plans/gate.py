@@ -17,6 +17,7 @@ error finding raises ``GateError`` before anything is written.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,6 +32,10 @@ from gridflow.operators.quality import (
 from gridflow.plans.feeds import FEED_ORDER, FEEDS, Feed, build_feed, raw_input, visible
 
 
+# Feeds checked at once in the report over all feeds.
+PARALLEL_FEEDS = 4
+
+
 @dataclass
 class GateResult:
     feed: str
@@ -169,16 +174,22 @@ def range_violation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every finding of the gate over all feeds plus one verdict row per feed."""
-    findings: list[Finding] = []
-    for name in FEED_ORDER:
+    """Every finding of the gate over all feeds plus one verdict row per feed.
+
+    Feeds are checked a few at a time from driver threads, so their Spark jobs
+    share the cluster; findings keep the feed order.
+    """
+    def check(name: str) -> list[Finding]:
         result = run_gate(spark, root, name, raise_on_error=False)
-        findings += result.findings
-        if result.passed:
-            findings.append(Finding(name, "verdict", None, result.rows_after, "pass"))
-        else:
-            findings.append(Finding(name, "verdict", None, None, "fail"))
-        result.release()
+        try:
+            verdict = (Finding(name, "verdict", None, result.rows_after, "pass") if result.passed
+                       else Finding(name, "verdict", None, None, "fail"))
+            return result.findings + [verdict]
+        finally:
+            result.release()
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FEEDS) as pool:
+        findings = [f for per_feed in pool.map(check, FEED_ORDER) for f in per_feed]
     return findings_frame(spark, findings)
 
 

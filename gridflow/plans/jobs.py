@@ -3,21 +3,24 @@
 A feed load is: scan the raw table (pruned to the seasons asked for), build the
 feed, pass it through the gate (which raises before any write on an error),
 optionally slice it to one week, and upsert it by its key into its typed stored
-table. Jobs run feeds one after another, record each feed's outcome and carry
-on after a failure; the report is a small DataFrame.
-
-Every write goes to a staging folder first and is then swapped in, and upserts
-never delete, so rerunning a job after a stop converges to the same tables.
+table. Jobs run several feeds at once from driver threads (their Spark jobs
+share the cluster), record each feed's outcome and carry on after a failure;
+the report is a small DataFrame.
+
+A merge with stored rows is written to a staging folder and then swapped in;
+a first load of a partition is written straight in by dynamic partition
+overwrite. Upserts never delete, so rerunning a job after a stop converges to
+the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.operators.quality import GateError
 from gridflow.plans.feeds import FEEDS, check_feed_names
 from gridflow.plans.gate import REPORT_SCHEMA, run_gate
 from gridflow.sources.store import create_tables, read_table, upsert
@@ -46,15 +49,26 @@ def load_feed(spark: SparkSession, root: str, warehouse: str, name: str,
         result.release()
 
 
-def _run(spark: SparkSession, plan: list[tuple[str, dict]], root: str, warehouse: str) -> DataFrame:
+# Feeds loaded at once. Feeds are independent (each reads its own raw table and
+# writes its own stored table), so their Spark jobs can share the cluster: one
+# feed's small jobs fill the slots another leaves idle.
+PARALLEL_FEEDS = 4
+
+
+def _load_one(spark: SparkSession, root: str, warehouse: str, name: str, kwargs: dict) -> tuple:
+    try:
+        n = load_feed(spark, root, warehouse, name, **kwargs)
+        return (name, "ok", n, None)
+    except Exception as exc:  # one feed's failure must not stop the rest
+        return (name, "failed", 0, f"{type(exc).__name__}: {exc}"[:2000])
+
+
+def _run(spark: SparkSession, plan: list[tuple[str, dict]], root: str, warehouse: str,
+         parallel: int = PARALLEL_FEEDS) -> DataFrame:
+    """Load each planned feed, ``parallel`` at a time; one report row per feed, in plan order."""
     create_tables(spark, warehouse)
-    report = []
-    for name, kwargs in plan:
-        try:
-            n = load_feed(spark, root, warehouse, name, **kwargs)
-            report.append((name, "ok", n, None))
-        except (GateError, ValueError, Exception) as exc:  # one feed's failure must not stop the rest
-            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"[:2000]))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(lambda item: _load_one(spark, root, warehouse, *item), plan))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
