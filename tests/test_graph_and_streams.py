@@ -98,3 +98,46 @@ def test_streaming_latest_box_scores_out_of_order(spark, data_root, scratch):
     key_cols = ["player_id", "game_id", "loaded_at"]
     assert got.count() == batch.count() == batch.select("player_id", "game_id").distinct().count()
     assert sorted(got.select(*key_cols).collect()) == sorted(batch.select(*key_cols).collect())
+
+
+def test_refresh_on_arrival_equals_backfill_and_handles_only_new_files(spark, data_root, scratch):
+    from gridflow.plans import jobs
+    from gridflow.sources import store
+    from gridflow.streaming import arrivals
+
+    root = f"{data_root}/sf0.001"
+    landing = os.path.join(scratch, "landing")
+    chosen = ["player_game_box_scores", "player_game_play_roles"]
+    parts = {}
+    for name in chosen:
+        raw = feeds.FEEDS[name].raw
+        staged = os.path.join(scratch, "parts", raw)
+        _split(f"{root}/{raw}.parquet", staged, 3, shuffle=True)
+        parts[raw] = sorted(os.listdir(staged))
+        os.makedirs(os.path.join(landing, f"{raw}.parquet"))
+
+    def land(i):
+        for raw, names in parts.items():
+            os.link(os.path.join(scratch, "parts", raw, names[i]),
+                    os.path.join(landing, f"{raw}.parquet", names[i]))
+
+    warehouse, state = os.path.join(scratch, "wh"), os.path.join(scratch, "streams")
+    land(0)
+    land(1)
+    first = arrivals.refresh_on_arrival(spark, landing, warehouse, state, chosen,
+                                        max_files_per_trigger=1).collect()
+    assert [r["feed"] for r in first] == [chosen[0]] * 2 + [chosen[1]] * 2
+    assert all(r["status"] == "ok" for r in first)
+    land(2)
+    second = arrivals.refresh_on_arrival(spark, landing, warehouse, state, chosen).collect()
+    assert [(r["feed"], r["batch_id"]) for r in second] == [(chosen[0], 2), (chosen[1], 2)]
+
+    expect_wh = os.path.join(scratch, "expect")
+    jobs.backfill(spark, root, expect_wh, chosen)
+
+    def rows(wh, table):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                      for r in store.read_table(spark, wh, table).collect())
+    for name in chosen:
+        table = feeds.FEEDS[name].table
+        assert rows(warehouse, table) == rows(expect_wh, table), name
