@@ -93,14 +93,19 @@ def refresh_on_arrival(spark: SparkSession, root: str, warehouse: str, state_dir
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Catch every chosen feed up with the files landed so far; the per-batch report.
 
-    Each feed has its own stream and checkpoint under ``state_dir``; running
-    this again later handles only files landed since.
+    Each feed has its own stream and checkpoint under ``state_dir``; the streams
+    run at once and each stops when caught up. Running this again later handles
+    only files landed since. Report rows are ordered by feed, then batch.
     """
+    names = check_feed_names(feeds)
     report: list = []
-    for name in check_feed_names(feeds):
-        query = refresh_feed_on_arrival(spark, root, warehouse, name, f"{state_dir}/{name}",
-                                        report, max_files_per_trigger=max_files_per_trigger)
+    queries = [refresh_feed_on_arrival(spark, root, warehouse, name, f"{state_dir}/{name}",
+                                       report, max_files_per_trigger=max_files_per_trigger)
+               for name in names]
+    for query in queries:
         query.awaitTermination()
+    order = {n: i for i, n in enumerate(names)}
+    report.sort(key=lambda row: (order[row[0]], row[1]))
     return spark.createDataFrame(report, ARRIVAL_REPORT_SCHEMA)
 
 
