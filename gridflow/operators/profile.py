@@ -18,6 +18,7 @@ floats, 0.0 and -0.0 are one value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,38 +162,109 @@ def value_counts(df: DataFrame, fields: Sequence[T.StructField] | None = None) -
     return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def table_value_counts(tables: dict[str, DataFrame], strings_only: bool = False) -> DataFrame:
+    """``(table_name, column_name, value, cnt)`` over many tables with one grouping.
+
+    Every table is unpivoted into ``(table, column, value)`` rows and the union
+    is counted once, so the whole report costs one shuffle (map-side combined)
+    however many tables and columns it covers.
+    """
+    parts = []
+    for table, df in tables.items():
+        fields = [f for f in _fields(df)
+                  if not strings_only or isinstance(f.dataType, T.StringType)]
+        if not fields:
+            continue
+        entries = [F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                            present_value(f).cast("string").alias("value")) for f in fields]
+        parts.append(df.select(F.inline(F.array(*entries))))
+    if not parts:
+        return next(iter(tables.values())).sparkSession.createDataFrame(
+            [], "table_name string, column_name string, value string, cnt bigint")
+    pairs = reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull())
+    return pairs.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def _all_columns(table: str, names: Sequence[str], df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([(table, n) for n in names],
                                            "table_name string, column_name string")
 
 
-def distinct_counts(table: str, df: DataFrame) -> DataFrame:
-    """Exact distinct non-missing values per column (all-missing columns give 0)."""
-    counted = value_counts(df).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_values"))
-    base = _all_columns(table, df.columns, df)
-    return base.join(counted, "column_name", "left").select(
+def _column_list(tables: dict[str, DataFrame], strings_only: bool = False) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(t, f.name) for t, df in tables.items() for f in _fields(df)
+            if not strings_only or isinstance(f.dataType, T.StringType)]
+    return spark.createDataFrame(rows, "table_name string, column_name string")
+
+
+def _typed_slots(f: T.StructField) -> tuple[Column, Column, Column]:
+    """A value as (text, long, double) with two slots NULL, so equal values match exactly.
+
+    Numbers keep their own type instead of being formatted as text; floats have
+    NaN as NULL and -0.0 as 0.0. Other types (dates, decimals) compare as text.
+    """
+    none_s, none_l, none_d = (F.lit(None).cast(t) for t in ("string", "long", "double"))
+    if isinstance(f.dataType, T.StringType):
+        return F.col(f"`{f.name}`"), none_l, none_d
+    if isinstance(f.dataType, INTEGER_TYPES):
+        return none_s, F.col(f"`{f.name}`").cast("long"), none_d
+    if isinstance(f.dataType, T.BooleanType):
+        return none_s, F.col(f"`{f.name}`").cast("int").cast("long"), none_d
+    if isinstance(f.dataType, FLOAT_TYPES):
+        return none_s, none_l, present_value(f).cast("double")
+    return present_value(f).cast("string"), none_l, none_d
+
+
+def distinct_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact distinct non-missing values per column of every table (all-missing gives 0).
+
+    All tables are unpivoted into one stream of typed values and grouped once:
+    one shuffle, map-side combined, for the whole report.
+    """
+    parts = []
+    for table, df in tables.items():
+        entries = []
+        for f in _fields(df):
+            text, whole, real = _typed_slots(f)
+            entries.append(F.struct(F.lit(table).alias("table_name"),
+                                    F.lit(f.name).alias("column_name"), text.alias("s"),
+                                    whole.alias("l"), real.alias("d")))
+        if entries:
+            parts.append(df.select(F.inline(F.array(*entries))))
+    present = F.col("s").isNotNull() | F.col("l").isNotNull() | F.col("d").isNotNull()
+    values = reduce(DataFrame.unionByName, parts).where(present)
+    counted = values.distinct().groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return _column_list(tables).join(counted, ["table_name", "column_name"], "left").select(
         "table_name", "column_name",
         F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"))
 
 
-def top_values(table: str, df: DataFrame, width: int = 40) -> DataFrame:
-    """Most frequent value of each string column (ties: smallest value), cut to ``width``."""
-    fields = [f for f in _fields(df) if isinstance(f.dataType, T.StringType)]
-    if not fields:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, top_value string, top_count bigint")
-    counts = value_counts(df, fields)
-    best = counts.groupBy("column_name").agg(
+def distinct_counts(table: str, df: DataFrame) -> DataFrame:
+    """Exact distinct non-missing values per column (all-missing columns give 0)."""
+    return distinct_counts_of({table: df})
+
+
+def top_values_of(tables: dict[str, DataFrame], width: int = 40) -> DataFrame:
+    """Most frequent value of each string column of every table (ties: smallest value).
+
+    The value is cut to ``width`` characters; a column with no value shows ``—``.
+    """
+    counts = table_value_counts(tables, strings_only=True)
+    best = counts.groupBy("table_name", "column_name").agg(
         F.min_by(F.struct(F.col("cnt"), F.col("value")),
                  F.struct((-F.col("cnt")).alias("k"), F.col("value"))).alias("top"))
-    base = _all_columns(table, [f.name for f in fields], df)
-    return base.join(best, "column_name", "left").select(
+    base = _column_list(tables, strings_only=True)
+    return base.join(best, ["table_name", "column_name"], "left").select(
         "table_name", "column_name",
         F.coalesce(F.substring("top.value", 1, width), F.lit("—")).alias("top_value"),
         F.coalesce(F.col("top.cnt"), F.lit(0)).cast("long").alias("top_count"))
 
 
+def top_values(table: str, df: DataFrame, width: int = 40) -> DataFrame:
+    """Most frequent value of each string column (ties: smallest value), cut to ``width``."""
+    return top_values_of({table: df}, width)
+
+
 def approx_distinct(table: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts per column (all-missing columns give exactly 0).
 

@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from gridflow.operators.dedupe import surplus_counts
 from gridflow.operators.profile import (
-    NUMERIC_TYPES, approx_distinct, approx_quantiles, distinct_counts, null_band, null_fractions,
+    NUMERIC_TYPES, approx_distinct, approx_quantiles, distinct_counts_of, null_band, null_fractions,
     null_rates, numeric_columns, numeric_ranges, numeric_values, present_value, summarize,
-    top_values, type_label, value_counts,
+    top_values_of, type_label, value_counts,
 )
 from gridflow.plans.feeds import FEED_ORDER, FEEDS, check_feed_names, unvalidated_output
 from gridflow.session import fresh_dir, list_dir
@@ -50,8 +50,13 @@ def null_heavy_columns(spark: SparkSession, root: str) -> DataFrame:
     return _per_raw_table(spark, root, null_fractions).where(F.col("null_fraction") > 0.5)
 
 
+def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_raw(spark, root, t) for t in RAW_TABLES}
+
+
 def column_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _per_raw_table(spark, root, distinct_counts)
+    """Exact distinct counts of every raw column: all tables unpivoted and counted at once."""
+    return distinct_counts_of(_raw_tables(spark, root))
 
 
 def numeric_column_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +65,7 @@ def numeric_column_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def numeric_column_summary(spark: SparkSession, root: str) -> DataFrame:
     """Moments per table in one pass each; medians for all tables in one ranked selection."""
-    tables = {t: read_raw(spark, root, t) for t in RAW_TABLES}
+    tables = _raw_tables(spark, root)
     # Every value belongs to one numeric column; the schemas bound the groups.
     n_columns = sum(1 for df in tables.values() for f in df.schema.fields
                     if isinstance(f.dataType, NUMERIC_TYPES))
@@ -69,7 +74,8 @@ def numeric_column_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_value_report(spark: SparkSession, root: str) -> DataFrame:
-    return _per_raw_table(spark, root, top_values)
+    """Most frequent value of every raw text column: all tables counted at once."""
+    return top_values_of(_raw_tables(spark, root))
 
 
 def approx_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
