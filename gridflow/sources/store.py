@@ -277,11 +277,37 @@ def conform(batch: DataFrame, table: str) -> DataFrame:
     return batch.select(*[F.col(c).cast(types[c]).alias(c) for c in batch.columns])
 
 
+# Largest batch (rows) whose keys a merge broadcasts; a key row is a few short values.
+BROADCAST_KEY_ROWS = 500_000
+
+
 def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
-               columns: Sequence[str]) -> DataFrame:
-    """Full outer merge on the key: batch values win for the columns it supplies."""
+               columns: Sequence[str], batch_rows: int | None = None) -> DataFrame:
+    """Full outer merge on the key: batch values win for the columns it supplies.
+
+    Stored rows whose key the batch does not hold pass through a left-anti join
+    with the batch's keys; only the stored rows it does hold meet the batch in
+    the full outer join. A weekly batch is small next to its stored season: when
+    its counted ``batch_rows`` is under ``BROADCAST_KEY_ROWS`` its keys are
+    broadcast and the stored season streams through without a shuffle; past
+    that (or uncounted) Spark picks the join from its size estimates and
+    shuffles. Keys compare null-safely.
+    """
     marker = "__in_batch"
-    old = current.alias("o")
+    keys = batch.select(*[F.col(f"`{k}`") for k in key])
+    if batch_rows is not None and batch_rows <= BROADCAST_KEY_ROWS:
+        keys = F.broadcast(keys)
+
+    def on(left: DataFrame, right: DataFrame) -> Column:
+        cond = left[f"`{key[0]}`"].eqNullSafe(right[f"`{key[0]}`"])
+        for k in key[1:]:
+            cond = cond & left[f"`{k}`"].eqNullSafe(right[f"`{k}`"])
+        return cond
+
+    untouched = current.join(keys, on(current, keys), "left_anti") \
+        .select(*[F.col(f"`{c}`") for c in columns])
+    hit = current.join(keys, on(current, keys), "left_semi")
+    old = hit.alias("o")
     new = batch.withColumn(marker, F.lit(True)).alias("n")
     cond = [F.col(f"o.`{k}`").eqNullSafe(F.col(f"n.`{k}`")) for k in key]
     joined = old.join(new, cond, "full")
@@ -295,7 +321,7 @@ def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
                         .otherwise(F.col(f"o.`{c}`")).alias(c))
         else:
             out.append(F.col(f"o.`{c}`").alias(c))
-    return joined.select(*out)
+    return untouched.unionByName(joined.select(*out))
 
 
 def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
@@ -328,7 +354,9 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
     elif part is not None:
         # Only the partitions the batch touches are read, merged and rewritten.
         # The distinct partition values are seasons: a handful of rows.
-        touched = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+        per_season = batch.groupBy(PARTITION).count().collect()
+        touched = [r[0] for r in per_season]
+        batch_rows = sum(r[1] for r in per_season)
         if not touched:
             return
         cond = F.col(PARTITION).isin([t for t in touched if t is not None])
@@ -339,7 +367,8 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
                    for t in touched}
         nothing_stored = not folders & set(stored)
     else:
-        if batch.isEmpty():
+        batch_rows = batch.count()
+        if not batch_rows:
             return
         # A created but never loaded table holds one empty schema file.
         nothing_stored = not stored or current.isEmpty()
@@ -355,7 +384,7 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
                                              for f in _physical_schema(table).fields)])
         _write(_ordered(padded, sort), path, table, "overwrite")
         return
-    merged = merge_rows(current, batch, key_with_part, columns)
+    merged = merge_rows(current, batch, key_with_part, columns, batch_rows)
     staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
     _write(_ordered(merged, sort), staging, table, "errorifexists")
     staged = spark.read.schema(_physical_schema(table)).parquet(staging)
