@@ -281,6 +281,22 @@ def conform(batch: DataFrame, table: str) -> DataFrame:
 BROADCAST_KEY_ROWS = 500_000
 
 
+def split_by_batch_keys(current: DataFrame, batch: DataFrame, key: Sequence[str],
+                        batch_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key the batch lacks, and those it holds (null-safe keys).
+
+    The batch's keys are broadcast when ``batch_rows`` is counted and under
+    ``BROADCAST_KEY_ROWS``, so the stored rows are split without a shuffle.
+    """
+    keys = batch.select(*[F.col(f"`{k}`") for k in key])
+    if batch_rows is not None and batch_rows <= BROADCAST_KEY_ROWS:
+        keys = F.broadcast(keys)
+    cond = current[f"`{key[0]}`"].eqNullSafe(keys[f"`{key[0]}`"])
+    for k in key[1:]:
+        cond = cond & current[f"`{k}`"].eqNullSafe(keys[f"`{k}`"])
+    return current.join(keys, cond, "left_anti"), current.join(keys, cond, "left_semi")
+
+
 def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
                columns: Sequence[str], batch_rows: int | None = None) -> DataFrame:
     """Full outer merge on the key: batch values win for the columns it supplies.
@@ -294,19 +310,8 @@ def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
     shuffles. Keys compare null-safely.
     """
     marker = "__in_batch"
-    keys = batch.select(*[F.col(f"`{k}`") for k in key])
-    if batch_rows is not None and batch_rows <= BROADCAST_KEY_ROWS:
-        keys = F.broadcast(keys)
-
-    def on(left: DataFrame, right: DataFrame) -> Column:
-        cond = left[f"`{key[0]}`"].eqNullSafe(right[f"`{key[0]}`"])
-        for k in key[1:]:
-            cond = cond & left[f"`{k}`"].eqNullSafe(right[f"`{k}`"])
-        return cond
-
-    untouched = current.join(keys, on(current, keys), "left_anti") \
-        .select(*[F.col(f"`{c}`") for c in columns])
-    hit = current.join(keys, on(current, keys), "left_semi")
+    untouched, hit = split_by_batch_keys(current, batch, key, batch_rows)
+    untouched = untouched.select(*[F.col(f"`{c}`") for c in columns])
     old = hit.alias("o")
     new = batch.withColumn(marker, F.lit(True)).alias("n")
     cond = [F.col(f"o.`{k}`").eqNullSafe(F.col(f"n.`{k}`")) for k in key]
@@ -434,19 +439,26 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
         return
     current = spark.read.schema(latest.schema).parquet(path)
     if partition is not None:
-        touched = [r[0] for r in latest.select(PARTITION).distinct().collect()]
+        per_season = latest.groupBy(PARTITION).count().collect()
+        touched = [r[0] for r in per_season]
+        batch_rows = sum(r[1] for r in per_season)
         if not touched:
             return
         cond = F.col(PARTITION).isin([t for t in touched if t is not None])
         if any(t is None for t in touched):
             cond = cond | F.col(PARTITION).isNull()
         current = current.where(cond)
+    else:
+        batch_rows = latest.count()
+    full_key = list(key) + ([PARTITION] if partition is not None else [])
+    # Stored rows of keys the batch lacks pass through; only the others are ranked.
+    untouched, hit = split_by_batch_keys(current, latest, full_key, batch_rows)
     tag = "__src"
-    both = current.withColumn(tag, F.lit(0)).unionByName(latest.withColumn(tag, F.lit(1)))
+    both = hit.withColumn(tag, F.lit(0)).unionByName(latest.withColumn(tag, F.lit(1)))
     # Stored row first on equal order values, so only a strictly newer delivery replaces it.
-    merged = keep_latest(both, list(key) + ([PARTITION] if partition is not None else []),
-                         [F.col(order).desc_nulls_last(), F.col(tag).asc()], tiebreak=True)
-    merged = merged.select(*columns)
+    ranked = keep_latest(both, full_key, [F.col(order).desc_nulls_last(), F.col(tag).asc()],
+                         tiebreak=True)
+    merged = untouched.select(*columns).unionByName(ranked.select(*columns))
     staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
     writer = merged.write.mode("errorifexists")
     if partition is not None:
