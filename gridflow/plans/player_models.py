@@ -63,7 +63,10 @@ def _train_rows(features: DataFrame, label: str, holdout_season: int) -> DataFra
 
 
 def _split(holdout_season: int) -> Column:
-    return F.when(F.col("season") >= holdout_season, "test").otherwise("train").alias("split")
+    """'test' from the holdout season on, 'train' before it, null without a season."""
+    season = F.col("season")
+    return F.when(season >= holdout_season, "test").when(season < holdout_season, "train") \
+        .alias("split")
 
 
 def fit_yardage(features: DataFrame, holdout_season: int | None = None,
