@@ -117,3 +117,32 @@ def test_backfill_rerun_converges(spark, data_root, scratch):
     assert set(second.values()) == {"ok"}
     assert counts == first
     assert {n: store.read_table(spark, scratch, jobs.FEEDS[n].table).count() for n in first} == counts
+
+
+def test_season_filter_reaches_the_scan(spark, data_root):
+    from gridflow.plans.feeds import build_feed
+
+    df = build_feed(spark, f"{data_root}/sf0.001", "player_game_box_scores", seasons=[2024])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scan) == 1 and "EqualTo(season,2024)" in scan[0].split("PushedFilters")[1]
+
+
+def test_small_batch_merge_streams_the_stored_season_without_a_shuffle(spark, scratch):
+    t = "snap_count"
+    schema = "game_id string, pfr_player_id string, season bigint, offense_pct double"
+    stored = [(f"2024_{w:02d}_A_B", f"p{i}", 2024, 0.5) for w in range(1, 5) for i in range(20)]
+    store.upsert(spark, scratch, t, spark.createDataFrame(stored, schema))
+    batch = store.conform(spark.createDataFrame([("2024_05_A_B", "p1", 2024, 0.7)], schema), t) \
+        .withColumn(store.PARTITION, F.lit(2024).cast("long"))
+    current = store.read_table(spark, scratch, t, with_partition=True)
+    columns = list(current.columns)
+    merged = store.merge_rows(current, batch, ("pfr_player_id", "game_id", store.PARTITION),
+                              columns, batch_rows=1)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in lines[anti]
+    # the stored rows feed the anti join straight from the scan
+    assert "FileScan parquet" in lines[anti + 1] and "Exchange" not in lines[anti + 1]
+    assert merged.count() == len(stored) + 1
