@@ -14,8 +14,10 @@ from pyspark.sql import SparkSession
 # clock, AQE for runtime coalescing and skew splitting, and dynamic partition
 # overwrite so an upsert replaces only the seasons it touched. Streaming state
 # lives in RocksDB, off the JVM heap, since a maintained rollup holds one state
-# row per key it has ever seen.
+# row per key it has ever seen. FAIR scheduling lets the jobs of feeds loaded at
+# once share the executors instead of queueing behind one another.
 RECOMMENDED_CONF = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
