@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+#: Columns of answers: ``found`` places, and for runs of places how many follow one another.
+ANSWERS = "slice long, ids binary, firsts binary, found binary, lengths binary"
 #: Bytes of text handled at once in a task.
 SLICE_BYTES = 8 << 20
 #: Values that a group should hold, so that a task can sort them in memory.
@@ -43,6 +45,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
+def dump(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes, all first bytes before all second ones, so that zeros compress."""
+    numbers = np.ascontiguousarray(numbers)
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def load(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """What ``dump`` was given."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def later(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether each value also occurs with a smaller id."""
     order = np.argsort(values)
@@ -81,9 +95,8 @@ def pack(number: int, ids: np.ndarray, firsts: np.ndarray, marks: np.ndarray, va
         of = order[low:high]
         docs = np.unique(np.searchsorted(firsts, marks[of], "right") - 1)
         send = of[sent[of]]
-        rows.append((int(groups[low]), number, ids[docs].tobytes(), firsts[docs].tobytes(),
-                     np.diff(marks[send], prepend=0).astype("<u4").tobytes(), values[send].tobytes(),
-                     marks[of[found[of]]].astype("<u4").tobytes()))
+        rows.append((int(groups[low]), number, dump(ids[docs]), dump(firsts[docs]), dump(np.diff(marks[send], prepend=0)),
+                     values[send].tobytes(), dump(marks[of[found[of]]])))
     columns = list(zip(*rows)) or [[]] * 7
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.binary()] * 5)],
@@ -96,44 +109,46 @@ def compare(packed: DataFrame, rule: Callable[[np.ndarray, np.ndarray], np.ndarr
     def settle(table: pa.Table) -> pa.Table:
         marks, ids, values = [], [], []
         for row in table.select(["ids", "firsts", "marks", "values"]).to_pylist():
-            at = np.cumsum(np.frombuffer(row["marks"], "<u4"), dtype=np.int64)
-            docs = np.searchsorted(np.frombuffer(row["firsts"], np.int64), at, "right") - 1
+            at = np.cumsum(load(row["marks"]))
+            docs = np.searchsorted(load(row["firsts"]), at, "right") - 1
             marks.append(at)
-            ids.append(np.frombuffer(row["ids"], np.int64)[docs])
+            ids.append(load(row["ids"])[docs])
             values.append(np.frombuffer(row["values"], np.uint64))
         found = rule(np.concatenate(values), np.concatenate(ids))
         cuts = np.cumsum([len(x) for x in marks])[:-1]
-        now = [m[f].astype("<u4").tobytes() + known.as_py()
-               for m, f, known in zip(marks, np.split(found, cuts), table["found"])]
+        now = [dump(np.r_[m[f], load(known.as_py())]) for m, f, known in zip(marks, np.split(found, cuts), table["found"])]
         return pa.table({"slice": table["slice"], "ids": table["ids"], "firsts": table["firsts"],
-                         "found": pa.array(now, pa.binary())})
+                         "found": pa.array(now, pa.binary()), "lengths": pa.nulls(len(now), pa.binary())})
 
-    return packed.groupBy("part").applyInArrow(settle, "slice long, ids binary, firsts binary, found binary")
+    return packed.groupBy("part").applyInArrow(settle, ANSWERS)
 
 
 def by_document(answers: DataFrame, width: int = 1) -> DataFrame:
-    """``id, starts, ends, n``: the runs of places covered by found ones, each ``width`` long.
+    """``id, starts, ends, n``: the runs covered by found places, each place ``width`` long.
 
-    Places count from the document's first. ``n`` is the number of found places.
+    Places count from the document's first. ``n`` is the number of found places. With a
+    ``width`` of 0 nothing joins, and ``starts`` lists the found places.
     """
 
     def gather(table: pa.Table) -> pa.Table:
-        ids = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["ids"]])
-        firsts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["firsts"]])
+        ids, firsts, found = (np.concatenate([load(x.as_py()) for x in table[c]]) for c in ("ids", "firsts", "found"))
+        lengths = np.concatenate([load(n.as_py()) if n.is_valid else np.ones(len(x.as_py()) // 8, np.int64)
+                                  for n, x in zip(table["lengths"], table["found"])])
         firsts, at = np.unique(firsts, return_index=True)
         ids = ids[at]
-        found = np.unique(np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["found"]])).astype(np.int64)
+        order = np.lexsort((-lengths, found))
+        found, lasts = found[order], np.maximum.accumulate((found + lengths)[order])
+        new = np.maximum(lasts - np.maximum(found, np.r_[0, lasts[:-1]][: len(found)]), 0)
+        found, lasts, new = (x[new > 0] for x in (found, lasts, new))
         docs = np.searchsorted(firsts, found, "right") - 1
-        if not len(found):
-            return pa.table({"id": pa.array([], pa.int64()), "starts": pa.array([], pa.list_(pa.int64())),
-                             "ends": pa.array([], pa.list_(pa.int64())), "n": pa.array([], pa.int64())})
-        begins = np.flatnonzero(np.r_[True, (np.diff(found) > width) | (np.diff(docs) > 0)])
-        ends = found[np.r_[begins[1:] - 1, len(found) - 1]] + width
+        ends = lasts - 1 + width
+        begins = np.flatnonzero(np.r_[True, (found[1:] > ends[:-1]) | (docs[1:] > docs[:-1]) | (width == 0)][: len(found)])
+        ends = ends[np.r_[begins[1:], len(found)][: len(begins)] - 1]
         runs = docs[begins]
-        have, first, n = np.unique(runs, return_index=True, return_counts=True)
+        have, first = np.unique(runs, return_index=True)
         offsets = pa.array(np.r_[first, len(runs)], pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(x - firsts[runs])) for x in (found[begins], ends)]
-        return pa.table({"id": ids[have], "starts": lists[0], "ends": lists[1],
-                         "n": np.bincount(docs, minlength=len(firsts))[have].astype(np.int64)})
+        starts, ends = (pa.ListArray.from_arrays(offsets, pa.array(x - firsts[runs])) for x in (found[begins], ends))
+        n = np.bincount(docs, new, len(firsts)).astype(np.int64)[have]
+        return pa.table({"id": ids[have], "starts": starts, "ends": ends, "n": n})
 
     return answers.groupBy("slice").applyInArrow(gather, "id long, starts array<long>, ends array<long>, n long")

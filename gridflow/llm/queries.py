@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import packing, secrets, substring_dedup, warc
+from gridflow.llm import packing, secrets, substring_dedup, suffix_dedup, warc
 from gridflow.session import fresh_dir
 
 
@@ -67,3 +67,10 @@ def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> Dat
     docs = _table(spark, sf_dir, "documents")
     kept = substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(docs))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop every byte that lies in a string of 200 bytes which occurs more than once."""
+    docs = _table(spark, sf_dir, "documents")
+    kept = suffix_dedup.remove_strings(docs, suffix_dedup.repeated_strings(docs))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
