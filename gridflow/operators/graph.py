@@ -1,15 +1,11 @@
-"""Connected components of a two-sided id graph by label propagation.
+"""Connected components of graphs of any size and shape.
 
-Nodes are ids of two kinds (left and right, separate namespaces); every row
-holding both ids is an edge. Each right node starts labelled with its own id;
-each round gives every left node the smallest label of its right neighbours,
-then every right node the smallest label of its left neighbours (or keeps its
-own). Rounds repeat until no label changes, which takes about the component
-diameter in rounds. Every round is two grouped joins with map-side minimum,
-and its result is checkpointed to the shared folder so the lineage stays one
-round deep however many rounds run.
-
-A left node with no edge forms its own component, labelled by its own id.
+Edges are rewritten in alternating passes that tie every node to the smallest node it can
+see (large stars over all neighbours, then small stars over smaller ones), until each
+component is one star around its smallest node. The number of passes grows with the
+logarithm of a chain's length, not with the length, and there is no limit on it. Each pass
+groups with map-side minima and is checkpointed to the shared folder, so the lineage stays
+one pass deep and lost executors cost one pass.
 """
 
 from __future__ import annotations
@@ -20,46 +16,51 @@ from pyspark.sql import functions as F
 from gridflow.session import ensure_checkpoint_dir
 
 
-def id_components(edges: DataFrame, left_nodes: DataFrame, left: str, right: str,
-                  left_kind: str, right_kind: str, max_rounds: int = 100) -> DataFrame:
-    """``kind, id, component, component_size`` for every node.
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    ``edges`` has columns ``left`` and ``right`` (both non-null); ``left_nodes``
-    has column ``left`` and lists every left id, with or without an edge. The
-    component label is the smallest right id in the component, or the left id
-    of an isolated left node.
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``node, component`` of every node on an edge; a component is named by its smallest node.
+
+    Both columns have the same type. Edges with a null end are ignored; a node whose only
+    edges lead to itself has no row. Direction and repetition of edges do not matter.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct() \
-        .checkpoint(eager=True)
-    labels = e.select(F.col("r").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        left_label = e.join(labels.withColumnRenamed("node", "r"), "r") \
-            .groupBy("l").agg(F.min("label").alias("llabel"))
-        pulled = e.join(left_label, "l").groupBy("r").agg(F.min("llabel").alias("cand"))
-        updated = labels.join(pulled.withColumnRenamed("r", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-            (F.col("cand") < F.col("label")).alias("__changed")).checkpoint(eager=True)
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
-        if not changed:
+    ensure_checkpoint_dir(edges.sparkSession)
+    u, v = F.col(left), F.col(right)
+    edges = edges.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct().checkpoint()
+    state = _state(edges)
+    while state[0]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u")
+        edges = small.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+            .unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        before, state = state, _state(edges)
+        if before == state:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+        .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
-    right_rows = labels.select(F.lit(right_kind).alias("kind"), F.col("node").alias("id"),
-                               F.col("label").alias("component"), F.lit(True).alias("__by_right"))
-    left_label = e.join(labels.withColumnRenamed("node", "r"), "r") \
-        .groupBy("l").agg(F.min("label").alias("component"))
-    all_left = left_nodes.select(F.col(left).alias("l")).where(F.col("l").isNotNull()).distinct()
-    left_rows = all_left.join(left_label, "l", "left").select(
-        F.lit(left_kind).alias("kind"), F.col("l").alias("id"),
-        F.coalesce("component", "l").alias("component"),
-        F.col("component").isNotNull().alias("__by_right"))
-    nodes = right_rows.unionByName(left_rows)
-    # A label from the right namespace and one from the left never name the same component.
-    sizes = nodes.groupBy("__by_right", "component").agg(F.count(F.lit(1)).alias("component_size"))
-    return nodes.join(sizes, ["__by_right", "component"]) \
-        .select("kind", "id", "component", "component_size")
+
+def id_components(edges: DataFrame, left_nodes: DataFrame, left: str, right: str,
+                  left_kind: str, right_kind: str) -> DataFrame:
+    """``kind, id, component, component_size`` for every node of a two-sided id graph.
+
+    ``edges`` has columns ``left`` and ``right`` (both non-null), whose ids are separate
+    namespaces; ``left_nodes`` has column ``left`` and lists every left id, with or without
+    an edge. The component label is the smallest right id in the component, or the left id
+    of an isolated left node.
+    """
+    # Right ids sort before left ones, so each component is named by its smallest right id.
+    node = lambda side, column: F.struct(F.lit(side).alias("side"), F.col(column).cast("string").alias("id"))
+    linked = connected_components(edges.select(node(1, left).alias("l"), node(0, right).alias("r")), "l", "r")
+    alone = left_nodes.where(F.col(left).isNotNull()).select(node(1, left).alias("node")).distinct() \
+        .join(linked, "node", "left_anti").select("node", F.col("node").alias("component"))
+    nodes = linked.unionByName(alone)
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("component_size"))
+    return nodes.join(sizes, "component").select(
+        F.when(F.col("node.side") == 0, right_kind).otherwise(left_kind).alias("kind"),
+        F.col("node.id").alias("id"), F.col("component.id").alias("component"), "component_size")
