@@ -20,6 +20,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that part words when punctuation does too: all of ASCII but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -72,7 +74,7 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> list[int]:
+def _cuts(data: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> list[int]:
     """Positions that split the bytes into blocks without splitting a word."""
     cuts = [0]
     while cuts[-1] < len(data):
@@ -81,24 +83,26 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> list[int]:
             cuts.append(len(data))
             break
         row_end = int(offsets[np.searchsorted(offsets, at)])
-        while at < row_end and not (near := _SPACE[data[at : min(at + 4096, row_end)]]).any():
+        while at < row_end and not (near := space[data[at : min(at + 4096, row_end)]]).any():
             at += 4096
         cuts.append(min(row_end, at + int(near.argmax())) if at < row_end else row_end)
     return cuts
 
 
-def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, ...]:
+def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+          space: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
     """The words of all rows: their hashes, starts and ends, and each row's first word.
 
     ``first`` has one value more than there are rows, so that row ``i`` has the words
     ``first[i]:first[i + 1]``. With ``fold_case`` A-Z hash like a-z.
+    ``space`` says for each byte value whether it parts words.
     """
     hashes, starts, ends = [], [], []
-    cuts = _cuts(data, offsets)
+    cuts = _cuts(data, offsets, space)
     for low, high in zip(cuts, cuts[1:]):
         block = data[low:high]
         inside = np.zeros(len(block) + 2, bool)
-        inside[1:-1] = ~_SPACE[block]
+        inside[1:-1] = ~space[block]
         edges = np.zeros(len(block) + 1, bool)
         rows = offsets[np.searchsorted(offsets, low) : np.searchsorted(offsets, high, "right")] - low
         edges[rows] = True

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.llm import packing, secrets, substring_dedup, suffix_dedup, warc
+from gridflow.llm import (
+    decontamination, jaccard_join, packing, secrets, substring_dedup, suffix_dedup, toxicity, vector_dedup, warc,
+)
 from gridflow.session import fresh_dir
 
 
@@ -74,3 +76,26 @@ def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> Data
     docs = _table(spark, sf_dir, "documents")
     kept = suffix_dedup.remove_strings(docs, suffix_dedup.repeated_strings(docs))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_join.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the ids is never learned from."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the documents that contain a benchmark item."""
+    return decontamination.contained_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.9 or more and keep one of each group."""
+    return vector_dedup.near_duplicates(_table(spark, sf_dir, "embeddings"))
