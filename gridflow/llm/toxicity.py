@@ -124,7 +124,9 @@ def train(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, buckets: int
     if len(np.unique(labels)) < 2:
         return model
     model.out[:] = rng.normal(0, 0.3, len(model.out))
-    ids, first = word_buckets(texts, buckets)
+    parts = [word_buckets(texts.slice(at, 200), buckets) for at in range(0, len(texts), 200)]
+    ids = np.concatenate([x for x, _ in parts])
+    first = np.r_[0, np.cumsum(np.concatenate([np.diff(x) for _, x in parts]))]
     parameters = [model.words, *model.filters, model.bias, model.out, model.prior]
     means, squares, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
     epochs = max(epochs, -(-least_steps * batch // len(labels)))
