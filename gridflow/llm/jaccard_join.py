@@ -108,7 +108,10 @@ def _candidates(source: DataFrame, sets: DataFrame, width: int, percent: int) ->
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, id, n``: each set's rarest shingles, as many as linked sets must share one of."""
+    """``shingle, id, n, rest``: each set's rarest shingles, as many as linked sets must share one of.
+
+    ``rest`` is the number of the set's shingles from this one on.
+    """
     bucket = F.pmod("shingle", F.lit(_BUCKETS))
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.cast("int").alias("bucket")).agg(F.count("*").alias("n"))
     # The order of shingles may be any, if all sets use the same. Frequent ones come last by
@@ -120,18 +123,19 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, ids, sizes = [], [], []
+            shingles, ids, sizes, rests = [], [], [], []
             for key, own in zip(batch["id"].to_pylist(), batch["shingles"]):
                 own = own.values.to_numpy()
                 n = len(own) - -(-len(own) * percent // 100) + 1
                 shingles.append(own[np.lexsort((own, order[own % _BUCKETS]))[:n]])
                 ids.append(np.full(n, key))
                 sizes.append(np.full(n, len(own)))
+                rests.append(len(own) - np.arange(n))
             if shingles:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (shingles, ids, sizes)],
-                                                 ["shingle", "id", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (shingles, ids, sizes, rests)],
+                                                 ["shingle", "id", "n", "rest"])
 
-    return sets.mapInArrow(choose, "shingle long, id long, n long")
+    return sets.mapInArrow(choose, "shingle long, id long, n long, rest long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,10 +175,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
         if lists.isEmpty():
             break
         pivots = lists.groupBy("shingle", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")) \
-            .agg(F.min(F.struct("id", "component", "n")).alias("pivot")).select("shingle", "pivot.*")
-        other = pivots.select("shingle", F.col("id").alias("q"), F.col("component").alias("c"), F.col("n").alias("m"))
+            .agg(F.min(F.struct("id", "component", "n", "rest")).alias("pivot")).select("shingle", "pivot.*")
+        # At the first shingle that two sets share, what they can still have in common is the
+        # shorter rest. Later shingles of the pair may be skipped by position, this one never is.
+        other = pivots.select("shingle", F.col("id").alias("q"), F.col("component").alias("c"), F.col("n").alias("m"),
+                              F.col("rest").alias("other_rest"))
         pairs = lists.join(other, "shingle").where(F.col("component") != F.col("c")) \
-            .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")) \
+            .where((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("m"))) \
             .select(F.greatest("id", "q").alias("p"), F.least("id", "q").alias("q")).distinct()
         links = _linked(pairs, sets, percent)
         own = lambda key: members.select(F.col("id").alias(key), F.col("component").alias(f"component_{key}"))
