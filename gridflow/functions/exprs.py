@@ -98,11 +98,11 @@ def season_from_game_id(c: str | Column = "game_id") -> Column:
 
 
 def iso_datetime(c: str | Column, zoned: bool = False) -> Column:
-    """Timestamp as ISO 8601 text; fractional seconds only when non-zero."""
+    """Timestamp as ISO 8601 text; six digits of fractional seconds, only when non-zero."""
     c = col_of(c)
     base = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.date_format(c, "SSSSSS")
-    frac = F.when(micros != "000000", F.concat(F.lit("."), F.regexp_replace(micros, "0+$", ""))) \
+    frac = F.when(micros != "000000", F.concat(F.lit("."), micros)) \
         .otherwise(F.lit(""))
     text = F.concat(base, frac)
     if zoned:

@@ -62,13 +62,13 @@ def _unpivot_one_row(row_df: DataFrame, names: Sequence[str], fields: Sequence[s
 
 
 def null_fractions(table: str, df: DataFrame) -> DataFrame:
-    """``table_name, column_name, null_fraction`` for every column (one pass)."""
+    """``table_name, column_name, null_fraction`` for every column (one pass); an empty table misses nothing."""
     fields = _fields(df)
     row = df.agg(F.count(F.lit(1)).alias("__rows"), *[
         F.struct(F.count_if(is_missing(F.col(f"`{f.name}`"), f.dataType)).alias("missing"))
         .alias(f"c{i}") for i, f in enumerate(fields)])
     entries = [F.struct(F.lit(f.name).alias("column_name"),
-                        (F.col(f"c{i}.missing") / F.col("__rows")).alias("null_fraction"))
+                        F.coalesce(F.try_divide(f"c{i}.missing", "__rows"), F.lit(0.0)).alias("null_fraction"))
                for i, f in enumerate(fields)]
     return row.select(F.lit(table).alias("table_name"), F.inline(F.array(*entries)))
 

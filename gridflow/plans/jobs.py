@@ -128,7 +128,9 @@ def load_and_read(spark: SparkSession, root: str, name: str, warehouse: str | No
     warehouse = warehouse or fresh_dir(spark, "warehouse")
     create_tables(spark, warehouse, [FEEDS[name].table])
     load_feed(spark, root, warehouse, name, seasons)
-    return stored_feed(spark, warehouse, name, output_columns(name))
+    stored = stored_feed(spark, warehouse, name, output_columns(name))
+    order = [F.col(c).asc_nulls_last() for c in FEEDS[name].sort]
+    return stored.orderBy(*order) if order else stored
 
 
 def team_game_schedule(spark: SparkSession, root: str) -> DataFrame:

@@ -64,12 +64,16 @@ FEATURES = [f"diff_{m}" for m in FORM_METRICS] + ["home_has_form", "away_has_for
 
 
 def fit_and_score(features: DataFrame, holdout_season: int | None = None) -> DataFrame:
-    """Train on decided games before the holdout season; score every game."""
+    """Train on decided games before the holdout season; score every game.
+
+    Without an earlier season the model learns from all decided games, and none is marked as test.
+    """
+    first, last = features.where(F.col("home_won").isNotNull()).agg(F.min("season"), F.max("season")).first()
     if holdout_season is None:
         holdout_season = features.agg(F.max("season")).first()[0]
+    if first is not None and first >= holdout_season:
+        holdout_season = features.agg(F.max("season")).first()[0] + 1
     train = features.where(F.col("home_won").isNotNull() & (F.col("season") < holdout_season))
-    if train.isEmpty():
-        train = features.where(F.col("home_won").isNotNull())
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="home_won", regParam=0.01,

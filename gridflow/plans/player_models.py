@@ -49,17 +49,14 @@ def player_game_features(box: DataFrame) -> DataFrame:
 
 
 def _holdout(features: DataFrame, holdout_season: int | None) -> int:
-    if holdout_season is not None:
-        return holdout_season
-    return features.agg(F.max("season")).first()[0]
+    """The first season kept for testing; past the last one if there is none earlier to learn from."""
+    first, last = features.agg(F.min("season"), F.max("season")).first()
+    season = last if holdout_season is None else holdout_season
+    return season if first is None or first < season else last + 1
 
 
 def _train_rows(features: DataFrame, label: str, holdout_season: int) -> DataFrame:
-    train = features.where(F.col(label).isNotNull() & (F.col("season") < holdout_season))
-    if train.isEmpty():
-        # A single season: fit on it, the split column then marks every game as test.
-        train = features.where(F.col(label).isNotNull())
-    return train
+    return features.where(F.col(label).isNotNull() & (F.col("season") < holdout_season))
 
 
 def _split(holdout_season: int) -> Column:

@@ -33,18 +33,19 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "gridflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
                   driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings.
 
     ``driver_memory`` only matters for local sessions, where the driver JVM also
-    runs every task.
+    runs every task. Clusters keep their own number of shuffle partitions unless one is given.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     if master.startswith("local"):
         conf["spark.driver.memory"] = driver_memory
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from gridflow.functions.exprs import FLOAT_TYPES, iso_datetime
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "header": "true", "quote": '"', "escape": '"'}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -32,16 +33,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_csv_sample(df: DataFrame, path: str, size: int = 1000) -> int:
     """Write up to ``size`` rows (any rows) as one CSV file with a header; returns rows written.
 
-    ``limit`` stops each partition after ``size`` rows, so the sample costs a
-    bounded read however large the table is.
+    ``take`` reads partitions only until it has ``size`` rows, and no task gathers rows
+    from all of them, however large the table is.
     """
-    write_csv(df.limit(size).coalesce(1), path)
+    write_csv(df.sparkSession.createDataFrame(df.take(size), df.schema).coalesce(1), path)
     return read_csv_sample(df.sparkSession, path).count()
 
 
 def read_csv_sample(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder back with a header and inferred column types."""
-    return spark.read.options(inferSchema="true", **CSV_OPTIONS).csv(path)
+    return spark.read.options(inferSchema="true", multiLine="true", **CSV_OPTIONS).csv(path)
 
 
 # ---------------------------------------------------------------------------

@@ -24,7 +24,7 @@ def test_json_records_explicit_nulls_and_iso_times(spark):
     assert recs[0]["x"] is None and recs[0]["t"] == "2024-01-02T03:04:05"
     assert recs[0]["name"] == 'Zoë "Z"'
     assert recs[1]["n"] is None and recs[1]["name"] is None
-    assert recs[1]["t"] == "2024-01-02T03:04:05.12"
+    assert recs[1]["t"] == "2024-01-02T03:04:05.120000"
 
 
 def test_feed_json_records_round_trip(spark, data_root):

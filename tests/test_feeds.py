@@ -170,3 +170,11 @@ def test_box_scores_filter_drop_and_total_tds(spark, data_root):
         assert r["total_tds"] == expect
         for c in ("passing_epa", "racr", "wopr"):
             assert r[c] is None or not math.isnan(r[c])
+
+
+def test_weekly_player_feeds_are_ordered(spark, data_root):
+    from gridflow.plans import jobs
+
+    for feed, player in ((jobs.player_week_tracking, "gsis_id"), (jobs.player_game_advanced_stats, "pfr_player_id")):
+        keys = [tuple(r) for r in feed(spark, f"{data_root}/sf0.001").select("season", "week", player).collect()]
+        assert keys and keys == sorted(keys)

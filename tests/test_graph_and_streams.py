@@ -141,3 +141,12 @@ def test_refresh_on_arrival_equals_backfill_and_handles_only_new_files(spark, da
     for name in chosen:
         table = feeds.FEEDS[name].table
         assert rows(warehouse, table) == rows(expect_wh, table), name
+
+
+def test_a_long_chain_is_one_component(spark):
+    from gridflow.operators.graph import connected_components
+
+    chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    found = connected_components(chain, "a", "b")
+    assert found.count() == 1001
+    assert [r["component"] for r in found.select("component").distinct().collect()] == [0]

@@ -125,3 +125,18 @@ def test_samples_written_and_read_back(spark, data_root, scratch):
     back = profiles.csv_sample_readback(spark, root, scratch).collect()
     assert {r["feed"] for r in back} == set(written)
     assert all(r["rows"] == written[r["feed"]] for r in back)
+
+
+def test_an_empty_table_misses_nothing(spark):
+    from gridflow.operators.profile import null_fractions
+
+    empty = spark.createDataFrame([], "a long, b string")
+    assert [r["null_fraction"] for r in null_fractions("t", empty).collect()] == [0.0, 0.0]
+
+
+def test_samples_keep_spaces_and_line_ends(spark, tmp_path):
+    from gridflow.sources.sinks import read_csv_sample, write_csv_sample
+
+    rows = [(" padded ", 1), ("two\nlines", 2)]
+    assert write_csv_sample(spark.createDataFrame(rows, "t string, n int"), str(tmp_path / "s"), 10) == 2
+    assert sorted(tuple(r) for r in read_csv_sample(spark, str(tmp_path / "s")).collect()) == rows
