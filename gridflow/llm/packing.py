@@ -39,7 +39,7 @@ class WordIds(dict):
     words recur; when the memory is full it starts anew.
     """
 
-    def __init__(self, tokenizer: str, size: int = 200_000):
+    def __init__(self, tokenizer: str, size: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -48,8 +48,13 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.size:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+        # Letters are tokenised apart from punctuation and in lower case, so a word's forms share their ids.
+        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            found = self[word.lower()]
+        else:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) < 100:
             self[word] = found
         return found
@@ -62,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, piece, start, length, ids_crc32`` of each document's pieces.
 
-    The tokenizer must drop white space and split at it. Its file is read here and sent
+    The tokenizer must drop white space and fold case, and part words at white space and punctuation. Its file is read here and sent
     with the tasks, so executors need no copy.
     """
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
