@@ -21,6 +21,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -39,7 +40,7 @@ class WordIds(dict):
     words recur; when the memory is full it starts anew.
     """
 
-    def __init__(self, tokenizer: str, size: int = 500_000):
+    def __init__(self, tokenizer: str, size: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -63,6 +64,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The memory of a worker process, which later tasks find filled."""
+    return WordIds(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_token: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, piece, start, length, ids_crc32`` of each document's pieces.
@@ -75,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordIds(tokenizer)
+        memory = word_ids(tokenizer)
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
