@@ -7,25 +7,30 @@ rewrites only the season it touched. Dimensions are small and unpartitioned.
 
 The upsert inserts new keys, overwrites the supplied columns of existing keys
 (a supplied NULL overwrites, an omitted column keeps its stored value) and never
-deletes. It merges the touched partitions with a presence marker, writes the
-result to a staging folder and then swaps those partitions in with dynamic
-partition overwrite. A stop between the two writes leaves the table as it was
-or with the new partitions in place; rerunning converges to the same table.
+deletes. Each upsert writes the seasons it touched, merged, to a new folder
+``_version=<number>``, and readers take each season from its newest finished
+version. So a write that stops half-way leaves the table as it was, a rerun
+converges, and a DataFrame read before an upsert stays valid. Superseded folders
+stay until their owner removes them: ``current_folders`` names those in use. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridflow.functions.exprs import season_from_game_id
+from gridflow.operators.dedupe import keep_latest
 from gridflow.session import list_dir, path_exists, remove_own_dir
 
 PARTITION = "_season"
+VERSION = "_version"
 
 # Declared schemas of the stored tables, in declaration order.
 DECLARED_DDL = {
@@ -237,11 +242,73 @@ def _physical_schema(table: str) -> T.StructType:
     return schema
 
 
-def _write(df: DataFrame, path: str, table: str, mode: str) -> None:
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if partition_expr(table) is not None:
+# ---------------------------------------------------------------------------
+# Versions
+# ---------------------------------------------------------------------------
+
+
+def current_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder with each season's rows, by its name; the name is empty for unpartitioned tables.
+
+    Versions whose write was stopped have no ``_SUCCESS`` marker and are passed over.
+    """
+    folders = {}
+    for version in list_dir(spark, path):
+        if not version.startswith(f"{VERSION}="):
+            continue
+        names = list_dir(spark, f"{path}/{version}")
+        if "_SUCCESS" not in names:
+            continue
+        seasons = [n for n in names if n.startswith(f"{PARTITION}=")]
+        if seasons:
+            folders.update({n: f"{path}/{version}/{n}" for n in seasons})
+        elif any(n.endswith(".parquet") for n in names):
+            folders[""] = f"{path}/{version}"
+    return folders
+
+
+def _read_folders(spark: SparkSession, path: str, folders: dict[str, str],
+                  schema: T.StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders.values()) \
+        .select(*[F.col(f"`{c}`") for c in schema.names])
+
+
+def _write_version(df: DataFrame, path: str) -> None:
+    """Write the next version; it counts from the moment Spark adds its ``_SUCCESS`` marker."""
+    taken = [int(n.split("=")[1]) for n in list_dir(df.sparkSession, path)
+             if n.startswith(f"{VERSION}=")]
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if PARTITION in df.columns:
         writer = writer.partitionBy(PARTITION)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{VERSION}={max(taken, default=0) + 1:010d}")
+
+
+@contextmanager
+def _computed_once(batch: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The batch written beside the table's versions, so that a merge can read it several times."""
+    spark = batch.sparkSession
+    staging = f"{path}/batch-{uuid.uuid4().hex[:12]}"
+    try:
+        batch.write.parquet(staging)
+        yield spark.read.schema(batch.schema).parquet(staging)
+    finally:
+        remove_own_dir(spark, staging)
+
+
+def _touched(batch: DataFrame, folders: dict[str, str]) -> dict[str, str]:
+    """The stored folders of the seasons that the batch has rows of."""
+    if PARTITION not in batch.columns:
+        return folders
+    seasons = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+    names = {f"{PARTITION}={'__HIVE_DEFAULT_PARTITION__' if s is None else s}" for s in seasons}
+    return {name: folder for name, folder in folders.items() if name in names}
+
+
+# ---------------------------------------------------------------------------
+# Typed tables
+# ---------------------------------------------------------------------------
 
 
 def create_table(spark: SparkSession, warehouse: str, table: str) -> bool:
@@ -249,8 +316,7 @@ def create_table(spark: SparkSession, warehouse: str, table: str) -> bool:
     path = table_path(warehouse, table)
     if path_exists(spark, path):
         return False
-    empty = spark.createDataFrame([], _physical_schema(table))
-    _write(empty, path, table, "errorifexists")
+    _write_version(spark.createDataFrame([], _physical_schema(table)), path)
     return True
 
 
@@ -261,10 +327,9 @@ def create_tables(spark: SparkSession, warehouse: str, tables: Sequence[str] | N
 def read_table(spark: SparkSession, warehouse: str, table: str,
                with_partition: bool = False) -> DataFrame:
     """Read a stored table with its declared types; unfilled columns read as NULL."""
-    df = spark.read.schema(_physical_schema(table)).parquet(table_path(warehouse, table))
-    if not with_partition and PARTITION in df.columns:
-        df = df.drop(PARTITION)
-    return df
+    path = table_path(warehouse, table)
+    df = _read_folders(spark, path, current_folders(spark, path), _physical_schema(table))
+    return df if with_partition else df.drop(PARTITION)
 
 
 def conform(batch: DataFrame, table: str) -> DataFrame:
@@ -277,20 +342,10 @@ def conform(batch: DataFrame, table: str) -> DataFrame:
     return batch.select(*[F.col(c).cast(types[c]).alias(c) for c in batch.columns])
 
 
-# Largest batch (rows) whose keys a merge broadcasts; a key row is a few short values.
-BROADCAST_KEY_ROWS = 500_000
-
-
-def split_by_batch_keys(current: DataFrame, batch: DataFrame, key: Sequence[str],
-                        batch_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Stored rows whose key the batch lacks, and those it holds (null-safe keys).
-
-    The batch's keys are broadcast when ``batch_rows`` is counted and under
-    ``BROADCAST_KEY_ROWS``, so the stored rows are split without a shuffle.
-    """
+def split_by_batch_keys(current: DataFrame, batch: DataFrame,
+                        key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key the batch lacks, and those it holds (null-safe keys)."""
     keys = batch.select(*[F.col(f"`{k}`") for k in key])
-    if batch_rows is not None and batch_rows <= BROADCAST_KEY_ROWS:
-        keys = F.broadcast(keys)
     cond = current[f"`{key[0]}`"].eqNullSafe(keys[f"`{key[0]}`"])
     for k in key[1:]:
         cond = cond & current[f"`{k}`"].eqNullSafe(keys[f"`{k}`"])
@@ -298,19 +353,17 @@ def split_by_batch_keys(current: DataFrame, batch: DataFrame, key: Sequence[str]
 
 
 def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
-               columns: Sequence[str], batch_rows: int | None = None) -> DataFrame:
+               columns: Sequence[str]) -> DataFrame:
     """Full outer merge on the key: batch values win for the columns it supplies.
 
     Stored rows whose key the batch does not hold pass through a left-anti join
     with the batch's keys; only the stored rows it does hold meet the batch in
-    the full outer join. A weekly batch is small next to its stored season: when
-    its counted ``batch_rows`` is under ``BROADCAST_KEY_ROWS`` its keys are
-    broadcast and the stored season streams through without a shuffle; past
-    that (or uncounted) Spark picks the join from its size estimates and
-    shuffles. Keys compare null-safely.
+    the full outer join. A weekly batch is small next to its stored season: read
+    from files, its size is known, so Spark broadcasts the keys of a small batch
+    and the stored season streams through without a shuffle. Keys compare null-safely.
     """
     marker = "__in_batch"
-    untouched, hit = split_by_batch_keys(current, batch, key, batch_rows)
+    untouched, hit = split_by_batch_keys(current, batch, key)
     untouched = untouched.select(*[F.col(f"`{c}`") for c in columns])
     old = hit.alias("o")
     new = batch.withColumn(marker, F.lit(True)).alias("n")
@@ -342,59 +395,28 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
     create_table(spark, warehouse, table)
     batch = conform(batch, table)
     part = partition_expr(table)
-    path = table_path(warehouse, table)
-    columns = list(_physical_schema(table).names)
     if part is not None:
-        batch = batch.withColumn(PARTITION, part)
-        key_with_part = key + (PARTITION,)
-    else:
-        key_with_part = key
-    current = read_table(spark, warehouse, table, with_partition=True)
-    stored = [n for n in list_dir(spark, path) if not n.startswith(("_", "."))
-              or n.startswith(f"{PARTITION}=")]
-    if part is not None and not stored:
-        # A table with no stored partition: nothing can match, and there is no
-        # need to find the touched seasons first.
-        nothing_stored = True
-    elif part is not None:
-        # Only the partitions the batch touches are read, merged and rewritten.
-        # The distinct partition values are seasons: a handful of rows.
-        per_season = batch.groupBy(PARTITION).count().collect()
-        touched = [r[0] for r in per_season]
-        batch_rows = sum(r[1] for r in per_season)
-        if not touched:
-            return
-        cond = F.col(PARTITION).isin([t for t in touched if t is not None])
-        if any(t is None for t in touched):
-            cond = cond | F.col(PARTITION).isNull()
-        current = current.where(cond)
-        folders = {f"{PARTITION}={'__HIVE_DEFAULT_PARTITION__' if t is None else t}"
-                   for t in touched}
-        nothing_stored = not folders & set(stored)
-    else:
-        batch_rows = batch.count()
-        if not batch_rows:
-            return
-        # A created but never loaded table holds one empty schema file.
-        nothing_stored = not stored or current.isEmpty()
-    if nothing_stored:
-        # No stored row can match: write the batch as it is, without a merge
-        # shuffle and straight into the table. The write reads nothing from the
-        # table, and dynamic partition overwrite replaces only the (empty)
-        # partitions the batch touches, committing them when the job succeeds.
-        supplied = set(batch.columns)
-        padded = batch.select(*[F.col(f"`{c}`") if c in supplied
-                                else F.lit(None).cast(t).alias(c)
-                                for c, t in ((f.name, f.dataType)
-                                             for f in _physical_schema(table).fields)])
-        _write(_ordered(padded, sort), path, table, "overwrite")
+        batch = batch.withColumn(PARTITION, part.cast("long"))
+        key += (PARTITION,)
+    path, schema = table_path(warehouse, table), _physical_schema(table)
+    folders = current_folders(spark, path)
+    if not folders or _read_folders(spark, path, folders, schema).isEmpty():
+        # Nothing is stored, so there is nothing to merge with.
+        _write_version(_ordered(_padded(batch, schema), sort), path)
         return
-    merged = merge_rows(current, batch, key_with_part, columns, batch_rows)
-    staging = f"{warehouse.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-    _write(_ordered(merged, sort), staging, table, "errorifexists")
-    staged = spark.read.schema(_physical_schema(table)).parquet(staging)
-    _write(staged, path, table, "overwrite")
-    remove_own_dir(spark, staging)
+    with _computed_once(batch, path) as rows:
+        if rows.isEmpty():
+            return
+        folders = _touched(rows, folders)
+        merged = merge_rows(_read_folders(spark, path, folders, schema), rows, key, schema.names) \
+            if folders else _padded(rows, schema)
+        _write_version(_ordered(merged, sort), path)
+
+
+def _padded(batch: DataFrame, schema: T.StructType) -> DataFrame:
+    """The batch with all columns of the schema; those it lacks are null."""
+    return batch.select(*[F.col(f"`{f.name}`") if f.name in batch.columns
+                          else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _ordered(df: DataFrame, sort: Sequence[str]) -> DataFrame:
@@ -418,60 +440,31 @@ def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: Sequenc
     or older deliveries changes nothing, in any order. With ``partition`` only
     the partitions the batch touches are read and rewritten.
     """
-    from gridflow.operators.dedupe import keep_latest
-
+    path = path.rstrip("/")
     latest = keep_latest(batch, key, [F.col(order).desc_nulls_last()])
+    full_key = list(key)
     if partition is not None:
         latest = latest.withColumn(PARTITION, partition)
-    columns = latest.columns
-    if not path_exists(spark, path):
-        writer = latest.write.mode("errorifexists")
-        if partition is not None:
-            writer = writer.partitionBy(PARTITION)
-        staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-        writer.parquet(staging)
-        staged = spark.read.parquet(staging)
-        out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if partition is not None:
-            out = out.partitionBy(PARTITION)
-        out.parquet(path)
-        remove_own_dir(spark, staging)
-        return
-    current = spark.read.schema(latest.schema).parquet(path)
-    if partition is not None:
-        per_season = latest.groupBy(PARTITION).count().collect()
-        touched = [r[0] for r in per_season]
-        batch_rows = sum(r[1] for r in per_season)
-        if not touched:
+        full_key.append(PARTITION)
+    with _computed_once(latest, path) as rows:
+        stored = current_folders(spark, path)
+        if stored and rows.isEmpty():
             return
-        cond = F.col(PARTITION).isin([t for t in touched if t is not None])
-        if any(t is None for t in touched):
-            cond = cond | F.col(PARTITION).isNull()
-        current = current.where(cond)
-    else:
-        batch_rows = latest.count()
-    full_key = list(key) + ([PARTITION] if partition is not None else [])
-    # Stored rows of keys the batch lacks pass through; only the others are ranked.
-    untouched, hit = split_by_batch_keys(current, latest, full_key, batch_rows)
-    tag = "__src"
-    both = hit.withColumn(tag, F.lit(0)).unionByName(latest.withColumn(tag, F.lit(1)))
-    # Stored row first on equal order values, so only a strictly newer delivery replaces it.
-    ranked = keep_latest(both, full_key, [F.col(order).desc_nulls_last(), F.col(tag).asc()],
-                         tiebreak=True)
-    merged = untouched.select(*columns).unionByName(ranked.select(*columns))
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    writer = merged.write.mode("errorifexists")
-    if partition is not None:
-        writer = writer.partitionBy(PARTITION)
-    writer.parquet(staging)
-    staged = spark.read.schema(latest.schema).parquet(staging)
-    out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition is not None:
-        out = out.partitionBy(PARTITION)
-    out.parquet(path)
-    remove_own_dir(spark, staging)
+        folders = _touched(rows, stored)
+        if not folders:
+            _write_version(rows, path)
+            return
+        current = _read_folders(spark, path, folders, rows.schema)
+        # Stored rows of keys the batch lacks pass through; only the others are ranked.
+        untouched, hit = split_by_batch_keys(current, rows, full_key)
+        tag = "__src"
+        both = hit.withColumn(tag, F.lit(0)).unionByName(rows.withColumn(tag, F.lit(1)))
+        # Stored row first on equal order values, so only a strictly newer delivery replaces it.
+        ranked = keep_latest(both, full_key, [F.col(order).desc_nulls_last(), F.col(tag).asc()])
+        _write_version(untouched.unionByName(ranked.drop(tag)), path)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(PARTITION) if PARTITION in df.columns else df
+    path = path.rstrip("/")
+    folders = current_folders(spark, path)
+    return spark.read.option("basePath", path).parquet(*folders.values()).drop(PARTITION, VERSION)

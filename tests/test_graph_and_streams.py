@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from gridflow.plans import deliveries, feeds, marts
 from gridflow.sources.raw import read_raw
+from gridflow.sources.store import read_latest_table
 from gridflow.streaming import latest, roles
 
 
@@ -93,7 +94,7 @@ def test_streaming_latest_box_scores_out_of_order(spark, data_root, scratch):
     q = latest.maintain_latest_box_scores(spark, landing, state, os.path.join(scratch, "ck"),
                                           max_files_per_trigger=1)
     q.awaitTermination()
-    got = spark.read.parquet(state).drop("_season")
+    got = read_latest_table(spark, state)
     batch = deliveries.upsert_box_score_corrections(spark, root, os.path.join(scratch, "batch"))
     key_cols = ["player_id", "game_id", "loaded_at"]
     assert got.count() == batch.count() == batch.select("player_id", "game_id").distinct().count()

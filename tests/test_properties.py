@@ -60,8 +60,7 @@ def test_upsert_matches_keyed_model_and_reapplying_changes_nothing(spark, tmp_pa
     columns, rows = batches[-1]
     store.upsert(spark, warehouse, TABLE, _frame(spark, columns, rows))
     assert _stored(spark, warehouse) == model
-    assert not os.path.exists(os.path.join(warehouse, "_staging")) or \
-        not [n for n in os.listdir(os.path.join(warehouse, "_staging")) if not n.startswith(".")]
+    assert all(n.startswith(store.VERSION) for n in os.listdir(store.table_path(warehouse, TABLE)))
 
 
 @pytest.fixture(scope="module")

@@ -40,15 +40,49 @@ def test_upsert_rewrites_only_touched_seasons(spark, scratch):
     schema = "game_id string, pfr_player_id string, season bigint, offense_pct double"
     store.upsert(spark, scratch, t, spark.createDataFrame(
         [("2023_01_A_B", "p1", 2023, 0.5), ("2024_01_A_B", "p1", 2024, 0.6)], schema))
-    part_2023 = os.path.join(scratch, t, "_season=2023")
-    before = sorted(os.listdir(part_2023))
+    path = store.table_path(scratch, t)
+    before = store.current_folders(spark, path)
     store.upsert(spark, scratch, t, spark.createDataFrame(
         [("2024_01_A_B", "p1", 2024, 0.7), ("2024_02_A_B", "p1", 2024, 0.8)], schema))
-    assert sorted(os.listdir(part_2023)) == before
+    after = store.current_folders(spark, path)
+    assert after["_season=2023"] == before["_season=2023"]
+    assert after["_season=2024"] != before["_season=2024"]
+    assert sorted(os.listdir(os.path.dirname(after["_season=2024"]))) == ["._SUCCESS.crc", "_SUCCESS", "_season=2024"]
     got = _rows(store.read_table(spark, scratch, t), ["game_id", "offense_pct"])
     assert got == [("2023_01_A_B", 0.5), ("2024_01_A_B", 0.7), ("2024_02_A_B", 0.8)]
 
 
+@pytest.mark.parametrize("table, schema, first, second", [
+    ("fantasy_football_ids", "pfr_player_id string, gsis_id string", [("p1", "00-1"), ("p2", "00-2")],
+     [("p2", "00-9"), ("p3", "00-3")]),
+    ("snap_count", "game_id string, pfr_player_id string, season bigint",
+     [("2024_01_A_B", "p1", 2024), ("2024_01_A_B", "p2", 2024)], [("2024_01_A_B", "p3", 2024)]),
+])
+def test_a_stopped_upsert_loses_nothing_and_a_rerun_converges(spark, scratch, table, schema, first, second):
+    store.upsert(spark, scratch, table, spark.createDataFrame(first, schema))
+    columns = [c.split()[0] for c in schema.split(", ")]
+    before = _rows(store.read_table(spark, scratch, table), columns)
+    batch = spark.createDataFrame(second, schema)
+
+    # Stopped while the batch is computed: one of its rows fails.
+    failing = batch.withColumn(columns[1], F.when(F.col(columns[1]).endswith("3"), F.raise_error(F.lit("stop")).cast("string"))
+                               .otherwise(F.col(columns[1])))
+    with pytest.raises(Exception, match="stop"):
+        store.upsert(spark, scratch, table, failing)
+    assert _rows(store.read_table(spark, scratch, table), columns) == before
+
+    # Stopped while the new version is written: all its files are there, but not the marker.
+    store.upsert(spark, scratch, table, batch)
+    after = _rows(store.read_table(spark, scratch, table), columns)
+    path = store.table_path(scratch, table)
+    newest = sorted(n for n in os.listdir(path) if n.startswith(store.VERSION))[-1]
+    os.remove(os.path.join(path, newest, "_SUCCESS"))
+    assert _rows(store.read_table(spark, scratch, table), columns) == before
+    store.upsert(spark, scratch, table, batch)
+    assert _rows(store.read_table(spark, scratch, table), columns) == after
+    assert len(after) == len(before) + 1
+
+
 def test_upsert_rejects_unknown_columns(spark, scratch):
     df = spark.createDataFrame([("p1", "x")], "pfr_player_id string, nope string")
     with pytest.raises(ValueError):
@@ -135,14 +169,17 @@ def test_small_batch_merge_streams_the_stored_season_without_a_shuffle(spark, sc
     store.upsert(spark, scratch, t, spark.createDataFrame(stored, schema))
     batch = store.conform(spark.createDataFrame([("2024_05_A_B", "p1", 2024, 0.7)], schema), t) \
         .withColumn(store.PARTITION, F.lit(2024).cast("long"))
+    batch.write.parquet(os.path.join(scratch, "batch"))
+    batch = spark.read.parquet(os.path.join(scratch, "batch"))
     current = store.read_table(spark, scratch, t, with_partition=True)
     columns = list(current.columns)
     merged = store.merge_rows(current, batch, ("pfr_player_id", "game_id", store.PARTITION),
-                              columns, batch_rows=1)
+                              columns)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
     anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
     assert "BroadcastHashJoin" in lines[anti]
-    # the stored rows feed the anti join straight from the scan
-    assert "FileScan parquet" in lines[anti + 1] and "Exchange" not in lines[anti + 1]
+    # the stored rows go from the scan to the anti join without a shuffle
+    scan = next(i for i, line in enumerate(lines) if i > anti and "FileScan parquet" in line)
+    assert "Exchange" not in "".join(lines[anti + 1:scan + 1])
     assert merged.count() == len(stored) + 1
