@@ -1,4 +1,4 @@
-"""Projection operators: allow-lists, deny-lists, renames and prefixed projections.
+"""Projection operators: allow-lists, deny-lists and renames.
 
 Each builds a single ``select`` so Catalyst prunes unused columns down to the scan.
 """
@@ -44,37 +44,3 @@ def drop_matching(df: DataFrame, fragments: Sequence[str]) -> DataFrame:
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename by map; names that are absent are ignored. Column order is kept."""
     return df.select(*[F.col(c).alias(mapping.get(c, c)) for c in df.columns])
-
-
-def unique_columns(df: DataFrame) -> DataFrame:
-    """Keep the first of same-named columns."""
-    seen: set[str] = set()
-    positions = []
-    for i, name in enumerate(df.columns):
-        if name not in seen:
-            seen.add(name)
-            positions.append(i)
-    if len(positions) == len(df.columns):
-        return df
-    tmp = [f"_c{i}" for i in range(len(df.columns))]
-    renamed = df.toDF(*tmp)
-    return renamed.select(*[F.col(tmp[i]).alias(df.columns[i]) for i in positions])
-
-
-def project_prefixed(df: DataFrame, spec: Sequence[tuple[str, str | None]], keys: set[str],
-                     prefix: str, exempt_prefix: str | None = None) -> DataFrame:
-    """Apply ``(raw, alias)`` pairs, keep those present, and prefix non-key names.
-
-    A pair with alias None keeps the raw name. Metric names (not in ``keys``) get
-    ``prefix + '_'`` unless they already start with ``exempt_prefix``.
-    """
-    present = set(df.columns)
-    out = []
-    for raw, alias in spec:
-        if raw not in present:
-            continue
-        final = alias or raw
-        if final not in keys and not (exempt_prefix and final.startswith(exempt_prefix)):
-            final = f"{prefix}_{final}"
-        out.append(F.col(raw).alias(final))
-    return df.select(*out)

@@ -1,4 +1,4 @@
-"""Joins: null-safe wide merges and id bridging."""
+"""Null-safe wide merges."""
 
 from __future__ import annotations
 
@@ -27,15 +27,3 @@ def merge_wide(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         cols += [F.col(f"r.`{c}`") for c in right.columns if c not in keys]
         acc = joined.select(*cols)
     return acc
-
-
-def attach_ids(df: DataFrame, bridge: DataFrame, on: str = "pfr_player_id",
-               add: Sequence[str] = ("gsis_id",)) -> DataFrame:
-    """Inner equi-join adding bridge columns; rows without a bridge row drop out.
-
-    The bridge is one row per ``on`` value. It is a dimension (one row per player
-    id, tens of thousands at most), so Spark's size-based broadcast decision keeps
-    it map-side; if it ever grows past the threshold the join falls back to a
-    shuffled join by itself.
-    """
-    return df.join(bridge.select(on, *add), on, "inner")

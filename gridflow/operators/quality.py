@@ -102,17 +102,6 @@ def key_and_null_stats(df: DataFrame, key: Sequence[str], required: Sequence[str
                keys_repeated=int(stats["keys_repeated"]), nulls=nulls, ranges=outcome)
 
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """Nulls (and NaN) per column in one ``agg``."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cols = [c for c in columns if c in types]
-    if not cols:
-        return {}
-    row = df.agg(*[F.count_if(is_missing(c, types[c])).alias(f"n{i}")
-                   for i, c in enumerate(cols)]).first()
-    return {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
-
-
 def range_violations(df: DataFrame, rules: Sequence[tuple[str, float, float]]) -> dict[str, int | None]:
     """Values outside inclusive bounds per rule; None for rules whose column is absent.
 

@@ -74,17 +74,6 @@ def multi_role_rollup(df: DataFrame, group_keys: Sequence[str], roles: Sequence[
 # ---------------------------------------------------------------------------
 
 
-def role_partials(df: DataFrame, group_keys: Sequence[str], roles: Sequence[Role],
-                  player_alias: str) -> DataFrame:
-    """Per (group keys, player): role entry counts and, per metric, sum and count.
-
-    Partials of disjoint row sets add up; ``finish_partials`` turns their sum into
-    the same values ``multi_role_rollup`` gives over the union of the rows.
-    """
-    entries = role_entries(df, group_keys, roles, player_alias)
-    return entries.groupBy(*group_keys, player_alias).agg(*role_partial_aggregates(roles))
-
-
 def role_partial_aggregates(roles: Sequence[Role]) -> list[Column]:
     """Aggregates over role entries giving mergeable partials: entry counts, sums, counts."""
     aggs = []
@@ -117,9 +106,3 @@ def finish_totals(totals: DataFrame, keys: Sequence[str], roles: Sequence[Role])
             cols.append(F.when(F.col(f"{out}__n") > 0,
                                F.col(f"{out}__sum") / F.col(f"{out}__n")).alias(out))
     return totals.select(*keys, *cols)
-
-
-def finish_partials(partials: DataFrame, keys: Sequence[str], roles: Sequence[Role]) -> DataFrame:
-    """Add up partials per key and finish sums (0 if the role was held) and means."""
-    totals = partials.groupBy(*keys).agg(*partial_aggregates(roles))
-    return finish_totals(totals, keys, roles)

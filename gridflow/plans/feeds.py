@@ -12,17 +12,18 @@ them.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.exprs import (
-    bool_as_double, equals_flag, flag, nan_to_null, numeric_text, season_from_game_id,
-    strict_iso_date, strip_ws, sum_null_as_zero,
+    bool_as_double, equals_flag, flag, nan_to_null, numeric_text, strict_iso_date, strip_ws, sum_null_as_zero,
 )
 from gridflow.operators.columns import (
-    drop_matching, drop_present, keep_present, project_prefixed, rename_columns,
+    drop_matching, drop_present, keep_present, rename_columns, select_strict,
 )
 from gridflow.operators.dedupe import keep_latest
 from gridflow.operators.joins import merge_wide
@@ -130,89 +131,115 @@ FORMATION_OUTPUT = [
     "form_empty_back_pct", "form_pressure_rate", "form_avg_time_to_throw", "form_avg_defenders_box",
 ]
 
-# Tracking metrics per stat type, as (raw name, output alias); None keeps the name.
+# Tracking metrics of each stat type, and the prefix that their output columns get.
 TRACKING_KEYS = ["gsis_id", "season", "week", "season_type", "team"]
-_TRACKING_KEY_SPEC = [("player_gsis_id", "gsis_id"), ("season", None), ("week", None),
-                      ("season_type", None), ("team_abbr", "team")]
-TRACKING_PARTS = [
-    ("passing", "ng_pass", _TRACKING_KEY_SPEC + [
-        ("avg_time_to_throw", None), ("avg_completed_air_yards", None),
-        ("avg_intended_air_yards", None), ("avg_air_yards_differential", None),
-        ("aggressiveness", None), ("max_completed_air_distance", None),
-        ("avg_air_yards_to_sticks", None), ("completion_percentage", None),
-        ("expected_completion_percentage", None),
-        ("completion_percentage_above_expectation", None), ("avg_air_distance", None),
-    ]),
-    ("rushing", "ng_rush", _TRACKING_KEY_SPEC + [
-        ("efficiency", None), ("percent_attempts_gte_eight_defenders", None),
-        ("avg_time_to_los", None), ("avg_rush_yards", None), ("expected_rush_yards", None),
-        ("rush_yards_over_expected", None), ("rush_yards_over_expected_per_att", None),
-        ("rush_pct_over_expected", None),
-    ]),
-    ("receiving", "ng_rec", _TRACKING_KEY_SPEC + [
-        ("avg_cushion", None), ("avg_separation", None), ("avg_intended_air_yards", None),
-        ("percent_share_of_intended_air_yards", None), ("catch_percentage", None),
-        ("avg_yac", None), ("avg_expected_yac", None), ("avg_yac_above_expectation", None),
-    ]),
-]
+TRACKING_RENAMES = {"player_gsis_id": "gsis_id", "team_abbr": "team"}
+TRACKING_PREFIXES = {"passing": "ng_pass_", "rushing": "ng_rush_", "receiving": "ng_rec_"}
+TRACKING_METRICS = {
+    "passing": [
+        "avg_time_to_throw", "avg_completed_air_yards", "avg_intended_air_yards",
+        "avg_air_yards_differential", "aggressiveness", "max_completed_air_distance",
+        "avg_air_yards_to_sticks", "completion_percentage", "expected_completion_percentage",
+        "completion_percentage_above_expectation", "avg_air_distance",
+    ],
+    "rushing": [
+        "efficiency", "percent_attempts_gte_eight_defenders", "avg_time_to_los",
+        "avg_rush_yards", "expected_rush_yards", "rush_yards_over_expected",
+        "rush_yards_over_expected_per_att", "rush_pct_over_expected",
+    ],
+    "receiving": [
+        "avg_cushion", "avg_separation", "avg_intended_air_yards",
+        "percent_share_of_intended_air_yards", "catch_percentage", "avg_yac",
+        "avg_expected_yac", "avg_yac_above_expectation",
+    ],
+}
 
-# Advanced-stat metrics per stat type, as (raw name, output name).
+# Output column of each advanced-stat metric, by stat type.
 ADVANCED_KEYS = ["game_id", "pfr_game_id", "season", "week", "game_type", "team", "opponent",
                  "pfr_player_id", "pfr_player_name"]
-ADVANCED_PARTS = [
-    ("pass", "pfr_pass", [
-        ("passing_drops", "pfr_pass_drops"),
-        ("passing_drop_pct", "pfr_pass_drop_pct"),
-        ("passing_bad_throws", "pfr_pass_bad_throws"),
-        ("passing_bad_throw_pct", "pfr_pass_bad_throw_pct"),
-        ("times_sacked", "pfr_pass_times_sacked"),
-        ("times_blitzed", "pfr_pass_times_blitzed"),
-        ("times_hurried", "pfr_pass_times_hurried"),
-        ("times_hit", "pfr_pass_times_hit"),
-        ("times_pressured", "pfr_pass_times_pressured"),
-        ("times_pressured_pct", "pfr_pass_times_pressured_pct"),
-        ("def_times_blitzed", "pfr_pass_def_blitzed"),
-        ("def_times_hurried", "pfr_pass_def_hurried"),
-        ("def_times_hitqb", "pfr_pass_def_hitqb"),
-    ]),
-    ("rush", "pfr_rush", [
-        ("carries", "pfr_rush_carries"),
-        ("rushing_yards_before_contact", "pfr_rush_ybc"),
-        ("rushing_yards_before_contact_avg", "pfr_rush_ybc_avg"),
-        ("rushing_yards_after_contact", "pfr_rush_yac"),
-        ("rushing_yards_after_contact_avg", "pfr_rush_yac_avg"),
-        ("rushing_broken_tackles", "pfr_rush_broken_tackles"),
-    ]),
-    ("rec", "pfr_rec", [
-        ("receiving_broken_tackles", "pfr_rec_broken_tackles"),
-        ("receiving_drop", "pfr_rec_drops"),
-        ("receiving_drop_pct", "pfr_rec_drop_pct"),
-        ("receiving_int", "pfr_rec_ints"),
-        ("receiving_rat", "pfr_rec_passer_rating"),
-    ]),
-    ("def", "pfr_def", [
-        ("def_ints", "pfr_def_ints"),
-        ("def_targets", "pfr_def_targets"),
-        ("def_completions_allowed", "pfr_def_completions_allowed"),
-        ("def_completion_pct", "pfr_def_completion_pct"),
-        ("def_yards_allowed", "pfr_def_yards_allowed"),
-        ("def_yards_allowed_per_cmp", "pfr_def_yards_per_cmp"),
-        ("def_yards_allowed_per_tgt", "pfr_def_yards_per_tgt"),
-        ("def_receiving_td_allowed", "pfr_def_tds_allowed"),
-        ("def_passer_rating_allowed", "pfr_def_passer_rating"),
-        ("def_adot", "pfr_def_adot"),
-        ("def_air_yards_completed", "pfr_def_air_yards_completed"),
-        ("def_yards_after_catch", "pfr_def_yac"),
-        ("def_times_blitzed", "pfr_def_times_blitzed"),
-        ("def_times_hurried", "pfr_def_times_hurried"),
-        ("def_times_hitqb", "pfr_def_times_hitqb"),
-        ("def_sacks", "pfr_def_sacks"),
-        ("def_pressures", "pfr_def_pressures"),
-        ("def_tackles_combined", "pfr_def_tackles_combined"),
-        ("def_missed_tackles", "pfr_def_missed_tackles"),
-        ("def_missed_tackle_pct", "pfr_def_missed_tackle_pct"),
-    ]),
+ADVANCED_METRICS = {
+    "pass": {
+        "passing_drops": "pfr_pass_drops",
+        "passing_drop_pct": "pfr_pass_drop_pct",
+        "passing_bad_throws": "pfr_pass_bad_throws",
+        "passing_bad_throw_pct": "pfr_pass_bad_throw_pct",
+        "times_sacked": "pfr_pass_times_sacked",
+        "times_blitzed": "pfr_pass_times_blitzed",
+        "times_hurried": "pfr_pass_times_hurried",
+        "times_hit": "pfr_pass_times_hit",
+        "times_pressured": "pfr_pass_times_pressured",
+        "times_pressured_pct": "pfr_pass_times_pressured_pct",
+        "def_times_blitzed": "pfr_pass_def_blitzed",
+        "def_times_hurried": "pfr_pass_def_hurried",
+        "def_times_hitqb": "pfr_pass_def_hitqb",
+    },
+    "rush": {
+        "carries": "pfr_rush_carries",
+        "rushing_yards_before_contact": "pfr_rush_ybc",
+        "rushing_yards_before_contact_avg": "pfr_rush_ybc_avg",
+        "rushing_yards_after_contact": "pfr_rush_yac",
+        "rushing_yards_after_contact_avg": "pfr_rush_yac_avg",
+        "rushing_broken_tackles": "pfr_rush_broken_tackles",
+    },
+    "rec": {
+        "receiving_broken_tackles": "pfr_rec_broken_tackles",
+        "receiving_drop": "pfr_rec_drops",
+        "receiving_drop_pct": "pfr_rec_drop_pct",
+        "receiving_int": "pfr_rec_ints",
+        "receiving_rat": "pfr_rec_passer_rating",
+    },
+    "def": {
+        "def_ints": "pfr_def_ints",
+        "def_targets": "pfr_def_targets",
+        "def_completions_allowed": "pfr_def_completions_allowed",
+        "def_completion_pct": "pfr_def_completion_pct",
+        "def_yards_allowed": "pfr_def_yards_allowed",
+        "def_yards_allowed_per_cmp": "pfr_def_yards_per_cmp",
+        "def_yards_allowed_per_tgt": "pfr_def_yards_per_tgt",
+        "def_receiving_td_allowed": "pfr_def_tds_allowed",
+        "def_passer_rating_allowed": "pfr_def_passer_rating",
+        "def_adot": "pfr_def_adot",
+        "def_air_yards_completed": "pfr_def_air_yards_completed",
+        "def_yards_after_catch": "pfr_def_yac",
+        "def_times_blitzed": "pfr_def_times_blitzed",
+        "def_times_hurried": "pfr_def_times_hurried",
+        "def_times_hitqb": "pfr_def_times_hitqb",
+        "def_sacks": "pfr_def_sacks",
+        "def_pressures": "pfr_def_pressures",
+        "def_tackles_combined": "pfr_def_tackles_combined",
+        "def_missed_tackles": "pfr_def_missed_tackles",
+        "def_missed_tackle_pct": "pfr_def_missed_tackle_pct",
+    },
+}
+
+# Columns of the feeds that pass most raw columns through.
+BOX_SCORE_OUTPUT = [
+    "gsis_id", "season", "week", "season_type", "team", "opponent_team", "game_id",
+    "completions", "attempts", "passing_yards", "passing_tds", "passing_interceptions",
+    "sacks_suffered", "passing_air_yards", "passing_yards_after_catch", "passing_first_downs",
+    "passing_epa", "passing_cpoe", "pacr", "carries", "rushing_yards", "rushing_tds",
+    "rushing_fumbles", "rushing_fumbles_lost", "rushing_first_downs", "rushing_epa",
+    "receptions", "targets", "receiving_yards", "receiving_tds", "receiving_fumbles",
+    "receiving_fumbles_lost", "receiving_air_yards", "receiving_first_downs", "receiving_epa",
+    "racr", "target_share", "air_yards_share", "wopr", "def_tackles_with_assist",
+    "def_tackle_assists", "def_tackles_for_loss", "def_qb_hits", "def_interceptions",
+    "def_pass_defended", "def_sacks", "loaded_at", "total_tds",
 ]
+TEAM_BOX_SCORE_OUTPUT = [
+    "team", "season", "week", "season_type", "opponent_team", "game_id", "completions",
+    "attempts", "passing_interceptions", "sacks_suffered", "sack_yards_lost", "sack_fumbles",
+    "sack_fumbles_lost", "passing_air_yards", "passing_yards_after_catch",
+    "passing_first_downs", "passing_2pt_conversions", "passing_epa", "passing_cpoe", "carries",
+    "rushing_first_downs", "rushing_2pt_conversions", "rushing_epa", "receiving_epa",
+    "def_tackles_solo", "def_sacks", "def_sack_yards", "def_interceptions", "def_tds",
+    "penalties", "penalty_yards", "timeouts", "fg_made", "fg_att", "fg_missed", "fg_long",
+    "fg_pct", "pat_made", "pat_att", "pat_pct", "gwfg_att", "gwfg_distance",
+]
+TRACKING_OUTPUT = ["gsis_id", "season_type", "team", "season", "week"] + [
+    TRACKING_PREFIXES[stat_type] + m for stat_type, metrics in TRACKING_METRICS.items() for m in metrics]
+ADVANCED_OUTPUT = [
+    "game_id", "pfr_game_id", "game_type", "team", "opponent", "pfr_player_id", "pfr_player_name",
+    "season", "week"] + [name for metrics in ADVANCED_METRICS.values() for name in metrics.values()]
 
 PLAY_ROLE_KEYS = ["game_id", "gsis_id", "team"]
 
@@ -361,8 +388,7 @@ def play_role_rows(plays: DataFrame) -> DataFrame:
     in possession are ignored.
     """
     has_pass_length = "pass_length" in plays.columns
-    cols = PLAY_INPUTS + (["pass_length"] if has_pass_length else [])
-    df = nan_to_null(plays.select(*cols))
+    df = nan_to_null(keep_present(plays, PLAY_INPUTS + ["pass_length"]))
     df = df.where(F.col("game_id").isNotNull() & F.col("posteam").isNotNull()) \
            .withColumnRenamed("posteam", "team")
     roles = play_roles() + [receiver_role(has_pass_length)]
@@ -406,40 +432,29 @@ def formation_rows(participation: DataFrame) -> DataFrame:
 
 def snap_rows(snaps: DataFrame) -> DataFrame:
     """Snap counts and shares; the delivery time rides along for the dedupe."""
-    df = keep_present(snaps, SNAP_COLUMNS + ["loaded_at"])
-    df = nan_to_null(df)
-    if "loaded_at" in df.columns:
-        df = df.withColumnRenamed("loaded_at", "__loaded_at")
-    out = [c for c in SNAP_OUTPUT if c in df.columns]
-    return df.select(*out, *[c for c in df.columns if c.startswith("__")])
+    df = nan_to_null(select_strict(snaps, SNAP_COLUMNS + ["loaded_at"]))
+    return df.select(*SNAP_OUTPUT, F.col("loaded_at").alias("__loaded_at"))
 
 
 def roster_input(roster_weeks: DataFrame) -> DataFrame:
     """The roster columns the feed reads (before id cleaning)."""
-    return keep_present(roster_weeks, ROSTER_COLUMNS + ["loaded_at"])
+    return select_strict(roster_weeks, ROSTER_COLUMNS + ["loaded_at"])
 
 
 def roster_rows(roster_weeks: DataFrame) -> DataFrame:
     """Cleaned ids only (Unicode-aware strip, must start '00-'); renamed statuses."""
     df = roster_input(roster_weeks).withColumn("gsis_id", strip_ws("gsis_id"))
     df = df.where(F.col("gsis_id").startswith("00-"))
-    df = rename_columns(df, ROSTER_RENAMES)
-    if "loaded_at" in df.columns:
-        df = df.withColumnRenamed("loaded_at", "__loaded_at")
-    return df.select(*[c for c in ROSTER_OUTPUT if c in df.columns],
-                     *[c for c in df.columns if c.startswith("__")])
+    return rename_columns(df, ROSTER_RENAMES).select(*ROSTER_OUTPUT, F.col("loaded_at").alias("__loaded_at"))
 
 
 def tracking_rows(ngs_weekly: DataFrame) -> DataFrame:
     """Passing, rushing and receiving tracking merged into player-week rows."""
-    base = nan_to_null(ngs_weekly.where(F.col("player_gsis_id").isNotNull()))
-    parts = []
-    for stat_type, prefix, spec in TRACKING_PARTS:
-        part = base.where(F.col("stat_type") == stat_type)
-        parts.append(project_prefixed(part, spec, set(TRACKING_KEYS), prefix))
-    merged = merge_wide(parts, TRACKING_KEYS)
-    metrics = [c for c in merged.columns if c not in TRACKING_KEYS]
-    return merged.select("gsis_id", "season_type", "team", "season", "week", *metrics)
+    base = rename_columns(nan_to_null(ngs_weekly.where(F.col("player_gsis_id").isNotNull())), TRACKING_RENAMES)
+    parts = [base.where(F.col("stat_type") == stat_type)
+                 .select(*TRACKING_KEYS, *[F.col(m).alias(TRACKING_PREFIXES[stat_type] + m) for m in metrics])
+             for stat_type, metrics in TRACKING_METRICS.items()]
+    return merge_wide(parts, TRACKING_KEYS).select(*TRACKING_OUTPUT)
 
 
 def advanced_rows(pfr_weekly: DataFrame) -> DataFrame:
@@ -449,32 +464,23 @@ def advanced_rows(pfr_weekly: DataFrame) -> DataFrame:
     name is spelled differently across stat types keeps separate rows.
     """
     base = nan_to_null(pfr_weekly)
-    parts = []
-    for stat_type, prefix, spec in ADVANCED_PARTS:
-        part = base.where(F.col("stat_type") == stat_type)
-        full_spec = [(k, None) for k in ADVANCED_KEYS] + spec
-        parts.append(project_prefixed(part, full_spec, set(ADVANCED_KEYS), prefix,
-                                      exempt_prefix="pfr_"))
-    merged = merge_wide(parts, ADVANCED_KEYS)
-    metrics = [c for c in merged.columns if c not in ADVANCED_KEYS]
-    return merged.select("game_id", "pfr_game_id", "game_type", "team", "opponent",
-                         "pfr_player_id", "pfr_player_name", "season", "week", *metrics)
+    parts = [base.where(F.col("stat_type") == stat_type)
+                 .select(*ADVANCED_KEYS, *[F.col(raw).alias(name) for raw, name in metrics.items()])
+             for stat_type, metrics in ADVANCED_METRICS.items()]
+    return merge_wide(parts, ADVANCED_KEYS).select(*ADVANCED_OUTPUT)
 
 
 def player_info_rows(players: DataFrame) -> DataFrame:
-    df = rename_columns(keep_present(players, PLAYER_INFO_COLUMNS), PLAYER_INFO_RENAMES)
-    df = nan_to_null(df)
-    return df.select(*[c for c in PLAYER_INFO_OUTPUT if c in df.columns])
+    df = rename_columns(select_strict(players, PLAYER_INFO_COLUMNS), PLAYER_INFO_RENAMES)
+    return nan_to_null(df).select(*PLAYER_INFO_OUTPUT)
 
 
 def bridge_rows(player_ids: DataFrame) -> DataFrame:
-    """Newest complete mapping per pfr id (greatest db_season; NULL season ranks last)."""
-    df = player_ids
-    if "db_season" in df.columns:
-        df = df.where(F.col("gsis_id").isNotNull() & F.col("pfr_id").isNotNull())
-        df = keep_latest(df, ["pfr_id"], [F.col("db_season").desc_nulls_last()])
-    df = rename_columns(keep_present(df, BRIDGE_COLUMNS), {"pfr_id": "pfr_player_id"})
-    return df.select(*[c for c in BRIDGE_OUTPUT if c in df.columns])
+    """Complete mappings; their db_season rides along for the dedupe, which keeps the newest."""
+    df = select_strict(player_ids, BRIDGE_COLUMNS + ["db_season"]) \
+        .where(F.col("gsis_id").isNotNull() & F.col("pfr_id").isNotNull())
+    return rename_columns(df, {"pfr_id": "pfr_player_id", "db_season": "__db_season"}) \
+        .select(*BRIDGE_OUTPUT, "__db_season")
 
 
 # ---------------------------------------------------------------------------
@@ -527,39 +533,41 @@ def _box_guard(raw: DataFrame) -> DataFrame:
 
 FEEDS: dict[str, Feed] = {f.name: f for f in [
     Feed("player_dimension", "player_info", "players", ("gsis_id",), player_info_rows,
-         raw_required=("gsis_id",), refresh="all", seasonal=False),
+         raw_required=tuple(PLAYER_INFO_COLUMNS), refresh="all", seasonal=False),
     Feed("player_id_bridge", "fantasy_football_ids", "player_ids", ("pfr_player_id",), bridge_rows,
-         raw_required=("pfr_id", "gsis_id"), also_required=("gsis_id",), refresh="all",
-         seasonal=False),
+         raw_required=(*BRIDGE_COLUMNS, "db_season"), also_required=("gsis_id",),
+         order=("__db_season",), refresh="all", seasonal=False),
     Feed("player_week_roster_status", "rosters", "roster_weeks", ("gsis_id", "season", "week"),
-         roster_rows, raw_required=tuple(ROSTER_COLUMNS), order=("__loaded_at",),
+         roster_rows, raw_required=(*ROSTER_COLUMNS, "loaded_at"), order=("__loaded_at",),
          period_guard=_roster_guard),
     Feed("team_game_schedule", "sched_final", "schedules", ("team", "game_id"), schedule_rows,
-         raw_required=("game_id", "season", "week", "home_team", "away_team", "home_score",
-                       "away_score", "home_rest", "away_rest", "home_coach", "away_coach",
-                       "spread_line", "home_moneyline", "away_moneyline"),
+         raw_required=(*SCHEDULE_CONTEXT, "home_team", "away_team", "home_score", "away_score",
+                       "home_rest", "away_rest", "home_coach", "away_coach"),
          also_required=("season", "week")),
     Feed("player_game_box_scores", "weekly_player_data", "player_games", ("gsis_id", "game_id"),
          player_box_rows,
-         raw_required=("player_id", "position_group", "game_id", "season", "week", "passing_tds",
-                       "rushing_tds", "receiving_tds"),
+         raw_required=("player_id", "position_group",
+                       *[c for c in BOX_SCORE_OUTPUT if c not in ("gsis_id", "total_tds")]),
          also_required=("season", "week"),
          ranges=(RangeRule("passing_yards", 0, 700), RangeRule("rushing_yards", -50, 400)),
          order=("loaded_at",), period_guard=_box_guard),
     Feed("team_game_box_scores", "weekly_team_data", "team_games", ("team", "game_id"),
-         team_box_rows, raw_required=("team", "game_id", "season", "week"),
+         team_box_rows, raw_required=tuple(TEAM_BOX_SCORE_OUTPUT),
          also_required=("season", "week"), ranges=(RangeRule("passing_yards", 0, 700),)),
     Feed("player_game_snap_counts", "snap_count", "snaps", ("pfr_player_id", "game_id"), snap_rows,
-         raw_required=tuple(SNAP_COLUMNS),
+         raw_required=(*SNAP_COLUMNS, "loaded_at"),
          ranges=(RangeRule("offense_pct", 0, 1), RangeRule("defense_pct", 0, 1)),
          order=("__loaded_at",)),
     Feed("player_game_advanced_stats", "pro_football_ref_adv_stats", "pfr_weekly",
          ("pfr_player_id", "game_id"), advanced_rows,
-         raw_required=tuple(ADVANCED_KEYS) + ("stat_type",), refresh="all",
+         raw_required=(*ADVANCED_KEYS, "stat_type",
+                       *dict.fromkeys(raw for metrics in ADVANCED_METRICS.values() for raw in metrics)),
+         refresh="all",
          sort=("season", "week", "pfr_player_id")),
     Feed("player_week_tracking", "nextgen", "ngs_weekly", ("gsis_id", "season", "week"),
          tracking_rows,
-         raw_required=("player_gsis_id", "season", "week", "season_type", "team_abbr", "stat_type"),
+         raw_required=("player_gsis_id", "season", "week", "season_type", "team_abbr", "stat_type",
+                       *dict.fromkeys(m for metrics in TRACKING_METRICS.values() for m in metrics)),
          ranges=(RangeRule("ng_pass_completion_percentage", 0, 100),
                  RangeRule("ng_completion_percentage", 0, 100)),
          refresh="season", sort=("season", "week", "gsis_id")),
@@ -599,7 +607,7 @@ def raw_input(spark: SparkSession, root: str, feed: Feed,
     raw = read_raw(spark, root, feed.raw)
     if seasons and feed.name == "player_game_formations":
         # Participation has no season column; the game id carries it.
-        raw = raw.where(season_from_game_id("nflverse_game_id").isin([int(s) for s in seasons]))
+        raw = raw.where(reduce(or_, [F.col("nflverse_game_id").startswith(f"{int(s)}_") for s in seasons]))
     return raw
 
 
@@ -641,47 +649,16 @@ OUTPUT_COLUMNS = {
     "player_week_roster_status": ROSTER_OUTPUT,
     "player_dimension": PLAYER_INFO_OUTPUT,
     "player_id_bridge": BRIDGE_OUTPUT,
+    "player_game_box_scores": BOX_SCORE_OUTPUT,
+    "team_game_box_scores": TEAM_BOX_SCORE_OUTPUT,
+    "player_week_tracking": TRACKING_OUTPUT,
+    "player_game_advanced_stats": ADVANCED_OUTPUT,
 }
 
 
 def output_columns(name: str) -> list[str]:
     """The columns a feed emits, in order."""
-    if name in OUTPUT_COLUMNS:
-        return list(OUTPUT_COLUMNS[name])
-    return list(_PASS_THROUGH_COLUMNS[name])
-
-
-# Feeds that pass upstream columns through: the columns the landed tables carry.
-_PASS_THROUGH_COLUMNS = {
-    "player_game_box_scores": [
-        "gsis_id", "season", "week", "season_type", "team", "opponent_team", "game_id",
-        "completions", "attempts", "passing_yards", "passing_tds", "passing_interceptions",
-        "sacks_suffered", "passing_air_yards", "passing_yards_after_catch", "passing_first_downs",
-        "passing_epa", "passing_cpoe", "pacr", "carries", "rushing_yards", "rushing_tds",
-        "rushing_fumbles", "rushing_fumbles_lost", "rushing_first_downs", "rushing_epa",
-        "receptions", "targets", "receiving_yards", "receiving_tds", "receiving_fumbles",
-        "receiving_fumbles_lost", "receiving_air_yards", "receiving_first_downs", "receiving_epa",
-        "racr", "target_share", "air_yards_share", "wopr", "def_tackles_with_assist",
-        "def_tackle_assists", "def_tackles_for_loss", "def_qb_hits", "def_interceptions",
-        "def_pass_defended", "def_sacks", "loaded_at", "total_tds"],
-    "team_game_box_scores": [
-        "team", "season", "week", "season_type", "opponent_team", "game_id", "completions",
-        "attempts", "passing_interceptions", "sacks_suffered", "sack_yards_lost", "sack_fumbles",
-        "sack_fumbles_lost", "passing_air_yards", "passing_yards_after_catch",
-        "passing_first_downs", "passing_2pt_conversions", "passing_epa", "passing_cpoe", "carries",
-        "rushing_first_downs", "rushing_2pt_conversions", "rushing_epa", "receiving_epa",
-        "def_tackles_solo", "def_sacks", "def_sack_yards", "def_interceptions", "def_tds",
-        "penalties", "penalty_yards", "timeouts", "fg_made", "fg_att", "fg_missed", "fg_long",
-        "fg_pct", "pat_made", "pat_att", "pat_pct", "gwfg_att", "gwfg_distance"],
-    "player_week_tracking": [
-        "gsis_id", "season_type", "team", "season", "week"]
-        + [f"{prefix}_{raw}" for _, prefix, spec in TRACKING_PARTS
-           for raw, alias in spec[len(_TRACKING_KEY_SPEC):]],
-    "player_game_advanced_stats": [
-        "game_id", "pfr_game_id", "game_type", "team", "opponent", "pfr_player_id",
-        "pfr_player_name", "season", "week"]
-        + [out for _, _, spec in ADVANCED_PARTS for _, out in spec],
-}
+    return list(OUTPUT_COLUMNS[name])
 
 
 # ---------------------------------------------------------------------------

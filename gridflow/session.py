@@ -96,16 +96,6 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (markers, manifests) through the Hadoop API."""
-    fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -49,8 +49,3 @@ def stream_raw(spark: SparkSession, path: str, max_files_per_trigger: int | None
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent or ".")
-
-
-def read_raw_tables(spark: SparkSession, root: str,
-                    tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, root, t) for t in tables}

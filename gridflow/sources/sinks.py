@@ -10,7 +10,6 @@ a whole task.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -149,7 +148,3 @@ def folder_writer(folder: str) -> Callable[[], Callable[[int, int, list], None]]
             os.replace(tmp, final)
         return write
     return factory
-
-
-def parse_records(lines: Sequence[str]) -> list[dict]:
-    return [json.loads(line) for line in lines]

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import Row
 
+from gridflow.operators.dedupe import keep_latest
 from gridflow.plans import feeds
 
 PLAY_COLS = feeds.PLAY_INPUTS + ["pass_length"]
@@ -130,12 +131,14 @@ def test_bridge_keeps_newest_complete_mapping(spark):
         [(p, g, "s", "e", "sl", "y", "m", "n", "mn", d) for p, g, d in rows],
         "pfr_id string, gsis_id string, sportradar_id string, espn_id string, sleeper_id string,"
         " yahoo_id string, mfl_id string, name string, merge_name string, db_season bigint")
-    out = {r["pfr_player_id"]: r["gsis_id"] for r in feeds.bridge_rows(df).collect()}
+    built = feeds.bridge_rows(df)
+    assert built.count() == 5
+    feed = feeds.FEEDS["player_id_bridge"]
+    out = {r["pfr_player_id"]: r["gsis_id"] for r in keep_latest(built, feed.key, feed.dedupe_order()).collect()}
     assert out == {"p1": "00-2", "p2": "00-4", "p3": "00-5"}
 
 
 def test_roster_ids_cleaned_and_latest_status(spark):
-    from gridflow.operators.dedupe import keep_latest
     from pyspark.sql import functions as F
 
     t0, t1 = datetime(2024, 9, 1), datetime(2024, 9, 2)
