@@ -7,10 +7,8 @@ table. Jobs run several feeds at once from driver threads (their Spark jobs
 share the cluster), record each feed's outcome and carry on after a failure;
 the report is a small DataFrame.
 
-A merge with stored rows is written to a staging folder and then swapped in;
-a first load of a partition is written straight in by dynamic partition
-overwrite. Upserts never delete, so rerunning a job after a stop converges to
-the same tables.
+Upserts write new versions of the seasons they touch and never delete, so
+rerunning a job after a stop converges to the same tables.
 """
 
 from __future__ import annotations

@@ -3,11 +3,13 @@
 import math
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
 from gridflow.operators.dedupe import keep_latest
-from gridflow.plans import feeds
+from gridflow.plans import feeds, jobs
 
 PLAY_COLS = feeds.PLAY_INPUTS + ["pass_length"]
 
@@ -181,3 +183,38 @@ def test_weekly_player_feeds_are_ordered(spark, data_root):
     for feed, player in ((jobs.player_week_tracking, "gsis_id"), (jobs.player_game_advanced_stats, "pfr_player_id")):
         keys = [tuple(r) for r in feed(spark, f"{data_root}/sf0.001").select("season", "week", player).collect()]
         assert keys and keys == sorted(keys)
+
+
+def _write_rows(data_root, folder, name, rows):
+    """Write rows as a raw table; columns that a row lacks are null."""
+    schema = pq.read_schema(f"{data_root}/sf0.001/{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{folder}/{name}.parquet")
+
+
+def test_tracking_parts_merge_into_ordered_player_weeks(spark, data_root, scratch):
+    week = {"season": 2024, "season_type": "REG", "week": 2, "player_gsis_id": "00-2"}
+    _write_rows(data_root, scratch, "ngs_weekly", [
+        week | {"stat_type": "passing", "aggressiveness": 11.0},
+        week | {"stat_type": "rushing", "efficiency": 3.5},
+        week | {"stat_type": "receiving", "week": 1, "team_abbr": "A", "avg_yac": 4.0},
+        week | {"stat_type": "rushing", "player_gsis_id": "00-1", "efficiency": 2.5},
+        week | {"stat_type": "rushing", "player_gsis_id": None, "efficiency": 9.0}])
+    got = jobs.player_week_tracking(spark, scratch)
+    assert got.columns == feeds.TRACKING_OUTPUT
+    assert [tuple(r) for r in got.select("gsis_id", "week", "team", "ng_pass_aggressiveness", "ng_rush_efficiency",
+                                         "ng_rec_avg_yac").collect()] == [
+        ("00-2", 1, "A", None, None, 4.0), ("00-1", 2, None, None, 2.5, None), ("00-2", 2, None, 11.0, 3.5, None)]
+
+
+def test_advanced_parts_merge_into_ordered_player_games(spark, data_root, scratch):
+    game = {"season": 2024, "week": 2, "game_id": "2024_02_A_B", "pfr_player_id": "b", "team": "A"}
+    _write_rows(data_root, scratch, "pfr_weekly", [
+        game | {"stat_type": "pass", "times_sacked": 2.0, "def_times_blitzed": 5.0},
+        game | {"stat_type": "def", "def_times_blitzed": 1.0},
+        game | {"stat_type": "rush", "pfr_player_id": "a", "carries": 7.0},
+        game | {"stat_type": "rec", "week": 1, "game_id": "2024_01_A_C", "receiving_drop": 1.0}])
+    got = jobs.player_game_advanced_stats(spark, scratch)
+    assert got.columns == feeds.ADVANCED_OUTPUT
+    assert [tuple(r) for r in got.select("week", "pfr_player_id", "pfr_pass_times_sacked", "pfr_pass_def_blitzed",
+                                         "pfr_def_times_blitzed", "pfr_rush_carries", "pfr_rec_drops").collect()] == [
+        (1, "b", None, None, None, None, 1.0), (2, "a", None, None, None, 7.0, None), (2, "b", 2.0, 5.0, 1.0, None, None)]
