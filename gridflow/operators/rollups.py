@@ -10,8 +10,8 @@ player never held it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ class Role:
     sums: dict[str, Column] = field(default_factory=dict)
     means: dict[str, Column] = field(default_factory=dict)
 
+    def only(self, outputs: Collection[str]) -> Role:
+        """The same role measuring only the named outputs."""
+        pick = lambda metrics: {out: expr for out, expr in metrics.items() if out in outputs}
+        return replace(self, sums=pick(self.sums), means=pick(self.means))
+
 
 _ENTRY = "__entry"
 _ROLE = "__role"

@@ -381,19 +381,20 @@ def team_box_rows(team_games: DataFrame) -> DataFrame:
     return nan_to_null(df)
 
 
-def play_role_rows(plays: DataFrame) -> DataFrame:
+def play_role_rows(plays: DataFrame, columns: Sequence[str] = PLAY_ROLE_OUTPUT) -> DataFrame:
     """One row per (game, player, team) across passer, rusher and receiver roles.
 
     Every delivered play counts, repeats included. Plays without a game or a team
-    in possession are ignored.
+    in possession are ignored. Only the named metrics are computed, because Spark cannot
+    see through the rollup which plays columns the others would need.
     """
     has_pass_length = "pass_length" in plays.columns
     df = nan_to_null(keep_present(plays, PLAY_INPUTS + ["pass_length"]))
     df = df.where(F.col("game_id").isNotNull() & F.col("posteam").isNotNull()) \
            .withColumnRenamed("posteam", "team")
-    roles = play_roles() + [receiver_role(has_pass_length)]
+    roles = [r.only(columns) for r in [*play_roles(), receiver_role(has_pass_length)]]
     rolled = multi_role_rollup(df, ["game_id", "team"], roles, "gsis_id")
-    return rolled.select(*PLAY_ROLE_OUTPUT)
+    return rolled.select(*[c for c in PLAY_ROLE_OUTPUT if c in rolled.columns])
 
 
 def formation_rows(participation: DataFrame) -> DataFrame:
@@ -562,7 +563,7 @@ FEEDS: dict[str, Feed] = {f.name: f for f in [
          ("pfr_player_id", "game_id"), advanced_rows,
          raw_required=(*ADVANCED_KEYS, "stat_type",
                        *dict.fromkeys(raw for metrics in ADVANCED_METRICS.values() for raw in metrics)),
-         refresh="all",
+         order=("team", "pfr_player_name"), refresh="all",
          sort=("season", "week", "pfr_player_id")),
     Feed("player_week_tracking", "nextgen", "ngs_weekly", ("gsis_id", "season", "week"),
          tracking_rows,
@@ -570,14 +571,14 @@ FEEDS: dict[str, Feed] = {f.name: f for f in [
                        *dict.fromkeys(m for metrics in TRACKING_METRICS.values() for m in metrics)),
          ranges=(RangeRule("ng_pass_completion_percentage", 0, 100),
                  RangeRule("ng_completion_percentage", 0, 100)),
-         refresh="season", sort=("season", "week", "gsis_id")),
+         order=("season_type", "team"), refresh="season", sort=("season", "week", "gsis_id")),
     Feed("player_game_play_roles", "play_by_play", "plays", ("gsis_id", "game_id"), play_role_rows,
-         raw_required=tuple(PLAY_INPUTS), refresh="season"),
+         raw_required=tuple(PLAY_INPUTS), order=("team",), refresh="season"),
     Feed("player_game_formations", "play_by_play_formations", "participation",
          ("gsis_id", "game_id"), formation_rows,
          raw_required=("nflverse_game_id", "play_id", "possession_team", "offense_players",
                        "offense_formation", "was_pressure", "time_to_throw", "defenders_in_box"),
-         refresh="season", seasonal=False),
+         order=("team",), refresh="season", seasonal=False),
 ]}
 
 # Default load order of the jobs: dimensions first, the heaviest feeds last.
@@ -623,14 +624,20 @@ def visible(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("__")])
 
 
-def feed_output(spark: SparkSession, root: str, name: str,
-                seasons: Sequence[int] | None = None) -> DataFrame:
+def feed_output(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The feed's rows after dedupe (one row per key), without failing the gate.
 
-    This is the lazily composed input the marts build on.
+    This is the lazily composed input the marts build on. The dedupe breaks its last ties
+    by all columns it gets, so a caller that names the ``columns`` it needs reads only
+    those and the columns of the key and the order.
     """
     feed = FEEDS[name]
-    built = build_feed(spark, root, name, seasons)
+    if columns is not None and feed.build is play_role_rows:
+        built = play_role_rows(raw_input(spark, root, feed), columns)
+    else:
+        built = build_feed(spark, root, name)
+    if columns is not None:
+        built = built.select(*dict.fromkeys([*feed.key, *feed.order, *columns]))
     deduped = keep_latest(built, feed.key, feed.dedupe_order())
     return visible(deduped)
 

@@ -52,7 +52,8 @@ def season_totals(box: DataFrame) -> DataFrame:
 
 
 def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
-    return season_totals(feed_output(spark, root, "player_game_box_scores"))
+    return season_totals(
+        feed_output(spark, root, "player_game_box_scores", ["season", "season_type", *SEASON_TOTAL_COUNTS]))
 
 
 def team_changes(box: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def team_changes(box: DataFrame) -> DataFrame:
 
 
 def player_team_changes(spark: SparkSession, root: str) -> DataFrame:
-    return team_changes(feed_output(spark, root, "player_game_box_scores"))
+    return team_changes(
+        feed_output(spark, root, "player_game_box_scores", ["season", "week", "team"]))
 
 
 FORM_GAMES = 4
@@ -92,7 +94,8 @@ def rolling_form(box: DataFrame, games: int = FORM_GAMES,
 
 
 def player_rolling_form(spark: SparkSession, root: str) -> DataFrame:
-    return rolling_form(feed_output(spark, root, "player_game_box_scores"))
+    return rolling_form(
+        feed_output(spark, root, "player_game_box_scores", ["season", "week", "team", *FORM_COUNTS]))
 
 
 # ---------------------------------------------------------------------------
@@ -116,7 +119,8 @@ def epa_leaders(roles: DataFrame, top: int = 10) -> DataFrame:
 
 
 def passer_epa_leaders(spark: SparkSession, root: str) -> DataFrame:
-    return epa_leaders(feed_output(spark, root, "player_game_play_roles"))
+    return epa_leaders(
+        feed_output(spark, root, "player_game_play_roles", ["pbp_dropbacks", "pbp_pass_epa_total"]))
 
 
 def red_zone_shares(roles: DataFrame) -> DataFrame:
@@ -134,7 +138,8 @@ def red_zone_shares(roles: DataFrame) -> DataFrame:
 
 
 def red_zone_usage_share(spark: SparkSession, root: str) -> DataFrame:
-    return red_zone_shares(feed_output(spark, root, "player_game_play_roles"))
+    return red_zone_shares(
+        feed_output(spark, root, "player_game_play_roles", ["team", "pbp_rz_carries", "pbp_rz_targets"]))
 
 
 def pressure_profile(roles: DataFrame, formations: DataFrame) -> DataFrame:
@@ -153,8 +158,9 @@ def pressure_profile(roles: DataFrame, formations: DataFrame) -> DataFrame:
 
 
 def passer_pressure_profile(spark: SparkSession, root: str) -> DataFrame:
-    return pressure_profile(feed_output(spark, root, "player_game_play_roles"),
-                            feed_output(spark, root, "player_game_formations"))
+    return pressure_profile(
+        feed_output(spark, root, "player_game_play_roles", ["pbp_dropbacks", "pbp_pass_epa_total"]),
+        feed_output(spark, root, "player_game_formations", ["form_pressure_rate", "form_avg_time_to_throw"]))
 
 
 # ---------------------------------------------------------------------------
@@ -177,7 +183,8 @@ def season_records(schedule: DataFrame) -> DataFrame:
 
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
-    return season_records(feed_output(spark, root, "team_game_schedule"))
+    return season_records(
+        feed_output(spark, root, "team_game_schedule", ["season", "team_score", "opp_score", "is_home"]))
 
 
 def spread_outcomes(schedules: DataFrame) -> DataFrame:
@@ -291,7 +298,8 @@ def snap_changes(snaps: DataFrame) -> DataFrame:
 
 
 def snap_share_changes(spark: SparkSession, root: str) -> DataFrame:
-    return snap_changes(feed_output(spark, root, "player_game_snap_counts"))
+    return snap_changes(
+        feed_output(spark, root, "player_game_snap_counts", ["season", "week", "offense_pct"]))
 
 
 def status_changes(rosters: DataFrame) -> DataFrame:
@@ -307,7 +315,8 @@ def status_changes(rosters: DataFrame) -> DataFrame:
 
 
 def roster_status_changes(spark: SparkSession, root: str) -> DataFrame:
-    return status_changes(feed_output(spark, root, "player_week_roster_status"))
+    return status_changes(
+        feed_output(spark, root, "player_week_roster_status", ["team", "ros_status"]))
 
 
 def with_gsis(snaps: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -333,7 +342,7 @@ def snap_reconciliation(bridged_snaps: DataFrame, formations: DataFrame) -> Data
 
 def snap_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return snap_reconciliation(snaps_with_gsis(spark, root),
-                               feed_output(spark, root, "player_game_formations"))
+                               feed_output(spark, root, "player_game_formations", ["form_off_snaps"]))
 
 
 # ---------------------------------------------------------------------------
@@ -379,7 +388,7 @@ def attempts_mismatches(box: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def attempts_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return attempts_mismatches(feed_output(spark, root, "player_game_box_scores"),
+    return attempts_mismatches(feed_output(spark, root, "player_game_box_scores", ["attempts"]),
                                read_raw(spark, root, "plays"))
 
 
@@ -452,8 +461,11 @@ def tracking_join(box: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def tracking_box_score_join(spark: SparkSession, root: str) -> DataFrame:
-    return tracking_join(feed_output(spark, root, "player_game_box_scores"),
-                         feed_output(spark, root, "player_week_tracking"))
+    return tracking_join(
+        feed_output(spark, root, "player_game_box_scores",
+                    ["season", "week", "passing_yards", "rushing_yards", "receiving_yards"]),
+        feed_output(spark, root, "player_week_tracking",
+                    ["ng_pass_avg_time_to_throw", "ng_rush_efficiency", "ng_rec_avg_separation"]))
 
 
 def game_profile(box: DataFrame, team: DataFrame, schedule: DataFrame, snaps: DataFrame,
@@ -485,12 +497,14 @@ def game_profile(box: DataFrame, team: DataFrame, schedule: DataFrame, snaps: Da
 
 
 def player_game_profile(spark: SparkSession, root: str) -> DataFrame:
-    out = {n: feed_output(spark, root, n) for n in (
-        "player_game_box_scores", "team_game_box_scores", "team_game_schedule",
-        "player_game_snap_counts", "player_id_bridge", "player_game_formations")}
-    return game_profile(out["player_game_box_scores"], out["team_game_box_scores"],
-                        out["team_game_schedule"], out["player_game_snap_counts"],
-                        out["player_id_bridge"], out["player_game_formations"])
+    return game_profile(
+        feed_output(spark, root, "player_game_box_scores", ["season", "week", "team", "passing_yards", "rushing_yards",
+                                                            "receiving_yards", "total_tds"]),
+        feed_output(spark, root, "team_game_box_scores", ["attempts", "carries", "passing_epa", "rushing_epa"]),
+        feed_output(spark, root, "team_game_schedule", []),
+        feed_output(spark, root, "player_game_snap_counts", ["offense_pct"]),
+        feed_output(spark, root, "player_id_bridge", ["gsis_id"]),
+        feed_output(spark, root, "player_game_formations", ["form_shotgun_pct"]))
 
 
 # ---------------------------------------------------------------------------
@@ -557,8 +571,8 @@ def orphans(sources: dict[str, DataFrame], dimension: DataFrame) -> DataFrame:
 
 
 def orphan_player_references(spark: SparkSession, root: str) -> DataFrame:
-    return orphans({n: feed_output(spark, root, n) for n in PLAYER_SOURCES},
-                   feed_output(spark, root, "player_dimension"))
+    return orphans({n: feed_output(spark, root, n, []) for n in PLAYER_SOURCES},
+                   feed_output(spark, root, "player_dimension", []))
 
 
 def coverage(sources: dict[str, DataFrame], bridge: DataFrame) -> DataFrame:
@@ -578,8 +592,8 @@ def coverage(sources: dict[str, DataFrame], bridge: DataFrame) -> DataFrame:
 
 
 def bridge_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return coverage({"snaps": feed_output(spark, root, "player_game_snap_counts"),
-                     "advanced": feed_output(spark, root, "player_game_advanced_stats")},
+    return coverage({"snaps": feed_output(spark, root, "player_game_snap_counts", ["season"]),
+                     "advanced": feed_output(spark, root, "player_game_advanced_stats", ["season"])},
                     feed_output(spark, root, "player_id_bridge"))
 
 

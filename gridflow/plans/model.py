@@ -91,6 +91,7 @@ def fit_and_score(features: DataFrame, holdout_season: int | None = None) -> Dat
 def game_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     from gridflow.sources.raw import read_raw
 
-    form = team_form(feed_output(spark, root, "team_game_schedule"),
-                     feed_output(spark, root, "team_game_box_scores"))
+    form = team_form(feed_output(spark, root, "team_game_schedule",
+                                 ["season", "week", "is_home", "team_score", "opp_score"]),
+                     feed_output(spark, root, "team_game_box_scores", ["passing_epa", "rushing_epa"]))
     return fit_and_score(game_features(read_raw(spark, root, "schedules"), form))

@@ -25,6 +25,7 @@ from gridflow.plans.feeds import feed_output
 from gridflow.plans.marts import FORM_COUNTS, rolling_form
 
 YARD_COLUMNS = ["passing_yards", "rushing_yards", "receiving_yards"]
+BOX_COLUMNS = ["season", "week", "team", *FORM_COUNTS]
 FEATURES = [f"form_{c}" for c in FORM_COUNTS] + ["form_games", "has_form"]
 
 
@@ -96,8 +97,8 @@ def fit_touchdowns(features: DataFrame, holdout_season: int | None = None,
 
 
 def player_yardage_baseline(spark: SparkSession, root: str) -> DataFrame:
-    return fit_yardage(player_game_features(feed_output(spark, root, "player_game_box_scores")))
+    return fit_yardage(player_game_features(feed_output(spark, root, "player_game_box_scores", BOX_COLUMNS)))
 
 
 def player_touchdown_baseline(spark: SparkSession, root: str) -> DataFrame:
-    return fit_touchdowns(player_game_features(feed_output(spark, root, "player_game_box_scores")))
+    return fit_touchdowns(player_game_features(feed_output(spark, root, "player_game_box_scores", BOX_COLUMNS)))
