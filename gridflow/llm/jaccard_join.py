@@ -25,6 +25,7 @@ repeat an id must repeat its text. Rows without an id are left out. Other column
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -193,8 +194,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
         lists = renew(lists.join(pivots.select("shingle", "id"), ["shingle", "id"], "left_anti"))
         blocks *= 8
     # The smallest id of each equal set stands for it, so components keep their smallest id.
-    classes = described.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"))
-    named = classes.join(members.withColumnRenamed("id", "first"), "first", "left") \
-        .select("a", "b", "n", F.coalesce("component", "first").alias("component"))
-    return described.join(named, ["a", "b", "n"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    classes = described.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    named = _stored(classes.join(members.withColumnRenamed("id", "first"), "first", "left")
+                    .select("a", "b", "n", "copies", F.coalesce("component", "first").alias("component")), "classes")
+    # A set that more than a thousandth of the documents have would fill one task of a shuffle.
+    # There are fewer than a thousand such sets, so they are sent to every task instead.
+    often = F.col("copies") * 1000 > described.count()
+    equal, common = ["a", "b", "n"], F.broadcast(named.where(often).drop("copies"))
+    filled = described.where("n > 0")
+    parts = [filled.join(common, equal),
+             filled.join(common, equal, "left_anti").join(named.where(~often).drop("copies"), equal),
+             described.where("n = 0").withColumn("component", F.col("id"))]
+    return reduce(DataFrame.unionByName, parts).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
