@@ -270,7 +270,8 @@ def approx_distinct(table: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     The table is unpivoted once into ``(column, value)`` pairs and each column
     gets one mergeable sketch, so memory per task is one sketch per column
-    whatever the cardinality.
+    whatever the cardinality. One aggregate with a sketch for each column would
+    need no text, but its thousands of buffer fields a column take minutes.
     """
     entries = [F.struct(F.lit(f.name).alias("column_name"),
                         present_value(f).cast("string").alias("value")) for f in _fields(df)]

@@ -6,25 +6,28 @@
   and refuses to let an older delivery overwrite a newer one, so replays and
   out-of-order arrivals are harmless.
 * ``feed_json_records`` serialises a feed one JSON object per row.
-* ``batched_feed_delivery`` sends every built feed to a store in 500-row batches
+* ``batched_feed_delivery`` sends every built feed to its stored table in 500-row batches
   with retries, from all partitions at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.exprs import season_from_game_id
 from gridflow.plans.feeds import FEEDS, check_feed_names, feed_output
-from gridflow.session import fresh_dir
+from gridflow.plans.jobs import PARALLEL_FEEDS
+from gridflow.session import fresh_dir, remove_own_dir
 from gridflow.sources.raw import read_raw
 from gridflow.sources.sinks import deliver_in_batches, folder_writer, json_records
-from gridflow.sources.store import read_latest_table, upsert_latest
+from gridflow.sources.store import read_latest_table, upsert, upsert_latest
 
 DELIVERY_KEY = ("player_id", "game_id")
+DELIVERY_REPORT = "feed string, batches long, rows long, rows_delivered long, retries long, failed_batches long"
 
 
 def apply_box_score_deliveries(spark: SparkSession, path: str, deliveries: DataFrame) -> DataFrame:
@@ -46,36 +49,52 @@ def feed_json_records(spark: SparkSession, root: str) -> DataFrame:
                         carry=("gsis_id", "game_id"))
 
 
-def deliver_feeds(spark: SparkSession, root: str, out_dir: str,
-                  feeds: Sequence[str] | None = None, batch_size: int = 500,
-                  attempts: int = 3) -> DataFrame:
-    """Deliver each built feed as JSON batches; one report row per feed.
+def deliver_feed(spark: SparkSession, root: str, warehouse: str, name: str, batch_size: int = 500,
+                 attempts: int = 3, waits: Sequence[float] = (2.0, 4.0),
+                 writer: Callable[[str], Callable] = folder_writer) -> tuple:
+    """Deliver one built feed to its stored table; returns its row of the report.
 
-    Rows are spread over partitions by key hash, so a feed's batches are sent by
-    many tasks at once and each key lands in exactly one batch.
+    Many tasks send batches to a landing folder at once, and the landed rows are then
+    upserted together. If a batch fails at every attempt this raises, and the stored table
+    stays as it was. Missing numbers arrive as null, NaN included.
+    """
+    feed, rows = FEEDS[name], feed_output(spark, root, name)
+    landing = fresh_dir(spark, f"delivery-{name}")
+    # Ordered by the key, a task that runs again makes the same batches.
+    records = json_records(rows.repartition(*feed.key).sortWithinPartitions(*feed.key))
+    sent = deliver_in_batches(records, writer(f"{landing}/batches"), batch_size, attempts, waits)
+    try:
+        # Written first, so that everything is sent once, however often the outcome is read.
+        sent.write.parquet(f"{landing}/outcome")
+        delivered = F.col("delivered")
+        total = spark.read.schema(sent.schema).parquet(f"{landing}/outcome").agg(
+            F.count("*").alias("batches"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(delivered, F.col("rows"))), F.lit(0)).alias("rows_delivered"),
+            F.coalesce(F.sum(F.col("attempts") - 1), F.lit(0)).alias("retries"),
+            F.count_if(~delivered).alias("failed_batches"), F.min("error").alias("error")).first()
+        if total["failed_batches"]:
+            raise RuntimeError(f"[{name}] {total['failed_batches']} of {total['batches']} batches failed "
+                               f"{attempts} times: {total['error']}")
+        if total["rows"]:
+            landed = spark.read.schema(rows.schema).option("mode", "FAILFAST").json(f"{landing}/batches")
+            upsert(spark, warehouse, feed.table, landed, feed.key, feed.sort)
+        return (name, *total[:5])
+    finally:
+        remove_own_dir(spark, landing)
+
+
+def deliver_feeds(spark: SparkSession, root: str, warehouse: str,
+                  feeds: Sequence[str] | None = None, **options) -> DataFrame:
+    """Deliver each built feed to its stored table; one report row per feed.
+
+    ``options`` are those of ``deliver_feed``. The first feed that fails raises.
     """
     names = check_feed_names(feeds)
-    report = None
-    for n in names:
-        feed = FEEDS[n]
-        rows = feed_output(spark, root, n)
-        records = json_records(rows.repartition(*feed.key))
-        outcome = deliver_in_batches(records, folder_writer(f"{out_dir}/{n}"), batch_size,
-                                     attempts)
-        summary = outcome.agg(
-            F.count(F.lit(1)).alias("batches"),
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("delivered"), F.col("rows"))), F.lit(0))
-            .cast("long").alias("rows_delivered"),
-            F.coalesce(F.sum(F.col("attempts") - 1), F.lit(0)).cast("long").alias("retries"),
-            F.count_if(~F.col("delivered")).alias("failed_batches"),
-        ).select(F.lit(n).alias("feed"), "*")
-        report = summary if report is None else report.unionByName(summary)
-    return report
+    with ThreadPoolExecutor(PARALLEL_FEEDS) as pool:
+        report = list(pool.map(lambda name: deliver_feed(spark, root, warehouse, name, **options), names))
+    return spark.createDataFrame(report, DELIVERY_REPORT)
 
 
 def batched_feed_delivery(spark: SparkSession, root: str) -> DataFrame:
-    folder = fresh_dir(spark, "delivery")
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    return deliver_feeds(spark, root, folder)
+    """Deliver all feeds to the stored tables of a new warehouse."""
+    return deliver_feeds(spark, root, fresh_dir(spark, "warehouse"))

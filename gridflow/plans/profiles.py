@@ -118,6 +118,13 @@ def feed_latest_week(spark: SparkSession, root: str) -> DataFrame:
 # Feed profiles
 # ---------------------------------------------------------------------------
 
+def built_once(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The unvalidated feed, written to the shared folder so that several passes build it once."""
+    built, path = unvalidated_output(spark, root, name), fresh_dir(spark, f"profile-{name}")
+    built.write.parquet(path)
+    return spark.read.schema(built.schema).parquet(path)
+
+
 OVERVIEW_SCHEMA = ("feed string, column_name string, is_key boolean, type_label string, "
                    "null_pct double, band string, distinct_values bigint, summary string")
 
@@ -163,7 +170,7 @@ def overview(feed: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
 def column_overview(spark: SparkSession, root: str,
                     feeds: Sequence[str] | None = None) -> DataFrame:
     names = check_feed_names(feeds)
-    return _union([overview(n, unvalidated_output(spark, root, n), FEEDS[n].key) for n in names])
+    return _union([overview(n, built_once(spark, root, n), FEEDS[n].key) for n in names])
 
 
 HEALTH_SCHEMA = T.StructType([
@@ -186,7 +193,7 @@ def health(feed: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def table_health(spark: SparkSession, root: str, feeds: Sequence[str] | None = None) -> DataFrame:
     names = check_feed_names(feeds)
-    return _union([health(n, unvalidated_output(spark, root, n), FEEDS[n].key) for n in names])
+    return _union([health(n, built_once(spark, root, n), FEEDS[n].key) for n in names])
 
 
 def feed_csv_samples(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -229,7 +236,7 @@ def profile_feeds(spark: SparkSession, root: str, feeds: Sequence[str] | None =
     parts = []
     for n in names:
         try:
-            df = unvalidated_output(spark, root, n)
+            df = built_once(spark, root, n)
             write_csv_sample(df, f"{out_dir}/samples/{n}", size)
             parts.append(spark.createDataFrame(health(n, df, FEEDS[n].key).collect(), HEALTH_SCHEMA))
         except Exception:  # a feed that cannot be built is reported, not fatal

@@ -10,7 +10,9 @@ a whole task.
 
 from __future__ import annotations
 
+import re
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -131,20 +133,22 @@ def deliver_in_batches(records: DataFrame, writer_factory: Callable[[], Callable
 def folder_writer(folder: str) -> Callable[[], Callable[[int, int, list], None]]:
     """A writer factory storing each batch as a JSON-lines file named by partition and batch.
 
-    Rewriting the same batch replaces the same file, so retries and task
-    reruns are idempotent. The folder must be reachable from every executor.
+    Rewriting the same batch replaces the same file, so retries and task reruns are
+    idempotent. The folder may be a path or the address of a shared store that pyarrow
+    knows (``hdfs:``, ``s3:`` or ``s3a:``, ``gs:``, ``abfs:``).
     """
     def factory() -> Callable[[int, int, list], None]:
-        import os
+        from pyarrow import fs
+
+        store, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+        store.create_dir(base, recursive=True)
 
         def write(part: int, number: int, batch: list) -> None:
-            os.makedirs(folder, exist_ok=True)
-            final = os.path.join(folder, f"part-{part:05d}-batch-{number:06d}.jsonl")
-            tmp = final + ".tmp"
-            with open(tmp, "w", encoding="utf-8") as fh:
-                for line in batch:
-                    fh.write(line)
-                    fh.write("\n")
-            os.replace(tmp, final)
+            name = f"part-{part:05d}-batch-{number:06d}.jsonl"
+            # Readers pass over names with a leading underscore, so they never see half a batch.
+            unfinished = f"{base}/_{name}-{uuid.uuid4().hex[:12]}"
+            with store.open_output_stream(unfinished) as out:
+                out.write("".join(f"{line}\n" for line in batch).encode())
+            store.move(unfinished, f"{base}/{name}")
         return write
     return factory

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridflow.plans import deliveries, model
-from gridflow.sources.sinks import deliver_in_batches, folder_writer, json_records
+from gridflow.plans.feeds import FEEDS, feed_output
+from gridflow.sources.sinks import deliver_in_batches, folder_writer, json_records, record_columns
+from gridflow.sources.store import read_table
 
 
 def test_json_records_explicit_nulls_and_iso_times(spark):
@@ -78,6 +80,34 @@ def test_failed_batches_are_reported_not_raised(spark, scratch):
     assert report and all(not r["delivered"] and r["attempts"] == 3 for r in report)
 
 
+def test_delivered_feeds_equal_their_stored_tables(spark, data_root, scratch):
+    root, names = f"{data_root}/sf0.001", ["player_game_play_roles", "player_game_snap_counts"]
+    report = deliveries.deliver_feeds(spark, root, scratch, names, waits=(0.0,),
+                                      writer=flaky_factory).collect()
+    for row, name in zip(report, names):
+        feed = FEEDS[name]
+        built = feed_output(spark, root, name)
+        built = built.select(record_columns(built))
+        stored = read_table(spark, scratch, feed.table).select(*built.columns)
+        assert row["feed"] == name and row["rows"] == row["rows_delivered"] == stored.count() > 0
+        assert row["retries"] == row["batches"] > 0
+        # Sums of floating-point numbers may differ in the last digit between two builds.
+        cut = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c).cast("string")
+                                     for c, t in built.dtypes])
+        assert cut(stored).exceptAll(cut(built)).count() == cut(built).exceptAll(cut(stored)).count() == 0
+
+
+def test_a_feed_that_cannot_be_delivered_changes_nothing(spark, data_root, scratch):
+    def broken(folder):
+        def write(part, number, batch):
+            raise IOError("down")
+        return lambda: write
+    with pytest.raises(RuntimeError, match="failed 3 times: OSError: down"):
+        deliveries.deliver_feeds(spark, f"{data_root}/sf0.001", scratch, ["player_dimension"],
+                                 waits=(0.0,), writer=broken)
+    assert read_table(spark, scratch, FEEDS["player_dimension"].table).isEmpty()
+
+
 def test_corrections_keep_latest_delivery(spark, data_root, scratch):
     root = f"{data_root}/odd"
     got = deliveries.upsert_box_score_corrections(spark, root, os.path.join(scratch, "t"))
