@@ -18,7 +18,6 @@ on their own. Further columns of the input are ignored. An empty table gives an
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridflow.llm import matching
 from gridflow.session import fresh_dir
 
 
@@ -72,8 +72,10 @@ def word_ids(tokenizer: str) -> WordIds:
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_token: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, piece, start, length, ids_crc32`` of each document's pieces.
+    """``id_col, piece, start, length, ids`` of each document's pieces.
 
+    ``ids`` holds the piece's token ids as little-endian 32-bit numbers, which
+    ``numpy.frombuffer(ids, "<u4")`` reads.
     The tokenizer must drop white space and fold case, and part words at white space and punctuation. Its file is read here and sent
     with the tasks, so executors need no copy.
     """
@@ -83,8 +85,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = word_ids(tokenizer)
-        for batch in batches:
-            rows, piece, start, length, crc = [], [], [], [], []
+        for _, batch in matching.slices(batches):
+            rows, piece, start, length, parts = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
                 ids = memory.encode(text.as_py()) + end
                 for number, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -93,15 +95,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
                     piece.append(number)
                     start.append(at // 4)
                     length.append(len(part) // 4)
-                    crc.append(zlib.crc32(part))
+                    parts.append(part)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in (start, length, crc))],
-                ["id", "piece", "start", "length", "ids_crc32"])
+                 *(pa.array(x, pa.int64()) for x in (start, length)), pa.array(parts, pa.binary())],
+                ["id", "piece", "start", "length", "ids"])
 
     schema = T.StructType([T.StructField("id", source.schema["id"].dataType),
                            T.StructField("piece", T.IntegerType())]
-                          + [T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")])
+                          + [T.StructField(c, T.LongType()) for c in ("start", "length")]
+                          + [T.StructField("ids", T.BinaryType())])
     return source.mapInArrow(pieces, schema).withColumnRenamed("id", id_col)
 
 
@@ -179,16 +182,18 @@ def plan_layouts(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
 def pack(pieces: DataFrame, capacity: int = 4096, id_col: str = "doc_id") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` up to ``capacity``.
 
+    All columns of the pieces stay, their token ids included.
     Pieces are sorted by length over all tasks, hot lengths included, and written to the
-    shared folder with their place in that order; the plan maps places to sequences.
+    shared folder with their place in that order; the plan maps places to sequences. Token
+    ids hardly shrink under a codec that only looks for repeats, so both tables use zstd.
     """
     spark = pieces.sparkSession
     given, ordered = fresh_dir(spark, "pieces"), fresh_dir(spark, "pieces-by-length")
-    pieces.write.parquet(given)
+    pieces.write.parquet(given, compression="zstd")
     pieces = spark.read.schema(pieces.schema).parquet(given)
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     pieces.repartitionByRange("length", id_col, "piece").sortWithinPartitions("length") \
-        .withColumn("place", F.monotonically_increasing_id()).write.parquet(ordered)
+        .withColumn("place", F.monotonically_increasing_id()).write.parquet(ordered, compression="zstd")
     placed = spark.read.schema(T.StructType([*pieces.schema.fields, T.StructField("place", T.LongType())])) \
         .parquet(ordered)
     task = F.shiftright("place", 33)

@@ -29,7 +29,8 @@ def _tokenizer() -> str:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place every document's token pieces in sequences of 4096 tokens."""
     pieces = packing.token_pieces(_table(spark, sf_dir, "documents"), _tokenizer())
-    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                                       "sequence_id", "offset")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridflow.llm import (
-    decontamination, jaccard_join, packing, preference_format, secrets, substring_dedup, suffix_dedup, toxicity,
+    decontamination, jaccard_join, packing, preference_format, queries, secrets, substring_dedup, suffix_dedup,
+    toxicity,
 )
 
 SCHEMA = "doc_id long, text string, id string, part long"
@@ -140,9 +142,9 @@ def test_pieces_have_the_tokenizers_ids(docs, texts, no_docs):
     tokenizer, expected = Tokenizer.from_file(file), set()
     for i, text in texts.items():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
-        expected |= {(i, n, at, len(ids[at : at + 64]), zlib.crc32(ids[at : at + 64].tobytes())) for n, at in enumerate(range(0, len(ids), 64))}
+        expected |= {(i, n, at, len(ids[at : at + 64]), ids[at : at + 64].tobytes()) for n, at in enumerate(range(0, len(ids), 64))}
     packed = packing.pack(packing.token_pieces(docs, file, capacity=64), capacity=64).collect()
-    assert {tuple(r)[:5] for r in packed} == expected and len(packed) == len(expected)
+    assert {(*r[:4], bytes(r["ids"])) for r in packed} == expected and len(packed) == len(expected)
     sequences = defaultdict(list)
     for r in packed:
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -155,6 +157,20 @@ def test_pieces_have_the_tokenizers_ids(docs, texts, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, file)).count() == 0
 
 
+def test_packed_corpus_holds_every_token(spark, docs, texts, tmp_path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    got = defaultdict(list)
+    for r in sorted(corpus_pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: r["start"]):
+        got[r["doc_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+    assert got == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in texts.items()}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {(r["doc_id"], r["start"]): r["ids_crc32"] for r in queries.packed_documents(spark, str(tmp_path)).collect()}
+    assert digests == {(i, at): zlib.crc32(np.array(ids[at : at + 4096], "<u4").tobytes())
+                       for i, ids in got.items() for at in range(0, len(ids), 4096)}
+
+
 def test_exact_complements_waste_nothing():
     layouts = packing.plan_layouts({60: 5, 40: 5, 50: 4, 30: 2, 20: 2}, 100)
     assert all(sum(lengths) == 100 for lengths, _ in layouts)
