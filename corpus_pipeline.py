@@ -17,9 +17,9 @@ from gridflow.session import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents whose score reaches the toxicity threshold of their language."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    toxic = toxicity.score(docs, model).where("score >= 0.5").select("doc_id")
+    toxic = toxicity.score(docs, model).where("toxic").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -212,6 +212,15 @@ def test_toxic_texts_score_high(spark):
     assert toxicity.score(docs, unlabelled).where("score >= 0.5").count() == 0
 
 
+def test_toxic_documents_go_by_their_languages_threshold(spark, tmp_path, monkeypatch):
+    model = toxicity.train(pa.array(["a"]), np.zeros(1), np.ones(1), buckets=64)
+    model.prior[0], model.threshold, model.thresholds = 1.0, 0.5, {"en": 0.9, "de": 0.6}  # every text scores 0.73
+    monkeypatch.setattr(toxicity, "fit", lambda docs, labels: model)
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "a", "en"), (2, "a", "de"), (3, "a", None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_scores_do_not_depend_on_blocks():
     model = toxicity.train(pa.array(["a b c", "d e f g"]), np.array([0.0, 1.0]), np.ones(2), buckets=64, least_steps=5)
     ids, first = toxicity.word_buckets(pa.array(["a b c d e f g h", None, "a", "c d"]), 64)
