@@ -57,10 +57,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     # Only pages that repeat another are joined back. Their list is written first, so that
     # Spark knows its size when it chooses the join and unique payloads need not move.
     revisits = fresh_dir(spark, "revisits")
-    digests.join(responses, "digest").where("id < refers_to").select("id", "refers_to").distinct() \
+    digests.join(responses, "digest").where("id < refers_to").select("id", "digest", "refers_to").distinct() \
         .write.parquet(revisits)
-    page = page.join(spark.read.schema(f"id {page.schema['id'].dataType.simpleString()}, refers_to "
-                                       f"{page.schema['id'].dataType.simpleString()}").parquet(revisits), "id", "left")
+    id_type = page.schema["id"].dataType.simpleString()
+    page = page.join(spark.read.schema(f"id {id_type}, digest string, refers_to {id_type}").parquet(revisits),
+                     ["id", "digest"], "left")
 
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),

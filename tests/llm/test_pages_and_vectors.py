@@ -30,6 +30,16 @@ def test_archives_return_what_was_written(spark, tmp_path):
     assert [(r["payload_bytes"], r["payload"]) for r in headers] == [(3_000_000, None)]
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    table = spark.createDataFrame([(1, "u", "same"), (1, "u", "only here"), (2, "u", "same")], "page_id long, url string, html string")
+    path = str(tmp_path / "archives")
+    warc.write_archives(table, path)
+    warc.register(spark)
+    rows = spark.read.format("warc").option("path", path).load().collect()
+    got = {(r["record_id"].removeprefix(warc.ID_PREFIX), r["record_type"], r["payload"] and bytes(r["payload"])) for r in rows}
+    assert len(rows) == 3 and got == {("1", "revisit", None), ("1", "response", b"only here"), ("2", "response", b"same")}
+
+
 def test_close_vectors_are_linked(spark):
     rng = np.random.default_rng(2)
     centers = rng.normal(size=(12, 8))
