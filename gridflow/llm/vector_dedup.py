@@ -11,8 +11,8 @@ product in double precision. So a cell with a great part of all vectors becomes
 Tasks return no pairs, only each vector's number of links and its group within the task; groups
 are then joined over all tasks, and the vector with the smallest id stands for its group.
 
-Null vectors, zero vectors, and those with null or non-finite components link with nothing, nor do
-vectors whose length differs from that of most in the sample. Ids are whole numbers and unique; a
+Null vectors, zero vectors, and those with null or non-finite components link with nothing. Vectors
+are compared with those of their own length, and each length has centroids of its own. Ids are whole numbers and unique; a
 repeated id counts its rows as one vector's. Other columns are ignored.
 """
 
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from gridflow.operators.graph import connected_components
 from gridflow.session import fresh_dir
 
+LINKS = "id long, n long, group long"
+
 
 def unit_vectors(column: pa.Array, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Rows with a usable vector, and these vectors scaled to length 1."""
@@ -67,20 +69,14 @@ def _groups(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
         left, right = rows, columns
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
-                    cell_size: int = 1000, max_cells: int = 1024, sample: int = 20_000, block: int = 1500) -> DataFrame:
-    """``id_col, n_links, component_id, kept`` of every vector."""
-    spark = vectors.sparkSession
-    source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    chosen = source.where("id is not null and vector is not null").orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    lengths = np.array([len(x) for x in chosen["vector"]], np.int64)
-    size = int(np.bincount(lengths).argmax()) if len(lengths) else 0
+def _write_links(source: DataFrame, size: int, cells: int, least: float, sample: int, block: int) -> str | None:
+    """Compare the vectors of ``source``, all of length ``size``; the folder with their links and groups."""
+    spark = source.sparkSession
+    chosen = source.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
     own = unit_vectors(chosen["vector"].combine_chunks(), size)[1]
-    all_rows = source.select("id").distinct()
     if not len(own):
-        return all_rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                               F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    centroids = spherical_kmeans(own, max(1, min(max_cells, source.count() // cell_size)))
+        return None
+    centroids = spherical_kmeans(own, cells)
     # Vectors with a cosine of ``least`` are this far apart at most, and so from a border between them.
     reach = math.sqrt(2 - 2 * least) + 1e-9
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
@@ -102,7 +98,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
 
     path = fresh_dir(spark, "cells")
     schema = "id long, cell long, visitor boolean, vector array<double>"
-    source.where("id is not null").mapInArrow(assign, schema).write.parquet(path)
+    source.mapInArrow(assign, schema).write.parquet(path)
     assigned = spark.read.schema(schema).parquet(path)
     # One row for each cell: how many blocks its own vectors and its visitors make.
     counts = assigned.groupBy("cell", "visitor").agg(F.ceil(F.count("*") / block).alias("n")).collect()
@@ -142,10 +138,27 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
         return pa.table({"id": ids[linked], "n": links[linked], "group": groups[linked]})
 
     found = tasks.select("id", "number", "vector", "cell", "task.a", "task.b").groupBy("cell", "a", "b") \
-        .applyInArrow(compare, "id long, n long, group long")
+        .applyInArrow(compare, LINKS)
     path = fresh_dir(spark, "links")
     found.write.parquet(path)
-    found = spark.read.schema("id long, n long, group long").parquet(path)
+    return path
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
+                    cell_size: int = 1000, max_cells: int = 1024, sample: int = 20_000, block: int = 1500) -> DataFrame:
+    """``id_col, n_links, component_id, kept`` of every vector."""
+    spark = vectors.sparkSession
+    source = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    all_rows = source.select("id").distinct()
+    given, size = source.where("id is not null and size(vector) > 0"), F.size("vector")
+    lengths = given.groupBy(size.alias("size")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    paths = [_write_links(given.where(size == r["size"]), r["size"], max(1, min(max_cells, r["n"] // cell_size)),
+                          least, sample, block) for r in lengths]
+    paths = [path for path in paths if path]
+    if not paths:
+        return all_rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
+                               F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    found = spark.read.schema(LINKS).parquet(*paths)
     components = connected_components(found, "id", "group").withColumnRenamed("node", "id")
     component = F.coalesce("component", "id")
     return all_rows.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(components, "id", "left") \

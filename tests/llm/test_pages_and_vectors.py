@@ -57,3 +57,10 @@ def test_close_vectors_are_linked(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
     assert vector_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_vectors_link_within_every_length(spark):
+    vectors = {1: [1.0, 0.0], 2: [1.0, 0.1], 3: [1.0, 0.0, 0.0], 4: [2.0, 0.0, 0.0], 5: [0.0, 1.0, 0.0], 6: [3.0, 0.1, 0.0], 7: [1.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.near_duplicates(table).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (0, 5), 6: (2, 3), 7: (0, 7)}
