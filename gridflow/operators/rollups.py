@@ -69,9 +69,13 @@ def role_aggregates(roles: Sequence[Role]) -> list[Column]:
 
 def multi_role_rollup(df: DataFrame, group_keys: Sequence[str], roles: Sequence[Role],
                       player_alias: str) -> DataFrame:
-    """One row per (group keys, player) across all roles; one scan, one shuffle."""
+    """One row per (group keys, player) across all roles; one scan, one shuffle.
+
+    Roles that measure nothing still give the rows, with the keys alone.
+    """
     entries = role_entries(df, group_keys, roles, player_alias)
-    return entries.groupBy(*group_keys, player_alias).agg(*role_aggregates(roles))
+    keys, metrics = [*group_keys, player_alias], role_aggregates(roles)
+    return entries.groupBy(*keys).agg(*metrics) if metrics else entries.select(*keys).distinct()
 
 
 # ---------------------------------------------------------------------------

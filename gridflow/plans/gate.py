@@ -91,6 +91,12 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
             findings.append(Finding(name, "null_key", column, n, "error"))
     if stats.surplus:
         findings.append(Finding(name, "duplicate", None, stats.surplus, "warning"))
+    for rule in feed.ranges:
+        n = stats.ranges[rule.column]
+        if n is None:
+            findings.append(Finding(name, "range_skipped", rule.column, None, "warning"))
+        elif n:
+            findings.append(Finding(name, "range", rule.column, n, "warning"))
     if any(f.severity == "error" for f in findings):
         built.unpersist()
         if raise_on_error:
@@ -98,13 +104,6 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
         return GateResult(name, None, findings, stats.rows)
 
     clean = visible(keep_latest(built, feed.key, feed.dedupe_order()))
-    if feed.ranges:
-        for rule in feed.ranges:
-            n = stats.ranges[rule.column]
-            if n is None:
-                findings.append(Finding(name, "range_skipped", rule.column, None, "warning"))
-            elif n:
-                findings.append(Finding(name, "range", rule.column, n, "warning"))
     return GateResult(name, clean, findings, stats.rows, built, stats.rows - stats.surplus)
 
 

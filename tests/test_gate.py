@@ -78,3 +78,10 @@ def test_findings_of_hand_made_rows(spark, changed_tables):
     assert of("player_game_snap_counts") == {
         ("duplicate", None, 1, "warning"), ("range", "offense_pct", 1, "warning"),
         ("range", "defense_pct", 1, "warning"), ("verdict", None, 3, "pass")}
+
+
+def test_a_failing_feed_keeps_its_warnings(spark, changed_tables):
+    game = {"season": 2024, "week": 1, "player_id": "00-1", "position_group": "QB", "game_id": "2024_01_A_B", "passing_yards": 905}
+    root = changed_tables(player_games=lambda t: _rows(t, [game, game | {"player_id": "00-2", "season": None, "passing_yards": 10}]))
+    report = {tuple(r)[1:] for r in gate.validation_report(spark, root).where("feed = 'player_game_box_scores'").collect()}
+    assert report == {("null_key", "season", 1, "error"), ("range", "passing_yards", 1, "warning"), ("verdict", None, None, "fail")}

@@ -1,6 +1,7 @@
 """Marts on small hand-made rows, and the columns their scans read."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -77,6 +78,18 @@ def test_unknown_players_are_counted_by_source(spark):
     assert rows(found) == [("box", "00-2", 2), ("roster", "00-3", 1)]
 
 
+def test_players_that_only_appear_in_the_feeds_are_found(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    known = {r["gsis_id"] for r in spark.read.parquet(f"{root}/players.parquet").collect()}
+    plays = spark.read.parquet(f"{root}/plays.parquet").where("game_id is not null and posteam is not null").collect()
+    held = {(r[player], r["game_id"]) for r in plays for player, attempt in (
+        ("passer_player_id", "pass_attempt"), ("rusher_player_id", "rush_attempt"), ("receiver_player_id", "pass_attempt"))
+        if r[attempt] == 1 and r[player] is not None}
+    expected = Counter(player for player, _ in held if player not in known)
+    found = marts.orphan_player_references(spark, root).where("source = 'player_game_play_roles'").collect()
+    assert {r["gsis_id"]: r["rows"] for r in found} == dict(expected)
+
+
 def test_coverage_is_the_share_of_bridged_rows(spark):
     snaps = spark.createDataFrame([(2024, "p1"), (2024, "p1"), (2024, "p2"), (2024, None), (2025, "p2")],
                                   "season long, pfr_player_id string")
