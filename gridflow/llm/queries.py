@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.llm import (
-    decontamination, jaccard_join, packing, secrets, substring_dedup, suffix_dedup, toxicity, vector_dedup, warc,
+    decontamination, filter_audit, jaccard_join, packing, personal_data, secrets, source_divergence, substring_dedup,
+    suffix_dedup, toxicity, vector_dedup, warc,
 )
 from gridflow.session import fresh_dir
 
@@ -100,3 +101,24 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group embeddings with a cosine of 0.9 or more and keep one of each group."""
     return vector_dedup.near_duplicates(_table(spark, sf_dir, "embeddings"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank how far each source's word use is from the other sources of its language, and its typical terms."""
+    return source_divergence.source_divergence(_table(spark, sf_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show what five quality filters remove at each step of every order in which they can run."""
+    counts = filter_audit.failure_counts(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return filter_audit.filter_interactions(counts)
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's personal data by kind and list its spans."""
+    kinds = ("email", "ip", "card", "phone")
+    found = personal_data.personal_spans(_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(secrets.span_text(base), 256).alias("base_sha256"),
+                        secrets.span_text(F.col("spans")).alias("spans"))
