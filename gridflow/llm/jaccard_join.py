@@ -7,9 +7,13 @@ least ``percent`` / 100. The result names each document's component of linked do
 2. A set can only have a partner if all but ``(100 - percent)`` % of its shingles occur in
    other sets. Counting that on the half of all shingles with small hashes rules out most
    documents before any pair is looked at, and never one that has a partner.
-3. The rest is indexed by each set's rarest shingles, of which linked sets share one.
+3. Among the rest, the sets that have each shingle are counted. A set is indexed by its
+   rarest shingles, of which linked sets share one. Shingles of one set alone need no list,
+   but take up the room that the set has for differences.
 4. Index lists are compared in blocks. In each round every block of a list offers one set,
-   its pivot, which is compared with the list's others. What a set links to, its pivot's links
+   its pivot, which is compared with the list's others. The pivot is the set whose shingles are
+   the most common, as are those of a text from which the others were made: copies that are alike
+   to it, but not to each other, are then joined at once. What a set links to, its pivot's links
    answer as well: sets that are already in one component skip one another, and lists whose
    sets are all related are skipped as a whole. What remains is cut into more and smaller
    blocks, until each set has met every unrelated one that shares its list.
@@ -29,6 +33,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +44,6 @@ from gridflow.operators.graph import connected_components
 from gridflow.session import fresh_dir
 
 _HALF = np.uint64(1 << 63)
-_BUCKETS = 1 << 20
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,35 +113,90 @@ def _candidates(source: DataFrame, sets: DataFrame, width: int, percent: int) ->
         .where(F.coalesce("shared", F.lit(0)) >= F.col("low") - spare).select("id")
 
 
-def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, id, n, rest``: each set's rarest shingles, as many as linked sets must share one of.
+def _levels(sets: DataFrame) -> DataFrame:
+    """``id, places, levels``: which of a set's shingles other sets have too, and how common they are.
 
-    ``rest`` is the number of the set's shingles from this one on.
+    ``levels`` are bytes that grow with the logarithm of the number of sets. A task sends one
+    row for each batch of sets and group of shingles. The group's task adds up the counts of all
+    batches, and the answers return by batch.
     """
-    bucket = F.pmod("shingle", F.lit(_BUCKETS))
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.cast("int").alias("bucket")).agg(F.count("*").alias("n"))
-    # The order of shingles may be any, if all sets use the same. Frequent ones come last by
-    # the size of their bucket, of which there is a fixed number.
-    mean = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") > max(8, 4 * mean // _BUCKETS)).toPandas()
-    order = np.zeros(_BUCKETS, np.uint8)
-    order[frequent["bucket"].to_numpy(np.int64)] = np.log2(frequent["n"].to_numpy(np.float64)).astype(np.uint8)
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    groups = np.uint64(max(1, total // matching.GROUP_VALUES))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            table = [batch["id"].to_numpy(), np.r_[0, np.cumsum(pc.list_value_length(batch["shingles"]).to_numpy())].astype(np.int64)]
+            values = batch["shingles"].flatten().to_numpy().view(np.uint64)
+            order = np.lexsort((values, values % groups))
+            values = values[order]
+            first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+            counts = np.diff(np.r_[first, len(values)]).astype(np.uint32)
+            group = (values[first] % groups).astype(np.int64)
+            cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][: len(group)])
+            rows = []
+            for low, high in zip(cuts, np.r_[cuts[1:], len(group)]):
+                marks = order[first[low] : first[high] if high < len(first) else len(order)].astype(np.uint32)
+                # The first row of a batch carries the ids of its sets and where each begins.
+                rows.append((int(group[low]), number, *(matching.dump(x if low == 0 else x[:0]) for x in table),
+                             values[first[low:high]].tobytes(), matching.dump(counts[low:high]), matching.dump(marks)))
+            columns = list(zip(*rows)) or [[]] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.binary()] * 5)],
+                                             ["part", "batch", "ids", "firsts", "values", "counts", "marks"])
+
+    def count(table: pa.Table) -> pa.Table:
+        values = [np.frombuffer(x.as_py(), np.uint64) for x in table["values"]]
+        counts = [matching.load(x.as_py(), np.uint32) for x in table["counts"]]
+        _, same = np.unique(np.concatenate(values), return_inverse=True)
+        n = np.bincount(same, np.concatenate(counts))
+        level = np.where(n > 1, np.minimum(8 * np.log2(n), 255), 0).astype(np.uint8)[same]
+        marks, levels = [], []
+        for mark, own, times in zip(table["marks"], np.split(level, np.cumsum([len(x) for x in values])[:-1]), counts):
+            own = np.repeat(own, times)
+            marks.append(matching.dump(matching.load(mark.as_py(), np.uint32)[own > 0]))
+            levels.append(own[own > 0].tobytes())
+        return pa.table({"batch": table["batch"], "ids": table["ids"], "firsts": table["firsts"],
+                         "marks": pa.array(marks, pa.binary()), "levels": pa.array(levels, pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, firsts = (np.concatenate([matching.load(x.as_py()) for x in table[c]]) for c in ("ids", "firsts"))
+        marks = np.concatenate([matching.load(x.as_py(), np.uint32) for x in table["marks"]])
+        levels = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in table["levels"]])
+        order = np.argsort(marks)
+        marks, levels = marks[order], levels[order]
+        cuts = np.searchsorted(marks, firsts)
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.table({"id": ids[used],
+                         "places": pa.array([matching.dump((marks[cuts[i] : cuts[i + 1]] - firsts[i]).astype(np.uint32)) for i in used], pa.binary()),
+                         "levels": pa.array([levels[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary())})
 
+    return sets.select("id", "shingles").mapInArrow(send, "part long, batch long, ids binary, firsts binary, values binary, counts binary, marks binary") \
+        .groupBy("part").applyInArrow(count, "batch long, ids binary, firsts binary, marks binary, levels binary") \
+        .groupBy("batch").applyInArrow(gather, "id long, places binary, levels binary")
+
+
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle, id, rarity, n, rest``: each set's rarest shingles, as many as linked sets must share one of.
+
+    ``rest`` is the number of the set's shingles from this one on, in the order that all sets
+    share. ``rarity`` is lower for sets with more common shingles.
+    """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, ids, sizes, rests = [], [], [], []
-            for key, own in zip(batch["id"].to_pylist(), batch["shingles"]):
+            found: tuple[list, ...] = ([], [], [], [], [])
+            for key, own, places, levels in zip(batch["id"].to_pylist(), batch["shingles"], batch["places"], batch["levels"]):
                 own = own.values.to_numpy()
-                n = len(own) - -(-len(own) * percent // 100) + 1
-                shingles.append(own[np.lexsort((own, order[own % _BUCKETS]))[:n]])
-                ids.append(np.full(n, key))
-                sizes.append(np.full(n, len(own)))
-                rests.append(len(own) - np.arange(n))
-            if shingles:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (shingles, ids, sizes, rests)],
-                                                 ["shingle", "id", "n", "rest"])
+                level = np.zeros(len(own), np.uint8)
+                level[matching.load(places.as_py(), np.uint32)] = np.frombuffer(levels.as_py(), np.uint8)
+                alone = len(own) - len(levels.as_py())
+                chosen = np.lexsort((own, level))[alone : len(own) - -(-len(own) * percent // 100) + 1]
+                rarity = int(1000 * (255 - level.mean()))
+                for column, value in zip(found, (own[chosen], key, rarity, len(own), len(own) - alone - np.arange(len(chosen)))):
+                    column.append(value if isinstance(value, np.ndarray) else np.full(len(chosen), value))
+            if found[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in found],
+                                                 ["shingle", "id", "rarity", "n", "rest"])
 
-    return sets.mapInArrow(choose, "shingle long, id long, n long, rest long")
+    return sets.join(_levels(sets), "id").mapInArrow(choose, "shingle long, id long, rarity long, n long, rest long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,7 +236,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
         if lists.isEmpty():
             break
         pivots = lists.groupBy("shingle", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")) \
-            .agg(F.min(F.struct("id", "component", "n", "rest")).alias("pivot")).select("shingle", "pivot.*")
+            .agg(F.min(F.struct("rarity", "id", "component", "n", "rest")).alias("pivot")).select("shingle", "pivot.*")
         # At the first shingle that two sets share, what they can still have in common is the
         # shorter rest. Later shingles of the pair may be skipped by position, this one never is.
         other = pivots.select("shingle", F.col("id").alias("q"), F.col("component").alias("c"), F.col("n").alias("m"),
