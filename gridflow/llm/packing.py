@@ -25,7 +25,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,10 @@ from gridflow.llm import matching
 from gridflow.session import fresh_dir
 
 
+#: Rows of three numbers that are sent to every task. With more, the pieces move instead.
+SENT_ROWS = 500_000
+
+
 class WordIds(dict):
     """Token ids of space-free strings as little-endian bytes, encoded when first seen.
 
@@ -72,10 +77,11 @@ def word_ids(tokenizer: str) -> WordIds:
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_token: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, piece, start, length, ids`` of each document's pieces.
+    """``id_col, piece, start, length, ids, task, nth`` of each document's pieces.
 
     ``ids`` holds the piece's token ids as little-endian 32-bit numbers, which
-    ``numpy.frombuffer(ids, "<u4")`` reads.
+    ``numpy.frombuffer(ids, "<u4")`` reads. ``nth`` numbers the pieces of each length that one
+    ``task`` made, from which ``pack`` gives every piece its place.
     The tokenizer must drop white space and fold case, and part words at white space and punctuation. Its file is read here and sent
     with the tasks, so executors need no copy.
     """
@@ -84,9 +90,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = word_ids(tokenizer)
+        memory, made, task = word_ids(tokenizer), Counter(), TaskContext.get().partitionId()
         for _, batch in matching.slices(batches):
-            rows, piece, start, length, parts = [], [], [], [], []
+            rows, piece, start, length, parts, nth = [], [], [], [], [], []
             for row, text in enumerate(batch["text"]):
                 ids = memory.encode(text.as_py()) + end
                 for number, at in enumerate(range(0, len(ids), 4 * capacity)):
@@ -96,15 +102,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
                     start.append(at // 4)
                     length.append(len(part) // 4)
                     parts.append(part)
+                    nth.append(made[length[-1]])
+                    made[length[-1]] += 1
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
-                 *(pa.array(x, pa.int64()) for x in (start, length)), pa.array(parts, pa.binary())],
-                ["id", "piece", "start", "length", "ids"])
+                 *(pa.array(x, pa.int64()) for x in (start, length)), pa.array(parts, pa.binary()),
+                 pa.array([task] * len(rows), pa.int32()), pa.array(nth, pa.int64())],
+                ["id", "piece", "start", "length", "ids", "task", "nth"])
 
     schema = T.StructType([T.StructField("id", source.schema["id"].dataType),
                            T.StructField("piece", T.IntegerType())]
                           + [T.StructField(c, T.LongType()) for c in ("start", "length")]
-                          + [T.StructField("ids", T.BinaryType())])
+                          + [T.StructField("ids", T.BinaryType()), T.StructField("task", T.IntegerType()), T.StructField("nth", T.LongType())])
     return source.mapInArrow(pieces, schema).withColumnRenamed("id", id_col)
 
 
@@ -179,34 +188,33 @@ def plan_layouts(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
     return layouts
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, id_col: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` up to ``capacity``.
+def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Give the pieces of ``token_pieces`` a ``sequence_id`` and an ``offset`` in it.
 
-    All columns of the pieces stay, their token ids included.
-    Pieces are sorted by length over all tasks, hot lengths included, and written to the
-    shared folder with their place in that order; the plan maps places to sequences. Token
-    ids hardly shrink under a codec that only looks for repeats, so both tables use zstd.
+    The pieces are written to the shared folder once, token ids included. Those of one length
+    rank by task and then by their number there, so a small table of how many each task made
+    is all that a piece needs to know its place. It is sent to all tasks while it is small. The plan maps places to sequences. Token ids
+    hardly shrink under a codec that only looks for repeats, so the table uses zstd.
     """
     spark = pieces.sparkSession
-    given, ordered = fresh_dir(spark, "pieces"), fresh_dir(spark, "pieces-by-length")
-    pieces.write.parquet(given, compression="zstd")
-    pieces = spark.read.schema(pieces.schema).parquet(given)
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    pieces.repartitionByRange("length", id_col, "piece").sortWithinPartitions("length") \
-        .withColumn("place", F.monotonically_increasing_id()).write.parquet(ordered, compression="zstd")
-    placed = spark.read.schema(T.StructType([*pieces.schema.fields, T.StructField("place", T.LongType())])) \
-        .parquet(ordered)
-    task = F.shiftright("place", 33)
-    sizes = {r["task"]: r["n"] for r in placed.groupBy(task.alias("task")).agg(F.count("*").alias("n")).collect()}
-    before = np.zeros(max(sizes, default=0) + 2, np.int64)
-    for number, n in sizes.items():
-        before[number + 1] = n
-    before = before.cumsum()
-
-    next_place, total = {}, 0
+    path = fresh_dir(spark, "pieces")
+    pieces.write.parquet(path, compression="zstd")
+    pieces = spark.read.schema(pieces.schema).parquet(path)
+    made = pieces.groupBy("task", "length").agg(F.count("*").alias("made"))
+    lengths = made.groupBy("length").agg(F.sum("made").alias("n"), F.count("*").alias("tasks")).collect()
+    counts = {r["length"]: r["n"] for r in lengths}
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = made.select("task", "length", F.coalesce(F.sum("made").over(earlier), F.lit(0)).alias("before"))
+    if sum(r["tasks"] for r in lengths) <= SENT_ROWS:
+        before = F.broadcast(before)
+    kept = pieces.columns[:-2]
+    placed = pieces.join(before, ["task", "length"]).select(*kept, (F.col("before") + F.col("nth")).alias("rank"))
+
+    firsts, total = np.zeros(capacity + 1, np.int64), 0
     for length in sorted(counts):
-        next_place[length] = total
+        firsts[length] = total
         total += counts[length]
+    next_place = firsts.copy()
     slots, sequence = [], 0
     for layout, repeats in plan_layouts(counts, capacity):
         offset = 0
@@ -219,12 +227,11 @@ def pack(pieces: DataFrame, capacity: int = 4096, id_col: str = "doc_id") -> Dat
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch["place"].to_numpy()
-            place = before[place >> 33] + (place & ((1 << 33) - 1))
+            place = firsts[batch["length"].to_numpy()] + batch["rank"].to_numpy()
             slot = np.searchsorted(first, place, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(sequences[slot] + place - first[slot]), pa.array(offsets[slot])],
                 [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     return placed.mapInArrow(assign, T.StructType(
-        [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]))
+        [*pieces.schema.fields[:-2], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]))

@@ -99,6 +99,24 @@ def test_similar_documents_are_grouped(docs, texts, no_docs):
     assert jaccard_join.similar_documents(no_docs).count() == 0
 
 
+def test_copies_of_one_text_cost_a_comparison_each(spark, monkeypatch):
+    """Each copy changes other words, so it is alike to the text but not to the other copies."""
+    compared, verify = [], jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda pairs, *rest: (compared.append(pairs.count()), verify(pairs, *rest))[1])
+    base = [f"w{k}" for k in range(300)]
+    for copies in (200, 1000):
+        compared.clear()
+        rng, rows = random.Random(copies), [(5, " ".join(base))]
+        for i in range(copies):
+            own = base.copy()
+            for k in rng.sample(range(5, 295, 10), 6):
+                own[k] = f"new{i}-{k}"
+            rows.append((10 + i, " ".join(own)))
+        docs = spark.createDataFrame(rows[::-1], "doc_id long, text string")
+        assert {r["component_id"] for r in jaccard_join.similar_documents(docs).collect()} == {5}
+        assert sum(compared) <= 1.2 * copies
+
+
 def test_benchmark_items_are_found(spark, docs, texts, no_docs):
     own = words(texts[16])
     items = {1: " ".join(own[3000:3040]), 2: texts[17].upper(), 3: "one two", 4: None, 5: "nothing like this is in any text"}
@@ -135,9 +153,11 @@ def test_secrets_are_found_and_redacted(spark):
     assert (shown[7], shown[8], shown[9]) == ("plain words only", "", None)
 
 
-def test_pieces_have_the_tokenizers_ids(docs, texts, no_docs):
+@pytest.mark.parametrize("sent_rows", [0, 500_000])
+def test_pieces_have_the_tokenizers_ids(docs, texts, no_docs, monkeypatch, sent_rows):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(packing, "SENT_ROWS", sent_rows)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, expected = Tokenizer.from_file(file), set()
     for i, text in texts.items():
