@@ -31,7 +31,7 @@ from gridflow.session import fresh_dir
 #: Shares are whole parts of this.
 SCALE = 1_000_000_000
 #: Counts that a block holds for all its sources together.
-BLOCK_COUNTS = 1 << 21
+BLOCK_COUNTS = 1 << 18
 #: Sources whose distances one task looks for; the tasks of a block share the others.
 SOURCES_AT_ONCE = 256
 #: Distinct terms that a task remembers before it passes them on.

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridflow.plans.feeds import feed_output
@@ -24,8 +24,11 @@ FORM_WINDOW = 4
 FORM_METRICS = ["points_for", "points_against", "won", "passing_epa", "rushing_epa"]
 
 
-def team_form(schedule: DataFrame, team_box: DataFrame) -> DataFrame:
-    """Per team-game row: averages of the team's previous games in the season."""
+def team_form(schedule: DataFrame, team_box: DataFrame, prior: WindowSpec | None = None) -> DataFrame:
+    """Per team-game row: averages of the team's previous games in the season.
+
+    ``prior`` is the window of games that count, the previous four unless given.
+    """
     played = schedule.select(
         "game_id", "team", "season", "week", "is_home",
         F.col("team_score").alias("points_for"), F.col("opp_score").alias("points_against"),
@@ -33,8 +36,8 @@ def team_form(schedule: DataFrame, team_box: DataFrame) -> DataFrame:
                (F.col("team_score") > F.col("opp_score")).cast("double")).alias("won"))
     box = team_box.select("game_id", "team", "passing_epa", "rushing_epa")
     rows = played.join(box, ["game_id", "team"], "left")
-    prior = Window.partitionBy("team", "season").orderBy("week") \
-        .rowsBetween(-FORM_WINDOW, -1)
+    if prior is None:
+        prior = Window.partitionBy("team", "season").orderBy("week").rowsBetween(-FORM_WINDOW, -1)
     form = [F.avg(m).over(prior).alias(f"form_{m}") for m in FORM_METRICS]
     games_before = F.count("points_for").over(prior).alias("form_games")
     return rows.select("game_id", "team", "season", "week", "is_home", *form, games_before)

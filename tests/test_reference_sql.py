@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from gridflow.plans import feeds, jobs, marts, profiles
+from gridflow.plans import completeness, feeds, jobs, marts, player_features, profiles
 from gridflow.sources.raw import RAW_TABLES
 
 CASES = {
@@ -36,6 +36,9 @@ CASES = {
     "snaps_with_gsis": (marts.snaps_with_gsis, marts.SNAPS_WITH_GSIS_SQL),
     "player_team_changes": (marts.player_team_changes, marts.PLAYER_TEAM_CHANGES_SQL),
     "player_rolling_form": (marts.player_rolling_form, marts.PLAYER_ROLLING_FORM_SQL),
+    "player_model_features": (player_features.player_model_features, player_features.PLAYER_MODEL_FEATURES_SQL),
+    "game_feed_coverage": (completeness.game_feed_coverage, completeness.GAME_FEED_COVERAGE_SQL),
+    "bridge_repair_candidates": (completeness.bridge_repair_candidates, completeness.BRIDGE_REPAIR_CANDIDATES_SQL),
     "feed_latest_week": (profiles.feed_latest_week, marts.FEED_LATEST_WEEK_SQL),
 }
 
