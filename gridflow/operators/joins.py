@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,17 @@ from pyspark.sql import functions as F
 def merge_wide(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """N-way full outer join in which NULL keys match each other.
 
-    Each pair is joined on ``key <=> key`` (Spark turns this into an equi-join on
-    ``coalesce(key, default)`` plus a null marker, so it still runs as a shuffled
-    sort-merge join rather than a nested loop). Keys are coalesced; the other
-    columns follow in frame order. Rows repeated on the keys multiply, as in any
-    outer join.
+    All frames meet in one grouping by the keys, which treats NULLs as one value, instead of
+    one join after another. The columns follow the keys in frame order. Rows repeated on the
+    keys multiply, as in any outer join.
     """
-    acc = frames[0]
-    for right in frames[1:]:
-        left_a, right_a = acc.alias("l"), right.alias("r")
-        cond = [F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys]
-        joined = left_a.join(right_a, cond, "full")
-        cols = [F.coalesce(F.col(f"l.`{k}`"), F.col(f"r.`{k}`")).alias(k) for k in keys]
-        cols += [F.col(f"l.`{c}`") for c in acc.columns if c not in keys]
-        cols += [F.col(f"r.`{c}`") for c in right.columns if c not in keys]
-        acc = joined.select(*cols)
-    return acc
+    part = lambda i: f"__part_{i}"
+    values = [[c for c in frame.columns if c not in keys] for frame in frames]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        frame.select(*[F.col(f"`{k}`") for k in keys], F.struct(F.lit(i).alias("__frame"), *[F.col(f"`{c}`") for c in columns]).alias(part(i)))
+        for i, (frame, columns) in enumerate(zip(frames, values))])
+    merged = rows.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*[F.collect_list(part(i)).alias(part(i)) for i in range(len(frames))])
+    for i in range(len(frames)):
+        merged = merged.withColumn(part(i), F.explode_outer(part(i)))
+    return merged.select(*[F.col(f"`{k}`") for k in keys],
+                         *[F.col(f"{part(i)}.`{c}`").alias(c) for i, columns in enumerate(values) for c in columns])

@@ -275,6 +275,21 @@ def _read_folders(spark: SparkSession, path: str, folders: dict[str, str],
         .select(*[F.col(f"`{c}`") for c in schema.names])
 
 
+#: Versions that this process wrote, oldest first, by table path.
+_written: dict[str, list[str]] = {}
+#: Superseded versions that stay for readers that still have them open.
+KEPT_VERSIONS = 5
+
+
+def _remove_superseded(spark: SparkSession, path: str) -> None:
+    """Remove this process's versions of which no season is in use, but for the last few."""
+    used = {folder.removesuffix(f"/{season}") if season else folder for season, folder in current_folders(spark, path).items()}
+    superseded = [version for version in _written[path] if version not in used]
+    for version in superseded[:-KEPT_VERSIONS]:
+        remove_own_dir(spark, version)
+        _written[path].remove(version)
+
+
 def _write_version(df: DataFrame, path: str) -> None:
     """Write the next version; it counts from the moment Spark adds its ``_SUCCESS`` marker."""
     taken = [int(n.split("=")[1]) for n in list_dir(df.sparkSession, path)
@@ -282,7 +297,10 @@ def _write_version(df: DataFrame, path: str) -> None:
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if PARTITION in df.columns:
         writer = writer.partitionBy(PARTITION)
-    writer.parquet(f"{path}/{VERSION}={max(taken, default=0) + 1:010d}")
+    version = f"{path}/{VERSION}={max(taken, default=0) + 1:010d}"
+    writer.parquet(version)
+    _written.setdefault(path, []).append(version)
+    _remove_superseded(df.sparkSession, path)
 
 
 @contextmanager

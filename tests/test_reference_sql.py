@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from gridflow.plans import completeness, feeds, jobs, marts, player_features, profiles
+from gridflow.plans import completeness, feeds, jobs, lineups, marts, player_features, profiles
 from gridflow.sources.raw import RAW_TABLES
 
 CASES = {
@@ -39,13 +39,15 @@ CASES = {
     "player_model_features": (player_features.player_model_features, player_features.PLAYER_MODEL_FEATURES_SQL),
     "game_feed_coverage": (completeness.game_feed_coverage, completeness.GAME_FEED_COVERAGE_SQL),
     "bridge_repair_candidates": (completeness.bridge_repair_candidates, completeness.BRIDGE_REPAIR_CANDIDATES_SQL),
+    "weekly_depth_chart": (lineups.weekly_depth_chart, lineups.WEEKLY_DEPTH_CHART_SQL),
+    "usage_without_teammate": (lineups.usage_without_teammate, lineups.USAGE_WITHOUT_TEAMMATE_SQL),
     "feed_latest_week": (profiles.feed_latest_week, marts.FEED_LATEST_WEEK_SQL),
 }
 
 # On the odd tables some keys tie on their ordering column with different values,
 # which the feeds leave open; those queries are compared on the regular tables only.
 TIE_SENSITIVE = {"player_game_snap_counts", "player_id_bridge", "snap_share_changes",
-                 "snaps_with_gsis"}
+                 "snaps_with_gsis", "weekly_depth_chart"}
 # The odd box scores carry null seasons, so that feed fails its gate there.
 GATE_FAILS_ON_ODD = {"player_game_box_scores"}
 

@@ -183,3 +183,20 @@ def test_small_batch_merge_streams_the_stored_season_without_a_shuffle(spark, sc
     scan = next(i for i, line in enumerate(lines) if i > anti and "FileScan parquet" in line)
     assert "Exchange" not in "".join(lines[anti + 1:scan + 1])
     assert merged.count() == len(stored) + 1
+
+
+def test_superseded_versions_go_but_open_readers_keep_theirs(spark, scratch, monkeypatch):
+    row = lambda season, week: spark.createDataFrame([("00-1", season, week, week)], "id string, season long, week long, v long")
+    path = f"{scratch}/latest"
+    write = lambda season, week: store.upsert_latest(spark, path, row(season, week), ["id"], "week", F.col("season"))
+    versions = lambda: [n for n in os.listdir(path) if n.startswith(store.VERSION)]
+    write(2023, 1)
+    monkeypatch.setattr(store, "_written", {})  # what an earlier process wrote is not this one's to remove
+    write(2023, 2)
+    for week in range(1, 11):
+        write(2024, week)
+        if week == 6:
+            reader = store.read_latest_table(spark, path)
+    assert len(versions()) == 3 + store.KEPT_VERSIONS
+    assert sorted((r["season"], r["v"]) for r in reader.collect()) == [(2023, 2), (2024, 6)]
+    assert sorted((r["season"], r["v"]) for r in store.read_latest_table(spark, path).collect()) == [(2023, 2), (2024, 10)]
