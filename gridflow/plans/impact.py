@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.exprs import null_if_nan, strip_ws
+from gridflow.session import ensure_checkpoint_dir
 from gridflow.sources.raw import read_raw
 
 PENALTY = 100.0
@@ -85,6 +86,7 @@ def solve_impacts(together: DataFrame, terms: DataFrame, penalty: float, toleran
 
 def on_field_impact(plays: DataFrame, participation: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """``season, gsis_id, plays, avg_epa, impact`` of every player; each season stands alone."""
+    ensure_checkpoint_dir(plays.sparkSession)
     groups = lineups(plays, participation).checkpoint()
     node = groups.select("*", F.explode("members").alias("node"))
     together = node.select("season", "node", "plays", F.explode("members").alias("other")) \
