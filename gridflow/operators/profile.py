@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridflow.functions.exprs import FLOAT_TYPES, INTEGER_TYPES, is_missing
-from gridflow.operators.quantiles import exact_median
+from gridflow.operators.quantiles import median_of_slices, ranked_slices
 
 NUMERIC_TYPES = FLOAT_TYPES + INTEGER_TYPES + (T.DecimalType,)
 
@@ -116,16 +116,20 @@ def numeric_values(table: str, df: DataFrame) -> DataFrame:
 def summarize(columns: DataFrame, values: DataFrame, max_groups: int | None = None) -> DataFrame:
     """n, mean, sample std, min, exact median and max per column, rounded half-even to 3 decimals.
 
-    Moments come from one grouped aggregate over the unpivoted values (narrow,
-    map-side combined); medians from the ranked selection over the same values.
-    ``max_groups`` bounds the number of (table, column) pairs, when known.
+    The values are read once and counted; everything else comes from these counts, which the
+    ranked selection of the medians stores anyway. ``max_groups`` bounds the number of
+    (table, column) pairs, when known.
     """
     keys = ["table_name", "column_name"]
-    moments = values.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    medians = exact_median(values, keys, "value", max_groups=max_groups)
+    counts = ranked_slices(values, keys, "value", max_groups=max_groups)
+    n = F.sum("cnt")
+    moments = counts.groupBy(*keys).agg(n.alias("n"), (F.sum(F.col("value") * F.col("cnt")) / n).alias("mean"),
+                                        F.min("value").alias("min"), F.max("value").alias("max"))
+    off = F.col("value") - F.col("mean")
+    spreads = counts.join(moments.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.when(n > 1, F.sqrt(F.sum(off * off * F.col("cnt")) / (n - 1))).alias("std"))
+    medians = median_of_slices(counts, keys, "value", max_groups)
+    moments = moments.join(spreads, keys)
     joined = columns.join(moments, keys, "left").join(medians, keys, "left")
     return joined.select(*keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), _round3("mean"),
                          F.when(F.col("n") >= 2, F.bround("std", 3)).alias("std"),

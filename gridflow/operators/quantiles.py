@@ -80,7 +80,11 @@ def exact_median(values: DataFrame, groups: Sequence[str], value: str,
 
     ``max_groups``, when given, must bound the number of groups in ``values``.
     """
-    slices = ranked_slices(values, groups, value, partitions, max_groups)
+    return median_of_slices(ranked_slices(values, groups, value, partitions, max_groups), groups, value, max_groups)
+
+
+def median_of_slices(slices: DataFrame, groups: Sequence[str], value: str, max_groups: int | None = None) -> DataFrame:
+    """``exact_median`` from what ``ranked_slices`` returned, which can serve other statistics too."""
     totals = slices.groupBy(*groups).agg(F.max("cum").alias("__n"))
     lo_rank = F.floor((F.col("__n") - 1) / 2) + 1
     hi_rank = F.ceil((F.col("__n") - 1) / 2) + 1

@@ -210,12 +210,18 @@ def feed_csv_samples(spark: SparkSession, root: str, out_dir: str | None = None,
 
 def csv_sample_readback(spark: SparkSession, root: str, sample_dir: str | None = None) -> DataFrame:
     """Write the feed samples (unless given a folder of them), read each back with
-    inferred types, and report rows and the inferred type of every column."""
+    inferred types, and report rows and the inferred type of every column.
+
+    A feed without a sample has one row, null but for its name."""
     if sample_dir is None:
         sample_dir = fresh_dir(spark, "samples")
         feed_csv_samples(spark, root, sample_dir)
     rows = []
-    for n in list_dir(spark, sample_dir):
+    found = list_dir(spark, sample_dir)
+    for n in FEED_ORDER:
+        if n not in found:
+            rows.append((n, None, None, None, None))
+    for n in found:
         df = read_csv_sample(spark, f"{sample_dir}/{n}")
         count = df.count()
         rows += [(n, count, i + 1, f.name, f.dataType.simpleString())

@@ -127,6 +127,16 @@ def test_samples_written_and_read_back(spark, data_root, scratch):
     assert all(r["rows"] == written[r["feed"]] for r in back)
 
 
+def test_missing_samples_are_named(spark, scratch):
+    from gridflow.plans.feeds import FEED_ORDER
+    from gridflow.sources.sinks import write_csv_sample
+
+    write_csv_sample(spark.createDataFrame([("A", 3)], "team string, week long"), f"{scratch}/team_game_schedule")
+    back = profiles.csv_sample_readback(spark, "unused", scratch).collect()
+    assert {r["feed"] for r in back if r["rows"] is None} == set(FEED_ORDER) - {"team_game_schedule"}
+    assert [(r["column_name"], r["rows"]) for r in back if r["rows"] is not None] == [("team", 1), ("week", 1)]
+
+
 def test_an_empty_table_misses_nothing(spark):
     from gridflow.operators.profile import null_fractions
 
