@@ -79,7 +79,8 @@ def _write_links(source: DataFrame, size: int, cells: int, least: float, sample:
     centroids = spherical_kmeans(own, cells)
     # Vectors with a cosine of ``least`` are this far apart at most, and so from a border between them.
     reach = math.sqrt(2 - 2 * least) + 1e-9
-    apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
+    # From one matrix product, whose rounding must not make any border seem farther than it is.
+    apart = np.sqrt(np.maximum(2 - 2 * (centroids @ centroids.T), 0) + 1e-12)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
