@@ -64,3 +64,26 @@ def test_vectors_link_within_every_length(spark):
     table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.near_duplicates(table).collect()}
     assert found == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (0, 5), 6: (2, 3), 7: (0, 7)}
+
+
+def test_blocks_link_alike_in_tiles_of_any_size():
+    rng = np.random.default_rng(3)
+    turn = np.r_[np.arange(40) * 0.3, 20 + np.zeros(9)]  # a chain of close vectors, and equal ones
+    units, ids = np.stack([np.cos(turn / 7), np.sin(turn / 7)], axis=1), rng.permutation(49)
+    close = (units @ units.T >= 0.9995) & ~np.eye(49, dtype=bool)
+    rows = np.arange(49)
+    for left, right in ((rows, rows), (rows[::2], rows[1::2])):
+        within = close if left is right else close & (rows[:, None] % 2 != rows % 2)
+        for tile in (4, 100):
+            found = list(zip(*vector_dedup.block_links(ids, units, left, left if left is right else right, 0.9995, tile)))
+            counts, group = dict.fromkeys(ids.tolist(), 0), {i: i for i in ids.tolist()}
+            for i, n, _ in found:
+                counts[i] += n
+            for _ in ids:
+                for i, _, g in found:
+                    group[i] = group[g] = min(group[i], group[g])
+            reached = ids.copy()
+            for _ in ids:
+                reached = np.minimum(reached, np.where(within, reached, 49).min(axis=1))
+            assert counts == dict(zip(ids.tolist(), within.sum(axis=1).tolist()))
+            assert group == dict(zip(ids.tolist(), reached.tolist()))
