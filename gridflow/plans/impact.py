@@ -7,11 +7,14 @@ one linear system with an equation for each player and defence.
 
 Plays only serve to count who was on the field with whom, by map-side sums; these counts are the
 system. It is solved by conjugate gradients: each step passes every term along its row of counts,
-in one join and one grouping, so no task holds the system and the plays are read once.
+in one join and one grouping, so no task holds the system and the plays are read once. The counts
+stay in place, spread over the executors by the term they are multiplied with, and only the terms
+move. They move by shuffles: as broadcasts, those of all steps would pile up on the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +41,8 @@ def lineups(plays: DataFrame, participation: DataFrame) -> DataFrame:
     used = plays.where(F.col("play_type").isin("pass", "run")).withColumn("epa", null_if_nan("epa")) \
         .select(*columns).dropna().distinct()
     members = F.concat(F.transform("players", lambda p: F.concat(F.lit("p"), p)), F.array(F.concat(F.lit("d"), "defteam")))
-    return used.join(on_field, ["game_id", "play_id"]).groupBy("season", members.alias("members")) \
+    # Who was on the field is too much to broadcast well before its compressed size shows it.
+    return used.join(on_field.hint("merge"), ["game_id", "play_id"]).groupBy("season", members.alias("members")) \
         .agg(F.count("*").alias("plays"), F.sum("epa").alias("epa"))
 
 
@@ -64,15 +68,16 @@ def solve_impacts(together: DataFrame, terms: DataFrame, penalty: float, toleran
     columns = ["season", "node", "plays", "all_plays", "value", "left", "way"]
     state = terms.withColumn("value", F.lit(0.0)).withColumn("left", left).withColumn("way", F.col("left") / weight) \
         .select(*columns).checkpoint()
+    together = together.repartition("season", "other").persist(StorageLevel.MEMORY_AND_DISK)
     off = F.sqrt(F.sum(F.col("left") * F.col("left"))) / F.lit(float(penalty))
     for _ in range(3 * state.count() // _STEPS + 1):
         if not state.groupBy("season").agg(off.alias("off")).where(F.col("off") > tolerance).take(1):
             break
         for _ in range(_STEPS):
-            passed = together.join(state.select("season", F.col("node").alias("other"), "way"), ["season", "other"]) \
+            passed = together.join(state.select("season", F.col("node").alias("other"), "way").hint("shuffle_hash"), ["season", "other"]) \
                 .groupBy("season", "node").agg(F.sum(F.col("n") * F.col("way")).alias("passed"))
             shared = F.col("plays") * total(F.col("plays") * F.col("way")) / F.col("all_plays")
-            state = state.join(passed, ["season", "node"]) \
+            state = state.join(passed.hint("shuffle_hash"), ["season", "node"]) \
                 .withColumn("change", F.col("passed") + F.lit(float(penalty)) * F.col("way") - shared) \
                 .withColumn("before", total(F.col("left") * F.col("left") / weight)) \
                 .withColumn("step", _ratio(F.col("before"), total(F.col("way") * F.col("change")))) \
@@ -81,6 +86,7 @@ def solve_impacts(together: DataFrame, terms: DataFrame, penalty: float, toleran
                 .withColumn("way", F.col("left") / weight + _ratio(total(F.col("left") * F.col("left") / weight), F.col("before")) * F.col("way")) \
                 .select(*columns)
         state = state.checkpoint()
+    together.unpersist()
     return state.select("season", "node", "value")
 
 

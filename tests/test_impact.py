@@ -43,3 +43,9 @@ def test_impacts_minimise_the_penalised_errors(spark):
 
 def test_no_plays_give_no_impacts(spark):
     assert impact.on_field_impact(spark.createDataFrame([], PLAYS), spark.createDataFrame([], FIELD)).count() == 0
+
+
+def test_lineups_are_never_broadcast(spark, capsys):
+    impact.lineups(spark.createDataFrame([], PLAYS), spark.createDataFrame([], FIELD)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
