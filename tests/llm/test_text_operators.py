@@ -232,6 +232,16 @@ def test_toxic_texts_score_high(spark):
     assert toxicity.score(docs, unlabelled).where("score >= 0.5").count() == 0
 
 
+def test_long_texts_are_learned_from_in_every_part(spark):
+    filler = " ".join(f"w{k}" + 1500 * "o" for k in range(40))
+    rows = [(i, f"{filler} {'snarkwort' if i % 2 else 'daisy'} w{i}", "en", i % 2) for i in range(120)]  # a made-up insult
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows[:100]], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(docs, toxicity.fit(docs, labels, part_rows=50)).collect()}
+    apart = np.mean([scores[i] for i in range(101, 120, 2)]) - np.mean([scores[i] for i in range(100, 120, 2)])
+    assert apart > 0.1
+
+
 def test_toxic_documents_go_by_their_languages_threshold(spark, tmp_path, monkeypatch):
     model = toxicity.train(pa.array(["a"]), np.zeros(1), np.ones(1), buckets=64)
     model.prior[0], model.threshold, model.thresholds = 1.0, 0.5, {"en": 0.9, "de": 0.6}  # every text scores 0.73
