@@ -157,13 +157,21 @@ def long_numbers(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     return df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
 
 
-def value_counts(df: DataFrame, fields: Sequence[T.StructField] | None = None) -> DataFrame:
-    """``(column_name, value, cnt)``: each distinct non-missing value of each column as text."""
-    fields = list(fields) if fields is not None else _fields(df)
-    entries = [F.struct(F.lit(f.name).alias("column_name"),
-                        present_value(f).cast("string").alias("value")) for f in fields]
-    pairs = df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
-    return pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+def typed_value_counts(df: DataFrame) -> DataFrame:
+    """``(column_name, value, l, d, cnt)``: each distinct non-missing value of each column.
+
+    Numbers stand in ``l`` or ``d`` and keep their type, as formatting them takes longer than counting
+    them; all other values stand in ``value`` as text.
+    """
+    entries = []
+    for f in _fields(df):
+        text, whole, real = _typed_slots(f)
+        if isinstance(f.dataType, T.BooleanType):
+            text, whole = F.col(f"`{f.name}`").cast("string"), F.lit(None).cast("long")
+        entries.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value"), whole.alias("l"), real.alias("d")))
+    present = F.col("value").isNotNull() | F.col("l").isNotNull() | F.col("d").isNotNull()
+    return df.select(F.inline(F.array(*entries))).where(present) \
+        .groupBy("column_name", "value", "l", "d").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def table_value_counts(tables: dict[str, DataFrame], strings_only: bool = False) -> DataFrame:

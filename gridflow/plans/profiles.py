@@ -19,7 +19,7 @@ from gridflow.operators.dedupe import surplus_counts
 from gridflow.operators.profile import (
     NUMERIC_TYPES, approx_distinct, approx_quantiles, distinct_counts_of, null_band, null_fractions,
     null_rates, numeric_columns, numeric_ranges, numeric_values, present_value, summarize,
-    top_values_of, type_label, value_counts,
+    top_values_of, type_label, typed_value_counts,
 )
 from gridflow.plans.feeds import FEED_ORDER, FEEDS, check_feed_names, unvalidated_output
 from gridflow.session import fresh_dir, list_dir
@@ -137,7 +137,7 @@ def overview(feed: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
         [(f.name, f.name in key, type_label(f.dataType), i) for i, f in enumerate(fields)],
         "column_name string, is_key boolean, type_label string, __pos int")
     nulls = null_fractions(feed, df).select("column_name", "null_fraction")
-    counts = value_counts(df)
+    counts = typed_value_counts(df)
     distinct = counts.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"),
         F.min_by(F.col("value"), F.struct((-F.col("cnt")).alias("k"), F.col("value")))

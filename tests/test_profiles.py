@@ -150,3 +150,12 @@ def test_samples_keep_spaces_and_line_ends(spark, tmp_path):
     rows = [(" padded ", 1), ("two\nlines", 2)]
     assert write_csv_sample(spark.createDataFrame(rows, "t string, n int"), str(tmp_path / "s"), 10) == 2
     assert sorted(tuple(r) for r in read_csv_sample(spark, str(tmp_path / "s")).collect()) == rows
+
+
+def test_overview_counts_values_of_every_type(spark):
+    from gridflow.plans.profiles import overview
+
+    rows = [(1, 0.0, True, "b"), (1, -0.0, True, "a"), (2, float("nan"), False, "b"), (None, 1.5, None, None)]
+    found = overview("f", spark.createDataFrame(rows, "i long, d double, b boolean, s string"), ["i"]).collect()
+    assert [(r["column_name"], r["type_label"], r["distinct_values"], r["summary"]) for r in found] == [
+        ("i", "int", 2, "1 .. 2"), ("d", "float", 2, "0.0 .. 1.5"), ("b", "boolean", 2, "true"), ("s", "text", 2, "b")]
