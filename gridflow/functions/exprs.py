@@ -54,7 +54,10 @@ def is_missing(c: str | Column, data_type: T.DataType) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing whitespace, Unicode-aware."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    c = col_of(c)
+    # Nearly all values begin and end with a visible ASCII character, which costs much less to see.
+    clean = F.substring(c, 1, 1).between("!", "~") & F.substring(c, -1, 1).between("!", "~")
+    return F.when(clean, c).otherwise(F.regexp_replace(c, _EDGE_WS, ""))
 
 
 def numeric_text(c: str | Column) -> Column:

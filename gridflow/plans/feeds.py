@@ -511,6 +511,7 @@ class Feed:
     order: tuple[str, ...] = ()      # hidden/visible columns ranked descending in the dedupe
     refresh: str = "week"            # weekly refresh scope: 'week', 'season' or 'all'
     seasonal: bool = True            # the raw table has a season column
+    grouped: bool = False            # built by grouping raw rows, so worth keeping between passes
     period_guard: Callable[[DataFrame], DataFrame] | None = None
     sort: tuple[str, ...] = ()       # output order, ascending, nulls last
     notes: str = ""
@@ -563,7 +564,7 @@ FEEDS: dict[str, Feed] = {f.name: f for f in [
          ("pfr_player_id", "game_id"), advanced_rows,
          raw_required=(*ADVANCED_KEYS, "stat_type",
                        *dict.fromkeys(raw for metrics in ADVANCED_METRICS.values() for raw in metrics)),
-         order=("team", "pfr_player_name"), refresh="all",
+         order=("team", "pfr_player_name"), refresh="all", grouped=True,
          sort=("season", "week", "pfr_player_id")),
     Feed("player_week_tracking", "nextgen", "ngs_weekly", ("gsis_id", "season", "week"),
          tracking_rows,
@@ -571,14 +572,14 @@ FEEDS: dict[str, Feed] = {f.name: f for f in [
                        *dict.fromkeys(m for metrics in TRACKING_METRICS.values() for m in metrics)),
          ranges=(RangeRule("ng_pass_completion_percentage", 0, 100),
                  RangeRule("ng_completion_percentage", 0, 100)),
-         order=("season_type", "team"), refresh="season", sort=("season", "week", "gsis_id")),
+         order=("season_type", "team"), refresh="season", grouped=True, sort=("season", "week", "gsis_id")),
     Feed("player_game_play_roles", "play_by_play", "plays", ("gsis_id", "game_id"), play_role_rows,
-         raw_required=tuple(PLAY_INPUTS), order=("team",), refresh="season"),
+         raw_required=tuple(PLAY_INPUTS), order=("team",), refresh="season", grouped=True),
     Feed("player_game_formations", "play_by_play_formations", "participation",
          ("gsis_id", "game_id"), formation_rows,
          raw_required=("nflverse_game_id", "play_id", "possession_team", "offense_players",
                        "offense_formation", "was_pressure", "time_to_throw", "defenders_in_box"),
-         order=("team",), refresh="season", seasonal=False),
+         order=("team",), refresh="season", seasonal=False, grouped=True),
 ]}
 
 # Default load order of the jobs: dimensions first, the heaviest feeds last.

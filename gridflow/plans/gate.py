@@ -42,7 +42,7 @@ class GateResult:
     clean: DataFrame | None         # deduplicated rows (helper columns dropped)
     findings: list[Finding]
     rows_before: int | None = None
-    built: DataFrame | None = None  # persisted pre-dedupe rows; call release() when done
+    built: DataFrame | None = None  # persisted pre-dedupe rows, if any; call release() when done
     rows_after: int | None = None   # rows after dedupe: distinct keys
 
     @property
@@ -78,7 +78,9 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
         # that survive the feed's own filters.
         guard = null_period_rows(feed.period_guard(raw))
 
-    built = feed.build(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    built = feed.build(raw)
+    if feed.grouped:  # rows taken over one by one are read again sooner than kept
+        built = built.persist(StorageLevel.MEMORY_AND_DISK)
     rules = [(r.column, r.lo, r.hi) for r in feed.ranges]
     stats = key_and_null_stats(built, feed.key, feed.required, rules, feed.order)
     missing_out = missing_columns(built, feed.required)
@@ -104,7 +106,7 @@ def run_gate(spark: SparkSession, root: str, name: str, seasons: Sequence[int] |
         return GateResult(name, None, findings, stats.rows)
 
     clean = visible(keep_latest(built, feed.key, feed.dedupe_order()))
-    return GateResult(name, clean, findings, stats.rows, built, stats.rows - stats.surplus)
+    return GateResult(name, clean, findings, stats.rows, built if feed.grouped else None, stats.rows - stats.surplus)
 
 
 def null_period_rows(df: DataFrame) -> dict[str, int]:

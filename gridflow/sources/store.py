@@ -20,6 +20,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -370,34 +372,45 @@ def split_by_batch_keys(current: DataFrame, batch: DataFrame,
     return current.join(keys, cond, "left_anti"), current.join(keys, cond, "left_semi")
 
 
+@contextmanager
+def _untouched(current: DataFrame, batch: DataFrame, key: Sequence[str], path: str) -> Iterator[DataFrame]:
+    """Stored rows whose key the batch lacks.
+
+    The keys of a small batch are broadcast to the stored rows. A batch that reloads most of
+    what is stored leaves few rows, so their keys are found first, without the other columns,
+    and only these are looked up.
+    """
+    if 2 * batch.count() < current.count():
+        yield split_by_batch_keys(current, batch, key)[0]
+        return
+    rest, _ = split_by_batch_keys(current.select(*[F.col(f"`{k}`") for k in key]), batch, key)
+    with _computed_once(rest, path) as keys:
+        yield split_by_batch_keys(current, keys, key)[1]
+
+
 def merge_rows(current: DataFrame, batch: DataFrame, key: Sequence[str],
-               columns: Sequence[str]) -> DataFrame:
+               columns: Sequence[str], untouched: DataFrame | None = None) -> DataFrame:
     """Full outer merge on the key: batch values win for the columns it supplies.
 
-    Stored rows whose key the batch does not hold pass through a left-anti join
-    with the batch's keys; only the stored rows it does hold meet the batch in
-    the full outer join. A weekly batch is small next to its stored season: read
-    from files, its size is known, so Spark broadcasts the keys of a small batch
-    and the stored season streams through without a shuffle. Keys compare null-safely.
+    Stored rows whose key the batch does not hold pass through (``untouched``, by default
+    a left-anti join with the batch's keys). A weekly batch is small next to its stored
+    season: read from files, its size is known, so Spark broadcasts the keys of a small batch
+    and the stored season streams through without a shuffle. The other stored rows only give
+    the batch the columns it omits, and are not read if these were never filled. Keys compare
+    null-safely.
     """
-    marker = "__in_batch"
-    untouched, hit = split_by_batch_keys(current, batch, key)
-    untouched = untouched.select(*[F.col(f"`{c}`") for c in columns])
-    old = hit.alias("o")
-    new = batch.withColumn(marker, F.lit(True)).alias("n")
-    cond = [F.col(f"o.`{k}`").eqNullSafe(F.col(f"n.`{k}`")) for k in key]
-    joined = old.join(new, cond, "full")
-    supplied = set(batch.columns)
-    out = []
-    for c in columns:
-        if c in key:
-            out.append(F.coalesce(F.col(f"n.`{c}`"), F.col(f"o.`{c}`")).alias(c))
-        elif c in supplied:
-            out.append(F.when(F.col(f"n.{marker}"), F.col(f"n.`{c}`"))
-                        .otherwise(F.col(f"o.`{c}`")).alias(c))
-        else:
-            out.append(F.col(f"o.`{c}`").alias(c))
-    return untouched.unionByName(joined.select(*out))
+    if untouched is None:
+        untouched, _ = split_by_batch_keys(current, batch, key)
+    omitted = [c for c in columns if c not in batch.columns]
+    filled = reduce(or_, [F.col(f"`{c}`").isNotNull() for c in omitted], F.lit(False))
+    if not omitted or current.where(filled).isEmpty():
+        new = _padded(batch, current.select(*[F.col(f"`{c}`") for c in columns]).schema)
+    else:
+        _, hit = split_by_batch_keys(current.select(*[F.col(f"`{c}`") for c in [*key, *omitted]]), batch, key)
+        cond = [F.col(f"o.`{k}`").eqNullSafe(F.col(f"n.`{k}`")) for k in key]
+        new = batch.alias("n").join(hit.alias("o"), cond, "left") \
+            .select(*[F.col(f"{'o' if c in omitted else 'n'}.`{c}`").alias(c) for c in columns])
+    return untouched.select(*[F.col(f"`{c}`") for c in columns]).unionByName(new)
 
 
 def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
@@ -426,9 +439,12 @@ def upsert(spark: SparkSession, warehouse: str, table: str, batch: DataFrame,
         if rows.isEmpty():
             return
         folders = _touched(rows, folders)
-        merged = merge_rows(_read_folders(spark, path, folders, schema), rows, key, schema.names) \
-            if folders else _padded(rows, schema)
-        _write_version(_ordered(merged, sort), path)
+        if not folders:
+            _write_version(_ordered(_padded(rows, schema), sort), path)
+            return
+        current = _read_folders(spark, path, folders, schema)
+        with _untouched(current, rows, key, path) as untouched:
+            _write_version(_ordered(merge_rows(current, rows, key, schema.names, untouched), sort), path)
 
 
 def _padded(batch: DataFrame, schema: T.StructType) -> DataFrame:
@@ -440,7 +456,9 @@ def _padded(batch: DataFrame, schema: T.StructType) -> DataFrame:
 def _ordered(df: DataFrame, sort: Sequence[str]) -> DataFrame:
     if not sort:
         return df
-    return df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in sort])
+    # Writing by season needs each task's rows in that order too; one sort serves both.
+    seasons = [F.col(PARTITION).asc()] if PARTITION in df.columns else []
+    return df.sortWithinPartitions(*seasons, *[F.col(c).asc_nulls_last() for c in sort])
 
 
 # ---------------------------------------------------------------------------

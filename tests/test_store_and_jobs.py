@@ -185,6 +185,21 @@ def test_small_batch_merge_streams_the_stored_season_without_a_shuffle(spark, sc
     assert merged.count() == len(stored) + 1
 
 
+def test_reloaded_rows_replace_stored_ones_without_meeting_them(spark, scratch):
+    t = "snap_count"
+    schema = "game_id string, pfr_player_id string, season bigint, offense_pct double"
+    rows = lambda low, high, pct: [(f"2024_{w:02d}_A_B", "p1", 2024, pct) for w in range(low, high)]
+    store.upsert(spark, scratch, t, spark.createDataFrame(rows(1, 11, 0.5), schema))
+    batch = store.conform(spark.createDataFrame(rows(2, 14, 0.7), schema), t).withColumn(store.PARTITION, F.lit(2024).cast("long"))
+    current = store.read_table(spark, scratch, t, with_partition=True)
+    merged = store.merge_rows(current, batch, ("pfr_player_id", "game_id", store.PARTITION), current.columns)
+    assert "Outer" not in merged._jdf.queryExecution().executedPlan().toString()
+    want = [(r[0], r[3]) for r in rows(1, 2, 0.5) + rows(2, 14, 0.7)]
+    assert _rows(merged, ["game_id", "offense_pct"]) == want
+    store.upsert(spark, scratch, t, batch.drop(store.PARTITION))
+    assert _rows(store.read_table(spark, scratch, t), ["game_id", "offense_pct"]) == want
+
+
 def test_superseded_versions_go_but_open_readers_keep_theirs(spark, scratch, monkeypatch):
     row = lambda season, week: spark.createDataFrame([("00-1", season, week, week)], "id string, season long, week long, v long")
     path = f"{scratch}/latest"
