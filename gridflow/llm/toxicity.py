@@ -38,6 +38,10 @@ PART_ROWS, PART_BYTES = 8000, 1 << 28
 ROUNDS, LEAST_STEPS = 6, 300
 #: Scores are counted in this many steps when thresholds are chosen.
 BINS = 4096
+#: Most bits that mark the ids of labelled rows; with more rows than a sixteenth of them, more other texts are moved.
+MOST_BITS = 1 << 26
+#: Rows of weights that travel and are averaged together.
+BLOCK = 1024
 
 
 def word_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +50,19 @@ def word_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return (hashes % np.uint64(buckets)).astype(np.int32), first
 
 
+def packed(ids: np.ndarray, codec: pa.Codec) -> bytes:
+    """Hashed words of a text in little space: their low bytes, then the next ones, and so on, compressed."""
+    return codec.compress(np.ascontiguousarray(ids.view(np.uint8).reshape(-1, 4).T), asbytes=True)
+
+
+def unpacked(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words of all rows from the columns ``words`` and ``n``, and each row's first word."""
+    codec, counts = pa.Codec("zstd"), batch["n"].to_numpy()
+    own = [np.frombuffer(codec.decompress(x.as_buffer(), 4 * int(n)), np.uint8).reshape(4, -1).T for x, n in zip(batch["words"], counts)]
+    ids = np.concatenate([np.empty((0, 4), np.uint8), *own])
+    return np.ascontiguousarray(ids).view(np.int32).ravel(), np.r_[0, np.cumsum(counts, dtype=np.int64)]
+
+
 @dataclass
 class Model:
     """Weights of the classifier and its thresholds by language."""
@@ -196,28 +213,44 @@ def _moved(model: Model, keys: np.ndarray, change: np.ndarray) -> Model:
 
 def _train_round(rows: DataFrame, model: Model, epochs: int, rates: tuple[float, float], seed: int) -> Model:
     """Let every partition of ``rows`` learn from its own rows, and average what changed."""
-    columns = [f"v{i}" for i in range(model.words.shape[1])]
+    size = model.words.shape[1]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("words", pa.binary()), ("label", pa.int32())]))
+        table = pa.Table.from_batches(list(batches), pa.schema([("words", pa.binary()), ("n", pa.int32()), ("label", pa.int32())]))
         if not len(table):
             return
-        own = [np.frombuffer(x.as_py(), np.int32) for x in table["words"]]
         after = replace(model, words=model.words.copy(), filters=[f.copy() for f in model.filters], bias=model.bias.copy(),
                         out=model.out.copy(), prior=model.prior.copy())
-        labels = table["label"].to_numpy().astype(np.float64)
-        moves = learn(after, np.concatenate(own), np.r_[0, np.cumsum([len(x) for x in own])], labels, np.ones(len(own)), epochs, rates, seed=seed)
+        moves = learn(after, *unpacked(table), table["label"].to_numpy().astype(np.float64), np.ones(len(table)), epochs, rates, seed=seed)
         words = np.flatnonzero(moves)
         others = _rows(after) - _rows(model)
-        change = np.concatenate([(after.words[words] - model.words[words]).astype(np.float64), others])
-        n = np.r_[moves[words], np.full(len(others), len(own))].astype(np.float64)
-        keys = np.r_[words, len(moves) + np.arange(len(others))]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), *[pa.array(change[:, i] * n) for i in range(len(columns))]],
-                                         ["key", "n", *columns])
-
-    found = rows.select("words", "label").mapInArrow(apply, f"key long, n double, {', '.join(f'{c} double' for c in columns)}") \
-        .groupBy("key").agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns]).toArrow()
-    return _moved(model, found["key"].to_numpy(), np.stack([found[c].to_numpy() for c in columns], axis=1).astype(np.float64))
+        change = np.concatenate([after.words[words] - model.words[words], others.astype(np.float32)])
+        n = np.r_[moves[words], np.full(len(others), len(table))].astype(np.int32)
+        keys = np.r_[words, len(moves) + np.arange(len(others))].astype(np.int32)
+        blocks, begins = np.unique(keys // BLOCK, return_index=True)
+        bounds = np.r_[begins, len(keys)].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.ListArray.from_arrays(bounds, keys % BLOCK), pa.ListArray.from_arrays(bounds, n),
+                                          pa.ListArray.from_arrays(bounds * size, change.ravel())], ["block", "row", "n", "change"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for block, row, n, change in zip(*(batch[c] for c in ("block", "row", "n", "change"))):
+                total, count = sums.setdefault(block.as_py(), (np.zeros((BLOCK, size)), np.zeros(BLOCK)))
+                row, n = row.values.to_numpy(), n.values.to_numpy()
+                total[row] += change.values.to_numpy().reshape(-1, size).astype(np.float64) * n[:, None]
+                count[row] += n
+        for block, (total, count) in sums.items():
+            row = np.flatnonzero(count)
+            mean = (total[row] / count[row, None]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([block * BLOCK + row], pa.list_(pa.int64())), pa.array([mean.ravel()], pa.list_(pa.float32()))],
+                                             ["key", "change"])
+
+    # Changes travel as arrays of floats, many words to a row, as they are most of what a round writes.
+    found = rows.select("words", "n", "label").mapInArrow(apply, "block int, row array<int>, n array<int>, change array<float>") \
+        .repartition("block").mapInArrow(average, "key array<bigint>, change array<float>").toArrow().combine_chunks()
+    flat = lambda c: np.concatenate([x.flatten().to_numpy() for x in found[c].chunks])
+    return _moved(model, flat("key"), flat("change").reshape(-1, size).astype(np.float64))
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
@@ -235,12 +268,11 @@ def _choose_thresholds(rows: DataFrame, model: Model) -> Model:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = model.tables()
         for batch in batches:
-            own = [np.frombuffer(x.as_py(), np.int32) for x in batch["words"]]
-            scores = model.scores(tables, np.concatenate([np.empty(0, np.int32), *own]), np.r_[0, np.cumsum([len(x) for x in own], dtype=np.int64)])
+            scores = model.scores(tables, *unpacked(batch))
             place = np.minimum((scores * BINS).astype(np.int32), BINS - 1)
             yield pa.RecordBatch.from_arrays([batch["lang"], batch["label"], pa.array(place)], ["lang", "label", "place"])
 
-    counts = rows.select("words", "lang", "label").mapInArrow(apply, "lang string, label int, place int") \
+    counts = rows.select("words", "n", "lang", "label").mapInArrow(apply, "lang string, label int, place int") \
         .groupBy("lang", "label", "place").agg(F.count("*").alias("n")).persist()
     best = lambda found: best_threshold((np.array([r["place"] for r in found]) + 0.5) / BINS, np.array([r["label"] for r in found]),
                                         np.array([r["n"] for r in found]))
@@ -257,6 +289,34 @@ def _choose_thresholds(rows: DataFrame, model: Model) -> Model:
     return model
 
 
+def candidate_words(texts: DataFrame, known: DataFrame, buckets: int) -> DataFrame:
+    """Packed words of all texts whose id is in ``known``, and of few others.
+
+    A bit for each hashed id of ``known`` tells most other texts before they are moved; a join leaves out the rest.
+    """
+    bits = min(MOST_BITS, 1 << max(10, (16 * known.count()).bit_length()))
+    place = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(bits))
+    found = known.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("at")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))).alias("bits")).toArrow()
+    marked = np.zeros(bits // 64, np.int64)
+    marked[found["at"].to_numpy()] = found["bits"].to_numpy()
+    if texts.schema["id"].dataType != known.schema["id"].dataType:
+        marked[:] = -1  # ids of two types may be equal and yet written differently
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            own = batch.filter(pa.array((marked[at // 64] >> (at % 64)) & 1 == 1))
+            for _, part in matching.slices([own]):
+                ids, first = word_buckets(part["text"], buckets)
+                words = [packed(ids[a:b], codec) for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays([part["id"], part["lang"], pa.array(words, pa.binary()), pa.array(np.diff(first), pa.int32())],
+                                                 ["id", "lang", "words", "n"])
+
+    return texts.withColumn("place", place).mapInArrow(read, f"id {texts.schema['id'].dataType.simpleString()}, lang string, words binary, n int")
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         label_col: str = "toxic", part_rows: int = PART_ROWS, rate: float = 0.02) -> Model:
     """Fit on all rows of ``labels`` that have a document, about ``part_rows`` of them to a task."""
@@ -267,14 +327,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, buckets = max(1, -(-n // part_rows), -(-size // PART_BYTES)), 1 << 18
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in matching.slices(batches):
-            ids, first = word_buckets(part["text"], buckets)
-            own = [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([part["id"], part["lang"], pa.array(own, pa.binary())], ["id", "lang", "words"])
-
-    # Words are hashed before the join, as they are smaller than texts. Its partitions do not matter; those after it are the parts.
-    rows = texts.mapInArrow(read, f"id {texts.schema['id'].dataType.simpleString()}, lang string, words binary") \
+    # The join's partitions do not matter; those after it are the parts.
+    rows = candidate_words(texts, known, buckets) \
         .join(known, "id").dropDuplicates(["id"]).repartition(parts, "id").sortWithinPartitions("id") \
         .withColumn("held", F.pmod(F.xxhash64("id"), F.lit(5)) == 0).persist(StorageLevel.DISK_ONLY)
     learned = rows.where("not held")

@@ -242,6 +242,18 @@ def test_long_texts_are_learned_from_in_every_part(spark):
     assert apart > 0.1
 
 
+def test_few_unlabelled_texts_are_moved_and_words_are_kept(spark):
+    texts = ["a b c " * 50, "", None, "\u00dcber \u00e9t\u00e9 a", "d"] + [f"w{i} w{i * i} a b" for i in range(495)]
+    docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate(texts)], "id long, text string, lang string").repartition(4)
+    known = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(999, 1)], "id long, label int")
+    found = toxicity.candidate_words(docs, known, 1 << 18).toArrow()
+    assert set(range(100)) <= set(found["id"].to_pylist()) and len(found) < 180
+    ids, first = toxicity.unpacked(found)
+    want, begins = toxicity.word_buckets(pa.array(texts), 1 << 18)
+    for k, i in enumerate(found["id"].to_pylist()):
+        assert np.array_equal(ids[first[k] : first[k + 1]], want[begins[i] : begins[i + 1]])
+
+
 def test_toxic_documents_go_by_their_languages_threshold(spark, tmp_path, monkeypatch):
     model = toxicity.train(pa.array(["a"]), np.zeros(1), np.ones(1), buckets=64)
     model.prior[0], model.threshold, model.thresholds = 1.0, 0.5, {"en": 0.9, "de": 0.6}  # every text scores 0.73
