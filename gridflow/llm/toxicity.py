@@ -20,11 +20,12 @@ every score is that label's share. Repeated rows are scored alike; other columns
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,6 +212,19 @@ def _moved(model: Model, keys: np.ndarray, change: np.ndarray) -> Model:
     return replace(model, words=words, filters=parts[:-3], bias=parts[-3], out=parts[-2], prior=parts[-1])
 
 
+@contextmanager
+def _sent(rows: DataFrame, model: Model) -> Iterator[Broadcast]:
+    """The model on every executor, and off their disks and the driver's when it has served.
+
+    A model inside a function that Spark runs would stay there until the driver happens to collect its garbage.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(model)
+    try:
+        yield sent
+    finally:
+        sent.destroy(blocking=True)
+
+
 def _train_round(rows: DataFrame, model: Model, epochs: int, rates: tuple[float, float], seed: int) -> Model:
     """Let every partition of ``rows`` learn from its own rows, and average what changed."""
     size = model.words.shape[1]
@@ -219,6 +233,7 @@ def _train_round(rows: DataFrame, model: Model, epochs: int, rates: tuple[float,
         table = pa.Table.from_batches(list(batches), pa.schema([("words", pa.binary()), ("n", pa.int32()), ("label", pa.int32())]))
         if not len(table):
             return
+        model = sent.value
         after = replace(model, words=model.words.copy(), filters=[f.copy() for f in model.filters], bias=model.bias.copy(),
                         out=model.out.copy(), prior=model.prior.copy())
         moves = learn(after, *unpacked(table), table["label"].to_numpy().astype(np.float64), np.ones(len(table)), epochs, rates, seed=seed)
@@ -247,8 +262,9 @@ def _train_round(rows: DataFrame, model: Model, epochs: int, rates: tuple[float,
                                              ["key", "change"])
 
     # Changes travel as arrays of floats, many words to a row, as they are most of what a round writes.
-    found = rows.select("words", "n", "label").mapInArrow(apply, "block int, row array<int>, n array<int>, change array<float>") \
-        .repartition("block").mapInArrow(average, "key array<bigint>, change array<float>").toArrow().combine_chunks()
+    with _sent(rows, model) as sent:
+        found = rows.select("words", "n", "label").mapInArrow(apply, "block int, row array<int>, n array<int>, change array<float>") \
+            .repartition("block").mapInArrow(average, "key array<bigint>, change array<float>").toArrow().combine_chunks()
     flat = lambda c: np.concatenate([x.flatten().to_numpy() for x in found[c].chunks])
     return _moved(model, flat("key"), flat("change").reshape(-1, size).astype(np.float64))
 
@@ -266,26 +282,28 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray)
 def _choose_thresholds(rows: DataFrame, model: Model) -> Model:
     """The model with the best thresholds for ``rows``, of which only counts by score are collected."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
         tables = model.tables()
         for batch in batches:
             scores = model.scores(tables, *unpacked(batch))
             place = np.minimum((scores * BINS).astype(np.int32), BINS - 1)
             yield pa.RecordBatch.from_arrays([batch["lang"], batch["label"], pa.array(place)], ["lang", "label", "place"])
 
-    counts = rows.select("words", "n", "lang", "label").mapInArrow(apply, "lang string, label int, place int") \
-        .groupBy("lang", "label", "place").agg(F.count("*").alias("n")).persist()
-    best = lambda found: best_threshold((np.array([r["place"] for r in found]) + 0.5) / BINS, np.array([r["label"] for r in found]),
-                                        np.array([r["n"] for r in found]))
-    found = counts.groupBy("label", "place").agg(F.sum("n").alias("n")).orderBy("place", "label").collect()
-    toxic = sum(r["n"] for r in found if r["label"])
-    if toxic >= 5 and any(not r["label"] for r in found):
-        model = replace(model, threshold=best(found), thresholds={})
-        enough = counts.where("lang is not null and label = 1").groupBy("lang").agg(F.sum("n").alias("toxic")).where("toxic >= 20")
-        languages: dict[str, list] = {}
-        for r in counts.join(enough, "lang").orderBy("lang", "place", "label").collect():
-            languages.setdefault(r["lang"], []).append(r)
-        model.thresholds.update({language: best(own) for language, own in languages.items()})
-    counts.unpersist()
+    with _sent(rows, model) as sent:
+        counts = rows.select("words", "n", "lang", "label").mapInArrow(apply, "lang string, label int, place int") \
+            .groupBy("lang", "label", "place").agg(F.count("*").alias("n")).persist()
+        best = lambda found: best_threshold((np.array([r["place"] for r in found]) + 0.5) / BINS, np.array([r["label"] for r in found]),
+                                            np.array([r["n"] for r in found]))
+        found = counts.groupBy("label", "place").agg(F.sum("n").alias("n")).orderBy("place", "label").collect()
+        toxic = sum(r["n"] for r in found if r["label"])
+        if toxic >= 5 and any(not r["label"] for r in found):
+            model = replace(model, threshold=best(found), thresholds={})
+            enough = counts.where("lang is not null and label = 1").groupBy("lang").agg(F.sum("n").alias("toxic")).where("toxic >= 20")
+            languages: dict[str, list] = {}
+            for r in counts.join(enough, "lang").orderBy("lang", "place", "label").collect():
+                languages.setdefault(r["lang"], []).append(r)
+            model.thresholds.update({language: best(own) for language, own in languages.items()})
+        counts.unpersist()
     return model
 
 

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -242,6 +243,16 @@ def test_long_texts_are_learned_from_in_every_part(spark):
     assert apart > 0.1
 
 
+def test_no_models_stay_on_disk_after_learning(spark):
+    rows = [(i, f"w{i} {'snarkwort' if i % 2 else 'daisy'}", "en", i % 2) for i in range(100)]  # a made-up insult
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    size = lambda: sum(p.stat().st_size for p in Path(spark.sparkContext._temp_dir).rglob("*") if p.is_file())
+    before = size()
+    model = toxicity.fit(docs, labels, part_rows=50)
+    assert size() - before < model.words.nbytes / 2
+
+
 def test_few_unlabelled_texts_are_moved_and_words_are_kept(spark):
     texts = ["a b c " * 50, "", None, "\u00dcber \u00e9t\u00e9 a", "d"] + [f"w{i} w{i * i} a b" for i in range(495)]
     docs = spark.createDataFrame([(i, x, "en") for i, x in enumerate(texts)], "id long, text string, lang string").repartition(4)
