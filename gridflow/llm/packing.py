@@ -22,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -41,24 +42,37 @@ SENT_ROWS = 500_000
 class WordIds(dict):
     """Token ids of space-free strings as little-endian bytes, encoded when first seen.
 
-    White space separates tokens, so a text's ids are those of its words in a row. Most
-    words recur; when the memory is full it starts anew.
+    White space separates tokens, so a text's ids are those of its words in a row. Frequent
+    words recur soon, while most different words are rare. So when the memory is full it starts
+    anew, and words that return are taken from the one before. Every worker process has its own.
     """
 
-    def __init__(self, tokenizer: str, size: int = 1_000_000):
+    def __init__(self, tokenizer: str, size: int = 150_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.size = Tokenizer.from_str(tokenizer), size
+        self.tokenizer, self.size, self.earlier = Tokenizer.from_str(tokenizer), size, {}
+        # Most tokenizers pass a word of small letters to their model as it is; to go there directly takes a fraction of the time.
+        before, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        as_is = (before is None or before.normalize_str(ascii_lowercase) == ascii_lowercase) and \
+            (parts is None or [part for part, _ in parts.pre_tokenize_str(ascii_lowercase)] == [ascii_lowercase]) and \
+            not any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.model = self.tokenizer.model if as_is else None
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.size:
+            self.earlier = dict(self)
             self.clear()
+        found = self.earlier.get(word)
         # Letters are tokenised apart from punctuation and in lower case, so a word's forms share their ids.
-        if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+        if found is not None:
+            pass
+        elif word[-1:] in (",", ".") and word[-2:-1].isalpha():
             found = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             found = self[word.lower()]
+        elif self.model is not None and word.isascii() and word.isalpha():
+            found = np.array([token.id for token in self.model.tokenize(word)], "<u4").tobytes()
         else:
             found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) < 100:
@@ -225,13 +239,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         sequence += repeats
     first, sequences, offsets = np.array(sorted(slots), np.int64).reshape(-1, 3).T
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = firsts[batch["length"].to_numpy()] + batch["rank"].to_numpy()
-            slot = np.searchsorted(first, place, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequences[slot] + place - first[slot]), pa.array(offsets[slot])],
-                [*batch.schema.names[:-1], "sequence_id", "offset"])
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        at = firsts[length.to_numpy()] + rank.to_numpy()
+        slot = np.searchsorted(first, at, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(sequences[slot] + at - first[slot]), pa.array(offsets[slot])], ["sequence_id", "offset"])
 
-    return placed.mapInArrow(assign, T.StructType(
-        [*pieces.schema.fields[:-2], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]))
+    # Only two numbers of each piece pass through Python; its token ids do not.
+    return placed.select(*kept, place("length", "rank").alias("place")).select(*kept, "place.sequence_id", "place.offset")

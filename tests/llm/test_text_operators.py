@@ -6,6 +6,7 @@ All texts, credentials and conversations here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -192,6 +193,24 @@ def test_packed_corpus_holds_every_token(spark, docs, texts, tmp_path):
                        for i, ids in got.items() for at in range(0, len(ids), 4096)}
 
 
+def test_word_memory_stays_small():
+    from tokenizers import Tokenizer
+
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    letters, plain = "abcdefghij", Tokenizer.from_str(tokenizer)
+    word = lambda k: "".join(letters[int(c)] for c in str(k))  # made-up words, each of them new
+    tracemalloc.start()
+    memory = packing.WordIds(tokenizer)
+    for k in range(100_000, 700_000, 1000):
+        text = " ".join(map(word, range(k, k + 1000))) + " The same End."
+        ids = memory.encode(text)
+        if k % 100_000 == 0:
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert used < 60 << 20
+
+
 def test_exact_complements_waste_nothing():
     layouts = packing.plan_layouts({60: 5, 40: 5, 50: 4, 30: 2, 20: 2}, 100)
     assert all(sum(lengths) == 100 for lengths, _ in layouts)
